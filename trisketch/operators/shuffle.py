@@ -72,7 +72,7 @@ def seeded_positions(df: DataFrame, seed: int, columns: list[str], group=(), buc
         .repartition("_start")
     )
     expanded = small.unionByName(large).select(
-        *group, *content, (F.col("_start") + F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1))).alias("position")
+        *group, *content, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1)).alias("position")
     )
     return expanded.select("position", *[c for c in df.columns if c in group or c in content])
 
