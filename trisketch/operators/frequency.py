@@ -98,6 +98,44 @@ def batch_counts(items: DataFrame, batch_col: str = "batch_start", by=PORT) -> D
     return items.groupBy(*by, batch_col).agg(F.count(F.lit(1)).alias("n_items"))
 
 
+def _default_bucket(batch_col: str, dtype: str):
+    """Coarse buckets of batches for the two-level running total: hours, or 4096 batch numbers."""
+    if dtype.startswith("timestamp"):
+        return F.date_trunc("hour", F.col(batch_col))
+    return F.floor(F.col(batch_col) / F.lit(4096))
+
+
+def items_before(counts: DataFrame, batch_col: str, by=PORT, bucket=None) -> DataFrame:
+    """Add ``n_before``, the items of earlier batches of the same group, to per-batch counts.
+
+    Two levels keep every window small however long the stream is: a running
+    total over coarse buckets (hours, or 4096 batch numbers) gives each bucket's
+    start, and a running total inside each bucket adds the earlier batches of
+    that bucket.
+    """
+    by = list(by)
+    if bucket is None:
+        bucket = _default_bucket(batch_col, dict(counts.dtypes)[batch_col])
+    keyed = counts.withColumn("_bucket", bucket)
+    outer = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    starts = (
+        keyed.groupBy(*by, "_bucket")
+        .agg(F.sum("n_items").alias("_bucket_items"))
+        .withColumn(
+            "_bucket_start",
+            F.coalesce(F.sum("_bucket_items").over(outer.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .drop("_bucket_items")
+    )
+    inner = Window.partitionBy(*by, "_bucket").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.withColumn("_within", F.coalesce(F.sum("n_items").over(inner), F.lit(0)))
+        .join(starts, [*by, "_bucket"])
+        .withColumn("n_before", (F.col("_bucket_start") + F.col("_within")).cast("bigint"))
+        .drop("_bucket", "_bucket_start", "_within")
+    )
+
+
 def accepted_batches(items: DataFrame, threshold: int, batch_col: str = "batch_start", by=PORT) -> DataFrame:
     """Whole batches accepted while the items of earlier batches stay under the threshold.
 
@@ -108,11 +146,7 @@ def accepted_batches(items: DataFrame, threshold: int, batch_col: str = "batch_s
     if threshold is None or threshold < 1:
         raise ValueError("threshold must be at least 1")
     by = list(by)
-    counts = batch_counts(items, batch_col, by)
-    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(batch_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_before = counts.withColumn("n_before", F.coalesce(F.sum("n_items").over(w), F.lit(0)).cast("bigint"))
+    with_before = items_before(batch_counts(items, batch_col, by), batch_col, by)
     return with_before.where(F.col("n_before") < threshold).select(*by, batch_col, "n_items", "n_before")
 
 

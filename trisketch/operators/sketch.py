@@ -97,29 +97,41 @@ def moment_estimates_from(cells: DataFrame, by=PORT) -> DataFrame:
 
 
 class SketchRun:
-    """Frequencies, hashes, cells and estimates of one or more sketch shapes over a set of items."""
+    """Frequencies, hashes, cells and estimates of one or more sketch shapes.
 
-    def __init__(self, items: DataFrame, hash_params: DataFrame, left: int, right: int, shapes, by=PORT):
-        check_range(left, right)
+    ``freqs`` holds ``*by, item, freq`` of the in-range items and ``lengths``
+    ``*by, n_items, n`` (stream length and in-range count) for every group
+    holding an item. ``cells`` defaults to the sketch built from ``freqs``; a
+    sketch kept elsewhere (for example by a stream) can be passed instead,
+    since the sketch is linear and both give the same counters.
+    """
+
+    def __init__(self, freqs: DataFrame, lengths: DataFrame, rows: DataFrame, by=PORT, cells: DataFrame | None = None):
         self.by = list(by)
-        self.items = items
-        self.left, self.right = left, right
-        self.freqs = item_frequencies(items, left, right, self.by)
-        self.rows = sketch_rows(hash_params, shapes)
-        self.hashed = hashed_items(self.freqs, self.rows)
-        self.cells = sketch_cells(self.hashed, self.by)
+        self.freqs = freqs
+        self.lengths = lengths
+        self.rows = rows
+        self.hashed = hashed_items(freqs, rows)
+        self.cells = sketch_cells(self.hashed, self.by) if cells is None else cells
+
+    @classmethod
+    def over_items(cls, items: DataFrame, hash_params: DataFrame, left: int, right: int, shapes, by=PORT) -> "SketchRun":
+        check_range(left, right)
+        by = list(by)
+        freqs = item_frequencies(items, left, right, by)
+        lengths = stream_length(items, by).join(in_range_counts(items, left, right, by), by)
+        return cls(freqs, lengths, sketch_rows(hash_params, shapes), by)
 
     def estimates(self) -> DataFrame:
         return sketch_estimates_from(self.hashed, self.cells, self.by)
 
     def n(self) -> DataFrame:
-        return in_range_counts(self.items, self.left, self.right, self.by)
+        return self.lengths.select(*self.by, "n")
 
     def f2_estimates(self) -> DataFrame:
         """``*by, depth, width, n, f2_estimate`` for every group holding an item."""
-        n = self.n()
         shapes = self.rows.select(*SHAPE).distinct()
-        grid = n.crossJoin(shapes)
+        grid = self.n().crossJoin(shapes)
         med = moment_estimates_from(self.cells, self.by)
         joined = grid.join(med, [*self.by, *SHAPE], "left")
         nn = F.col("n").cast("double") * F.col("n").cast("double")
@@ -142,24 +154,22 @@ class SketchRun:
         if not self.by:
             raise ValueError("report needs a grouping column")
         by = self.by
-        lengths = stream_length(self.items, by)
-        f2e = self.f2_estimates()
+        f2e = self.f2_estimates().drop("n")
         n_distinct = self.freqs.groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct"))
         sums = sum_of_squares(self.freqs, by)
         errors = self.top_k_errors(k).groupBy(*by, *SHAPE).agg(F.avg("rel_error").alias("avg_rel_error"))
-
         out = (
-            f2e.join(lengths, by, "left")
+            self.lengths.join(f2e, by)
             .join(n_distinct, by, "left")
             .join(sums, by, "left")
+            .join(errors, [*by, *SHAPE], "left")
         )
-        out = out.join(errors, [*by, *SHAPE], "left")
         nn = F.col("n").cast("double") * F.col("n").cast("double")
         return out.select(
             *by,
             *SHAPE,
             F.col("n_items").cast("bigint").alias("n_items"),
-            F.col("n").alias("n_in_range"),
+            F.col("n").cast("bigint").alias("n_in_range"),
             F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
             F.when(F.col("n") > 0, F.col("avg_rel_error")).alias("avg_rel_error"),
             F.when(F.col("n") > 0, F.coalesce(F.col("sum_sq"), F.lit(0)).cast("double") / nn).alias("f2"),
@@ -169,13 +179,13 @@ class SketchRun:
 
 def item_hashes(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, by=PORT) -> DataFrame:
     """Column and sign of every distinct in-range item in each sketch row."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.hashed.select(*by, "item", "row", "col", "sign")
 
 
 def count_sketch(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, by=PORT) -> DataFrame:
     """Reached cells of the Count Sketch per group: ``*by, row, col, counter``."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.cells.select(*by, "row", "col", "counter")
 
 
@@ -186,25 +196,25 @@ def merge_sketches(cells: DataFrame, by=()) -> DataFrame:
 
 def sketch_estimates(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, by=PORT) -> DataFrame:
     """Sketch estimate of every distinct in-range item."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.estimates().select(*by, "item", "estimate")
 
 
 def second_moment_estimate(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, by=PORT) -> DataFrame:
     """n and the sketch estimate of the normalised second moment per group holding an item."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.f2_estimates().select(*by, "n", "f2_estimate")
 
 
 def top_k_errors(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, k: int, by=PORT) -> DataFrame:
     """Top-K items by true frequency with their sketch estimate and relative error."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.top_k_errors(k).select(*by, "item", "freq", "estimate", "rel_error")
 
 
 def frequency_report(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, k: int, by=PORT) -> DataFrame:
     """The stream summary per group: counts, distinct items, top-K error, exact and estimated F2."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return run.report(k).drop(*SHAPE)
 
 
@@ -213,22 +223,20 @@ def sketch_heavy_hitters(items: DataFrame, hash_params: DataFrame, left: int, ri
     if phi is None or not 0 < phi <= 1:
         raise ValueError("phi must be in (0, 1]")
     by = list(by)
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
-    est = run.estimates()
-    n = run.n()
-    joined = est.join(n, by) if by else est.crossJoin(n)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
+    joined = run.estimates().join(run.n(), by)
     return joined.where(F.col("estimate") >= F.lit(phi) * F.col("n")).select(*by, "item", "estimate", "freq")
 
 
 def sketch_top_k_items(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, k: int, by=PORT) -> DataFrame:
     """The K in-range items with the largest sketch estimates per group, ties included."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     return top_k_by(run.estimates().select(*by, "item", "estimate"), "estimate", k, by).select(*by, "item", "estimate", "rank")
 
 
 def sketch_error_all_items(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int, by=PORT) -> DataFrame:
     """Average and largest relative error over all distinct in-range items, and how many are exact."""
-    run = SketchRun(items, hash_params, left, right, [(depth, width)], by)
+    run = SketchRun.over_items(items, hash_params, left, right, [(depth, width)], by)
     rel = F.abs(F.col("estimate") - F.col("freq")) / F.col("freq")
     return run.estimates().groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_distinct"),
@@ -240,5 +248,5 @@ def sketch_error_all_items(items: DataFrame, hash_params: DataFrame, left: int,
 
 def sketch_accuracy_sweep(items: DataFrame, hash_params: DataFrame, left: int, right: int, k: int, shapes, by=PORT) -> DataFrame:
     """Top-K error, F2 estimate and exact F2 for several (D, W) shapes in one plan."""
-    run = SketchRun(items, hash_params, left, right, shapes, by)
+    run = SketchRun.over_items(items, hash_params, left, right, shapes, by)
     return run.report(k).select(*by, "depth", "width", "avg_rel_error", "f2_estimate", "f2")

@@ -224,3 +224,28 @@ def estimate_accuracy_sweep(spark: SparkSession, folder: str, color_counts=d.SWE
                             seed: int = d.SEED) -> DataFrame:
     """Colouring and bucket estimates beside the exact count for several colour counts."""
     return accuracy_sweep_from(_edges(spark, folder), _graphs(spark, folder), _params(spark, folder), color_counts, runs, seed)
+
+
+def _as_one_graph(edges: DataFrame):
+    spark = edges.sparkSession
+    one = edges.select(F.lit(0).cast("int").alias("graph_id"), "src", "dst")
+    graphs = spark.createDataFrame([(0,)], "graph_id int")
+    return one, graphs
+
+
+def single_graph_report(edges: DataFrame) -> DataFrame:
+    """Size and exact triangle count of one edge table ``src, dst`` as a single row."""
+    one, graphs = _as_one_graph(edges)
+    stats = graph.graph_stats(one, graphs.withColumn("name", F.lit("")))
+    tri = triangles.triangle_count(one, graphs)
+    return stats.join(tri, "graph_id").select("n_edges", "n_simple", "n_vertices", "max_degree", "triangles")
+
+
+def single_graph_estimates(edges: DataFrame, params: DataFrame, colors: int = d.COLORS, runs: int = d.RUNS,
+                           seed: int = d.SEED) -> DataFrame:
+    """Exact count, colouring median and bucket estimate of one edge table as a single row."""
+    one, graphs = _as_one_graph(edges)
+    exact = triangles.triangle_count(one, graphs).withColumnRenamed("triangles", "exact")
+    colour = coloring.triangle_estimate_median(one, graphs, params, colors, runs).withColumnRenamed("estimate", "color_estimate")
+    bucket = buckets.triangle_estimate_buckets(one, graphs, colors, seed).withColumnRenamed("estimate", "bucket_estimate")
+    return exact.join(colour, "graph_id").join(bucket, "graph_id").select("exact", "color_estimate", "bucket_estimate")

@@ -240,3 +240,55 @@ w AS (SELECT graph_id, sum(degree * (degree - 1) // 2) AS wedges FROM deg GROUP
 SELECT g.graph_id, CAST(coalesce(tc.n, 0) AS BIGINT) AS triangles, CAST(coalesce(w.wedges, 0) AS BIGINT) AS wedges,
        CASE WHEN coalesce(w.wedges, 0) > 0 THEN 3.0 * coalesce(tc.n, 0) / w.wedges END AS transitivity
 FROM graphs g LEFT JOIN tc USING (graph_id) LEFT JOIN w USING (graph_id)"""
+
+
+def graph_estimates_cte(colors: int, runs: int, seed: int, suffix: str) -> str:
+    """Per-graph colouring median and bucket estimate for one colour count, over ``tri`` and ``simple``."""
+    cx = modular_hash_sql("t.x", "r.a", "r.b", colors, "r.p")
+    cy = modular_hash_sql("t.y", "r.a", "r.b", colors, "r.p")
+    cz = modular_hash_sql("t.z", "r.a", "r.b", colors, "r.p")
+    bucket = f"(('0x' || substr(md5(concat_ws(':', {seed}, u, v)), 1, 8))::BIGINT % {colors})"
+    s = suffix
+    return f"""runs{s} AS (SELECT hash_id AS run, p, a, b FROM hash_params WHERE hash_id < {runs}),
+mono{s} AS (SELECT t.graph_id, r.run, count(*) AS n FROM tri t, runs{s} r WHERE {cx} = {cy} AND {cy} = {cz} GROUP BY ALL),
+est{s} AS (SELECT g.graph_id, r.run, coalesce(mono{s}.n, 0) * {colors * colors} AS e FROM graphs g CROSS JOIN runs{s} r
+           LEFT JOIN mono{s} ON mono{s}.graph_id = g.graph_id AND mono{s}.run = r.run),
+med{s} AS (SELECT graph_id, CAST(trunc(median(CAST(e AS DOUBLE))) AS BIGINT) AS color_estimate FROM est{s} GROUP BY graph_id),
+bk{s} AS (SELECT graph_id, u, v, {bucket} AS bucket FROM simple),
+bt{s} AS (SELECT t.graph_id, count(*) AS n FROM tri t
+          JOIN bk{s} e1 ON e1.graph_id = t.graph_id AND e1.u = t.x AND e1.v = t.y
+          JOIN bk{s} e2 ON e2.graph_id = t.graph_id AND e2.u = t.y AND e2.v = t.z
+          JOIN bk{s} e3 ON e3.graph_id = t.graph_id AND e3.u = t.x AND e3.v = t.z
+          WHERE e1.bucket = e2.bucket AND e2.bucket = e3.bucket GROUP BY t.graph_id),
+res{s} AS (SELECT g.graph_id, {colors} AS colors, med{s}.color_estimate,
+                  CAST(coalesce(bt{s}.n, 0) * {colors * colors} AS BIGINT) AS bucket_estimate
+           FROM graphs g LEFT JOIN med{s} USING (graph_id) LEFT JOIN bt{s} USING (graph_id))"""
+
+
+_EXACT = "ex AS (SELECT g.graph_id, CAST(count(t.graph_id) AS BIGINT) AS exact FROM graphs g LEFT JOIN tri t USING (graph_id) GROUP BY g.graph_id)"
+_RAW = "raw AS (SELECT g.graph_id, CAST(count(e.graph_id) AS BIGINT) AS n_edges FROM graphs g LEFT JOIN edges e ON e.graph_id = g.graph_id AND e.src IS NOT NULL AND e.dst IS NOT NULL GROUP BY g.graph_id)"
+
+TRIANGLE_REPORT_SQL = f"""
+WITH {SIMPLE_GRAPH_CTE}, {TRIANGLES_CTE}, {graph_estimates_cte(COLORS, RUNS, SEED, '0')}, {_EXACT}, {_RAW}
+SELECT graph_id, 'color' AS method, n_edges, CAST({COLORS} AS INTEGER) AS colors, CAST({RUNS} AS INTEGER) AS runs,
+       color_estimate AS triangles FROM res0 JOIN raw USING (graph_id)
+UNION ALL
+SELECT graph_id, 'bucket', n_edges, CAST({COLORS} AS INTEGER), CAST(1 AS INTEGER), bucket_estimate FROM res0 JOIN raw USING (graph_id)
+UNION ALL
+SELECT graph_id, 'exact', n_edges, CAST({COLORS} AS INTEGER), CAST(1 AS INTEGER), exact FROM ex JOIN raw USING (graph_id)"""
+
+
+def _sweep_sql() -> str:
+    from trisketch.plans.defaults import SWEEP_COLORS
+
+    ctes = ", ".join(graph_estimates_cte(c, RUNS, SEED, str(i)) for i, c in enumerate(SWEEP_COLORS))
+    union = "\nUNION ALL\n".join(f"SELECT * FROM res{i}" for i in range(len(SWEEP_COLORS)))
+    return f"""
+WITH {SIMPLE_GRAPH_CTE}, {TRIANGLES_CTE}, {ctes}, {_EXACT}, allres AS ({union})
+SELECT graph_id, CAST(colors AS INTEGER) AS colors, exact, color_estimate,
+       CASE WHEN exact <> 0 THEN (color_estimate - exact) / CAST(exact AS DOUBLE) END AS color_error,
+       bucket_estimate, CASE WHEN exact <> 0 THEN (bucket_estimate - exact) / CAST(exact AS DOUBLE) END AS bucket_error
+FROM allres JOIN ex USING (graph_id)"""
+
+
+ESTIMATE_ACCURACY_SWEEP_SQL = _sweep_sql()

@@ -7,6 +7,7 @@ SQL for each job is in :mod:`trisketch.plans.stream_sql`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.operators import frequency as freq
 from trisketch.operators import sketch
@@ -146,3 +147,24 @@ def sketch_accuracy_sweep(spark: SparkSession, folder: str, left: int = d.LEFT,
                           shapes=d.SWEEP_SHAPES) -> DataFrame:
     """Top-K error and F2 estimate for several sketch shapes."""
     return sketch.sketch_accuracy_sweep(_items(spark, folder), _params(spark, folder), left, right, k, shapes)
+
+
+def _as_one_stream(items: DataFrame) -> DataFrame:
+    return items.withColumn("stream", F.lit(0))
+
+
+def single_stream_report(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int,
+                         k: int) -> DataFrame:
+    """The stream summary of one unnamed stream of ``item`` rows, as a single row."""
+    report = sketch.frequency_report(_as_one_stream(items), hash_params, left, right, depth, width, k, by=["stream"])
+    return report.drop("stream")
+
+
+def single_stream_accepted_batches(items: DataFrame, threshold: int, batch_col: str = "batch") -> DataFrame:
+    """Whole batches of one stream accepted until the item threshold, in batch order."""
+    return freq.accepted_batches(items, threshold, batch_col, by=())
+
+
+def single_stream_sketch(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int) -> DataFrame:
+    """The Count Sketch cells of one unnamed stream."""
+    return sketch.count_sketch(_as_one_stream(items), hash_params, left, right, depth, width, by=["stream"]).drop("stream")
