@@ -60,28 +60,35 @@ def salted_join(
     small: DataFrame,
     on: list[str],
     hot: DataFrame,
-    hot_on: list[str],
+    hot_on: dict[str, str],
     spread_by: list[str],
     how: str = "inner",
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``on`` with hot keys split over salts.
 
-    ``hot`` comes from :func:`hot_keys` and is keyed by ``hot_on``, a subset of
-    ``on``. ``spread_by`` are columns of ``big`` that vary within a key; their
+    ``hot`` comes from :func:`hot_keys`; ``hot_on`` maps join columns (a subset
+    of ``on``) to the key columns of ``hot``. ``hot`` is matched by condition
+    under its own column names, so one broadcast of it serves every join that
+    uses it. ``spread_by`` are columns of ``big`` that vary within a key; their
     hash picks a row's salt. ``small`` must hold at most a few rows per key.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot_b = F.broadcast(hot)
-    n_salts = F.coalesce(F.col(_SALTS), F.lit(1))
-    big_salted = (
-        big.join(hot_b, hot_on, "left")
-        .withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts).cast("int"))
-        .drop(_SALTS)
-    )
+    hot_b = F.broadcast(hot).alias("_hot")
+    n_salts = F.coalesce(F.col(f"_hot.{_SALTS}"), F.lit(1))
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        mine = df.alias("_rows")
+        cond = None
+        for column, key in hot_on.items():
+            term = F.col(f"_rows.{column}") == F.col(f"_hot.{key}")
+            cond = term if cond is None else cond & term
+        return mine.join(hot_b, cond, "left").select(*[F.col(f"_rows.{c}") for c in df.columns], n_salts.alias(_SALTS))
+
+    big_salted = with_salts(big).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.col(_SALTS)).cast("int")).drop(_SALTS)
     small_salted = (
-        small.join(hot_b, hot_on, "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        with_salts(small)
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
         .drop(_SALTS)
     )
     return big_salted.join(small_salted, [*on, _SALT], how).drop(_SALT)

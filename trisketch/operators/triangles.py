@@ -33,8 +33,9 @@ class Oriented:
         self.hot = hot
         self.by = by
 
-    def hot_on(self, column: str) -> DataFrame:
-        return self.hot.withColumnRenamed("vertex", column)
+    def hot_on(self, column: str) -> dict[str, str]:
+        """How a join column meets the hot-vertex table."""
+        return {**{c: c for c in self.by}, column: "vertex"}
 
 
 def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
@@ -55,8 +56,8 @@ def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy:
         return Oriented(edges, hot, by)
     deg_u = degrees.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
     deg_v = degrees.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
-    with_u = salted_join(simple, deg_u, [*by, "u"], hot.withColumnRenamed("vertex", "u"), [*by, "u"], ["v"])
-    with_both = salted_join(with_u, deg_v, [*by, "v"], hot.withColumnRenamed("vertex", "v"), [*by, "v"], ["u"])
+    with_u = salted_join(simple, deg_u, [*by, "u"], hot, {**{c: c for c in by}, "u": "vertex"}, ["v"])
+    with_both = salted_join(with_u, deg_v, [*by, "v"], hot, {**{c: c for c in by}, "v": "vertex"}, ["u"])
     u_first = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("u") < F.col("v")))
     edges = with_both.select(
         *by,
@@ -81,7 +82,7 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> Da
     adjacency = edges.groupBy(*keys, "a").agg(F.array_sort(F.collect_list("b")).alias("out_a"))
     pairs = adjacency.select(*keys, "a", "out_a", F.explode("out_a").alias("b"))
     targets = adjacency.select(*keys, F.col("a").alias("b"), F.col("out_a").alias("out_b"))
-    joined = salted_join(pairs, targets, [*keys, "b"], oriented.hot_on("b"), [*by, "b"], ["a"])
+    joined = salted_join(pairs, targets, [*keys, "b"], oriented.hot, oriented.hot_on("b"), ["a"])
     return joined.select(*keys, "a", "b", F.array_intersect("out_a", "out_b").alias("common"))
 
 
