@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trisketch.operators import buckets, coloring, graph, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
+from trisketch.sources.workspace import materialize
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,12 +166,20 @@ def color_triple_load(spark: SparkSession, folder: str, colors: int = d.EXACT_CO
 METHODS = ("color", "bucket", "exact")
 
 
+def _cleaned_once(edges: DataFrame) -> DataFrame:
+    """The simple graph stored once, shaped as an edge table, for jobs that count triangles many times."""
+    simple = materialize(graph.simple_graph(edges))
+    return simple.select("graph_id", F.col("u").alias("src"), F.col("v").alias("dst"))
+
+
 def triangle_report_from(edges: DataFrame, graphs: DataFrame, params: DataFrame, colors: int, runs: int, seed: int,
                          methods=METHODS) -> DataFrame:
     """Edge count with the colouring, bucket and exact triangle figures of each graph."""
     methods = list(methods)
     if not methods or any(m not in METHODS for m in methods):
         raise ValueError(f"methods must be a non-empty subset of {METHODS}")
+    counts = graph.edge_count(edges, graphs)
+    edges = _cleaned_once(edges)
     parts = []
     if "color" in methods:
         est = coloring.triangle_estimate_median(edges, graphs, params, colors, runs)
@@ -184,7 +193,6 @@ def triangle_report_from(edges: DataFrame, graphs: DataFrame, params: DataFrame,
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    counts = graph.edge_count(edges, graphs)
     return union.join(counts, "graph_id").select(
         "graph_id", "method", "n_edges", F.lit(colors).cast("int").alias("colors"), F.col("runs").cast("int").alias("runs"),
         F.col("triangles").cast("bigint").alias("triangles"),
@@ -202,6 +210,7 @@ def accuracy_sweep_from(edges: DataFrame, graphs: DataFrame, params: DataFrame,
     color_counts = [int(c) for c in color_counts]
     if not color_counts:
         raise ValueError("at least one colour count is needed")
+    edges = _cleaned_once(edges)
     exact = triangles.triangle_count(edges, graphs).withColumnRenamed("triangles", "exact")
     rows = None
     for c in color_counts:

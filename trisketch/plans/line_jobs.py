@@ -17,7 +17,7 @@ from trisketch.operators import buckets, coloring, graph, shuffle
 from trisketch.plans import defaults as d
 from trisketch.sources import edge_lines as lines_src
 from trisketch.sources.tables import load_table
-from trisketch.sources.workspace import fresh_dir
+from trisketch.sources.workspace import fresh_dir, materialize
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,8 @@ def write_quarantine(lines: DataFrame, path: str) -> None:
 
 
 def _parsed_edges(lines: DataFrame) -> DataFrame:
-    return lines_src.read_edge_lines(lines).select("graph_id", "src", "dst")
+    """Parse once and store: the parsed edges feed the count and every estimate."""
+    return materialize(lines_src.read_edge_lines(lines).select("graph_id", "src", "dst"))
 
 
 def _named(report: DataFrame, graphs: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; when none is configured (a local run) one is made and set."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(base)
         return base
     base = tempfile.mkdtemp(prefix="trisketch-")
     spark.sparkContext.setCheckpointDir(base)
@@ -28,3 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the stored copy.
+
+    Used where a job reads the same derived table several times (parsed edge
+    lines, a cleaned graph): the derivation runs once, later plans start from
+    reliable storage, and a lost executor does not replay the derivation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
