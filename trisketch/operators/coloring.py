@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import modular_hash
 from trisketch.operators.graph import GRAPH, _check_positive, per_graph, simple_graph
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy
-from trisketch.operators.triangles import closures, orient, triangle_totals
+from trisketch.operators.triangles import Oriented, closures, oriented_graph, triangle_totals
 
 MAX_RUNS = 32
 
@@ -77,9 +77,10 @@ def monochrome_edges(edges: DataFrame, hash_params: DataFrame, colors: int, row:
     )
 
 
-def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orientation: str, policy: SkewPolicy) -> DataFrame:
+def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orientation: str, policy: SkewPolicy,
+                         oriented: Oriented | None = None) -> DataFrame:
     """Closures inside each (run, colour) class of the oriented simple graph."""
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = oriented_graph(edges, orientation, policy, oriented)
     coloured = (
         oriented.edges.crossJoin(runs)
         .where(colour(F.col("a"), colors) == colour(F.col("b"), colors))
@@ -89,19 +90,19 @@ def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orienta
 
 
 def triangles_by_color(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                       orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                       orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Triangles whose three vertices share colour c, per graph and colour."""
     _check_positive(C=colors)
-    closing = _monochrome_closures(edges, hash_row(hash_params, row), colors, orientation, policy)
+    closing = _monochrome_closures(edges, hash_row(hash_params, row), colors, orientation, policy, oriented)
     return triangle_totals(closing, [GRAPH, "color"])
 
 
 def color_estimate_runs(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
-                        orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                        orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """C² times the one-colour triangles, per graph and run; runs without any give 0."""
     _check_positive(C=colors)
     run_table = hash_runs(hash_params, runs)
-    closing = _monochrome_closures(edges, run_table, colors, orientation, policy)
+    closing = _monochrome_closures(edges, run_table, colors, orientation, policy, oriented)
     totals = closing.groupBy(GRAPH, "run").agg(F.sum(F.size("common")).cast("bigint").alias("_t"))
     grid = graphs.select(GRAPH).crossJoin(run_table.select("run"))
     return grid.join(totals, [GRAPH, "run"], "left").select(
@@ -110,9 +111,9 @@ def color_estimate_runs(edges: DataFrame, graphs: DataFrame, hash_params: DataFr
 
 
 def triangle_estimate_colors(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """One colouring estimate per graph with hash row ``row``."""
-    per_colour = triangles_by_color(edges, hash_params, colors, row, orientation, policy)
+    per_colour = triangles_by_color(edges, hash_params, colors, row, orientation, policy, oriented)
     totals = per_colour.groupBy(GRAPH).agg((F.sum("triangles") * F.lit(colors * colors)).cast("bigint").alias("estimate"))
     return per_graph(graphs, totals, {"estimate": 0})
 
@@ -123,9 +124,9 @@ def median_estimate(runs: DataFrame) -> DataFrame:
 
 
 def triangle_estimate_median(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
-                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """The colouring estimate as reported: the median of R runs, one hash row each."""
-    return median_estimate(color_estimate_runs(edges, graphs, hash_params, colors, runs, orientation, policy))
+    return median_estimate(color_estimate_runs(edges, graphs, hash_params, colors, runs, orientation, policy, oriented))
 
 
 def color_class_sizes(edges: DataFrame, hash_params: DataFrame, colors: int, runs: int) -> DataFrame:
@@ -181,11 +182,11 @@ def color_triple_edges(edges: DataFrame, hash_params: DataFrame, colors: int, ro
 
 
 def triangles_by_color_triple(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                              orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                              orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Triangles owned by each sorted colour triple; each triangle has exactly one owner."""
     _check_positive(C=colors)
     params = hash_row(hash_params, row)
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = oriented_graph(edges, orientation, policy, oriented)
     replicated = oriented.edges.crossJoin(params).select(
         GRAPH, "a", "b",
         colour(F.col("a"), colors).alias("_ca"),
@@ -212,9 +213,9 @@ def triangles_by_color_triple(edges: DataFrame, hash_params: DataFrame, colors:
 
 
 def triangle_count_colored(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                           orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                           orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Exact triangles per graph as the sum over colour triples (independent of C and the row)."""
-    by_triple = triangles_by_color_triple(edges, hash_params, colors, row, orientation, policy)
+    by_triple = triangles_by_color_triple(edges, hash_params, colors, row, orientation, policy, oriented)
     totals = by_triple.groupBy(GRAPH).agg(F.sum("triangles").cast("bigint").alias("triangles"))
     return per_graph(graphs, totals, {"triangles": 0})
 

@@ -68,6 +68,20 @@ def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy:
     return Oriented(edges, hot, by)
 
 
+def oriented_graph(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY,
+                   oriented: Oriented | None = None) -> Oriented:
+    """The orientation of ``edges``' simple graph, or ``oriented`` when one was computed already."""
+    return oriented if oriented is not None else orient(simple_graph(edges), orientation=orientation, policy=policy)
+
+
+def stored_orientation(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
+    """Orient once and keep the result in the checkpoint folder, for jobs that count many times."""
+    from trisketch.sources.workspace import materialize
+
+    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    return Oriented(materialize(oriented.edges), materialize(oriented.hot), oriented.by)
+
+
 def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> DataFrame:
     """For every oriented edge a -> b of a group, the array ``common`` of vertices c
     that close a triangle {a, b, c} inside that group; each triangle of the group
@@ -95,9 +109,10 @@ def triangle_totals(closing: DataFrame, keys) -> DataFrame:
     )
 
 
-def triangle_count(edges: DataFrame, graphs: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def triangle_count(edges: DataFrame, graphs: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY,
+                   oriented: Oriented | None = None) -> DataFrame:
     """Exact number of triangles per graph of ``graphs`` (0 when there are none)."""
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = oriented_graph(edges, orientation, policy, oriented)
     counts = triangle_totals(closures(oriented), [GRAPH])
     return per_graph(graphs, counts, {"triangles": 0})
 

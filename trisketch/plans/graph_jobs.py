@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from trisketch.operators import buckets, coloring, graph, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
-from trisketch.sources.workspace import materialize
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,29 +165,26 @@ def color_triple_load(spark: SparkSession, folder: str, colors: int = d.EXACT_CO
 METHODS = ("color", "bucket", "exact")
 
 
-def _cleaned_once(edges: DataFrame) -> DataFrame:
-    """The simple graph stored once, shaped as an edge table, for jobs that count triangles many times."""
-    simple = materialize(graph.simple_graph(edges))
-    return simple.select("graph_id", F.col("u").alias("src"), F.col("v").alias("dst"))
-
-
 def triangle_report_from(edges: DataFrame, graphs: DataFrame, params: DataFrame, colors: int, runs: int, seed: int,
                          methods=METHODS) -> DataFrame:
-    """Edge count with the colouring, bucket and exact triangle figures of each graph."""
+    """Edge count with the colouring, bucket and exact triangle figures of each graph.
+
+    The graph is cleaned and oriented once, stored, and shared by every method.
+    """
     methods = list(methods)
     if not methods or any(m not in METHODS for m in methods):
         raise ValueError(f"methods must be a non-empty subset of {METHODS}")
     counts = graph.edge_count(edges, graphs)
-    edges = _cleaned_once(edges)
+    oriented = triangles.stored_orientation(edges)
     parts = []
     if "color" in methods:
-        est = coloring.triangle_estimate_median(edges, graphs, params, colors, runs)
+        est = coloring.triangle_estimate_median(edges, graphs, params, colors, runs, oriented=oriented)
         parts.append(est.select("graph_id", F.lit("color").alias("method"), F.lit(runs).alias("runs"), F.col("estimate").alias("triangles")))
     if "bucket" in methods:
-        est = buckets.triangle_estimate_buckets(edges, graphs, colors, seed)
+        est = buckets.triangle_estimate_buckets(edges, graphs, colors, seed, oriented=oriented)
         parts.append(est.select("graph_id", F.lit("bucket").alias("method"), F.lit(1).alias("runs"), F.col("estimate").alias("triangles")))
     if "exact" in methods:
-        est = triangles.triangle_count(edges, graphs)
+        est = triangles.triangle_count(edges, graphs, oriented=oriented)
         parts.append(est.select("graph_id", F.lit("exact").alias("method"), F.lit(1).alias("runs"), "triangles"))
     union = parts[0]
     for part in parts[1:]:
@@ -210,12 +206,14 @@ def accuracy_sweep_from(edges: DataFrame, graphs: DataFrame, params: DataFrame,
     color_counts = [int(c) for c in color_counts]
     if not color_counts:
         raise ValueError("at least one colour count is needed")
-    edges = _cleaned_once(edges)
-    exact = triangles.triangle_count(edges, graphs).withColumnRenamed("triangles", "exact")
+    oriented = triangles.stored_orientation(edges)
+    exact = triangles.triangle_count(edges, graphs, oriented=oriented).withColumnRenamed("triangles", "exact")
     rows = None
     for c in color_counts:
-        col_est = coloring.triangle_estimate_median(edges, graphs, params, c, runs).withColumnRenamed("estimate", "color_estimate")
-        bkt_est = buckets.triangle_estimate_buckets(edges, graphs, c, seed).withColumnRenamed("estimate", "bucket_estimate")
+        col_est = coloring.triangle_estimate_median(edges, graphs, params, c, runs, oriented=oriented).withColumnRenamed(
+            "estimate", "color_estimate")
+        bkt_est = buckets.triangle_estimate_buckets(edges, graphs, c, seed, oriented=oriented).withColumnRenamed(
+            "estimate", "bucket_estimate")
         part = col_est.join(bkt_est, "graph_id").withColumn("colors", F.lit(c).cast("int"))
         rows = part if rows is None else rows.unionByName(part)
     out = rows.join(exact, "graph_id")
@@ -254,7 +252,10 @@ def single_graph_estimates(edges: DataFrame, params: DataFrame, colors: int = d.
                            seed: int = d.SEED) -> DataFrame:
     """Exact count, colouring median and bucket estimate of one edge table as a single row."""
     one, graphs = _as_one_graph(edges)
-    exact = triangles.triangle_count(one, graphs).withColumnRenamed("triangles", "exact")
-    colour = coloring.triangle_estimate_median(one, graphs, params, colors, runs).withColumnRenamed("estimate", "color_estimate")
-    bucket = buckets.triangle_estimate_buckets(one, graphs, colors, seed).withColumnRenamed("estimate", "bucket_estimate")
+    oriented = triangles.stored_orientation(one)
+    exact = triangles.triangle_count(one, graphs, oriented=oriented).withColumnRenamed("triangles", "exact")
+    colour = coloring.triangle_estimate_median(one, graphs, params, colors, runs, oriented=oriented).withColumnRenamed(
+        "estimate", "color_estimate")
+    bucket = buckets.triangle_estimate_buckets(one, graphs, colors, seed, oriented=oriented).withColumnRenamed(
+        "estimate", "bucket_estimate")
     return exact.join(colour, "graph_id").join(bucket, "graph_id").select("exact", "color_estimate", "bucket_estimate")

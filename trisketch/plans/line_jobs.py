@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators import buckets, coloring, graph, shuffle
+from trisketch.operators import buckets, coloring, graph, shuffle, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources import edge_lines as lines_src
 from trisketch.sources.tables import load_table
@@ -60,8 +60,11 @@ def triangle_estimate_job_from(lines: DataFrame, graphs: DataFrame, params: Data
         write_quarantine(lines, quarantine_path)
     edges = _parsed_edges(lines)
     counts = graph.edge_count(edges, graphs)
-    colour = coloring.triangle_estimate_median(edges, graphs, params, colors, runs).withColumnRenamed("estimate", "color_estimate")
-    bucket = buckets.triangle_estimate_buckets(edges, graphs, colors, seed).withColumnRenamed("estimate", "bucket_estimate")
+    oriented = triangles.stored_orientation(edges)
+    colour = coloring.triangle_estimate_median(edges, graphs, params, colors, runs, oriented=oriented).withColumnRenamed(
+        "estimate", "color_estimate")
+    bucket = buckets.triangle_estimate_buckets(edges, graphs, colors, seed, oriented=oriented).withColumnRenamed(
+        "estimate", "bucket_estimate")
     report = counts.join(colour, "graph_id").join(bucket, "graph_id")
     return _named(report, graphs).select(
         "graph_id", "name", "n_edges", F.lit(colors).cast("int").alias("colors"), F.lit(runs).cast("int").alias("runs"),
