@@ -24,10 +24,7 @@ from trisketch.operators.frequency import (
     PORT,
     check_k,
     check_range,
-    in_range_counts,
     item_frequencies,
-    keys_present,
-    stream_length,
     sum_of_squares,
     top_k_by,
 )
@@ -119,7 +116,8 @@ class SketchRun:
         check_range(left, right)
         by = list(by)
         freqs = item_frequencies(items, left, right, by)
-        lengths = stream_length(items, by).join(in_range_counts(items, left, right, by), by)
+        in_range = F.col("item").between(F.lit(left), F.lit(right))
+        lengths = items.groupBy(*by).agg(F.count(F.lit(1)).alias("n_items"), F.count(F.when(in_range, 1)).alias("n"))
         return cls(freqs, lengths, sketch_rows(hash_params, shapes), by)
 
     def estimates(self) -> DataFrame:
