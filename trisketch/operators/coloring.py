@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import modular_hash
 from trisketch.operators.graph import GRAPH, _check_positive, per_graph, simple_graph
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy
-from trisketch.operators.triangles import Oriented, closures, oriented_graph, triangle_totals
+from trisketch.operators.triangles import RANK, Oriented, closures, oriented_graph, triangle_totals
 
 MAX_RUNS = 32
 
@@ -84,7 +84,7 @@ def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orienta
     coloured = (
         oriented.edges.crossJoin(runs)
         .where(colour(F.col("a"), colors) == colour(F.col("b"), colors))
-        .select(GRAPH, "run", colour(F.col("a"), colors).alias("color"), "a", "b")
+        .select(GRAPH, "run", colour(F.col("a"), colors).alias("color"), "a", "b", RANK)
     )
     return closures(oriented, coloured, group=("run", "color"))
 
@@ -188,13 +188,13 @@ def triangles_by_color_triple(edges: DataFrame, hash_params: DataFrame, colors:
     params = hash_row(hash_params, row)
     oriented = oriented_graph(edges, orientation, policy, oriented)
     replicated = oriented.edges.crossJoin(params).select(
-        GRAPH, "a", "b",
+        GRAPH, "a", "b", RANK,
         colour(F.col("a"), colors).alias("_ca"),
         colour(F.col("b"), colors).alias("_cb"),
         F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("_i"),
     )
     c0, c1, c2 = _triple(F.col("_ca"), F.col("_cb"), F.col("_i"))
-    keyed = replicated.select(GRAPH, "a", "b", c0.alias("c0"), c1.alias("c1"), c2.alias("c2"))
+    keyed = replicated.select(GRAPH, "a", "b", RANK, c0.alias("c0"), c1.alias("c1"), c2.alias("c2"))
     closing = closures(oriented, keyed, group=("c0", "c1", "c2")).crossJoin(params)
     ca = colour(F.col("a"), colors)
     cb = colour(F.col("b"), colors)

@@ -23,10 +23,13 @@ from trisketch.operators.graph import GRAPH, per_graph, simple_graph, vertex_deg
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 
 ORIENTATIONS = ("degree", "id")
+# Oriented edges carry the degree of their head b (0 under id orientation), so
+# that (RANK, b) sorts every out-neighbour list in the orientation order.
+RANK = "b_degree"
 
 
 class Oriented:
-    """Oriented edges ``(*by, a, b)`` of a simple graph and its hot vertices."""
+    """Oriented edges ``(*by, a, b, b_degree)`` of a simple graph and its hot vertices."""
 
     def __init__(self, edges: DataFrame, hot: DataFrame, by: list[str]):
         self.edges = edges
@@ -52,7 +55,7 @@ def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy:
     hot = hot_keys(degrees, [*by, "vertex"], "degree", policy)
     extra = [c for c in simple.columns if c not in (*by, "u", "v")]
     if orientation == "id":
-        edges = simple.select(*by, F.col("u").alias("a"), F.col("v").alias("b"), *extra)
+        edges = simple.select(*by, F.col("u").alias("a"), F.col("v").alias("b"), F.lit(0).cast("bigint").alias(RANK), *extra)
         return Oriented(edges, hot, by)
     deg_u = degrees.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
     deg_v = degrees.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
@@ -63,6 +66,7 @@ def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy:
         *by,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("a"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b"),
+        F.when(u_first, F.col("_dv")).otherwise(F.col("_du")).alias(RANK),
         *extra,
     )
     return Oriented(edges, hot, by)
@@ -93,11 +97,17 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> Da
     by = oriented.by
     keys = [*by, *[g for g in group if g not in by]]
     edges = oriented.edges if edges is None else edges
-    adjacency = edges.groupBy(*keys, "a").agg(F.array_sort(F.collect_list("b")).alias("out_a"))
-    pairs = adjacency.select(*keys, "a", "out_a", F.explode("out_a").alias("b"))
+    # Out-neighbours sorted in the orientation order: a vertex c can close a
+    # triangle on a -> b only if b precedes c, i.e. c comes after b in out(a).
+    ranked = F.array_sort(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("b").alias("v"))))
+    adjacency = edges.groupBy(*keys, "a").agg(F.transform(ranked, lambda x: x["v"]).alias("out_a"))
+    pairs = adjacency.select(*keys, "a", "out_a", F.posexplode("out_a").alias("_pos", "b")).select(
+        *keys, "a", "b",
+        F.slice("out_a", F.col("_pos") + 2, F.size("out_a") - F.col("_pos") - 1).alias("after_b"),
+    )
     targets = adjacency.select(*keys, F.col("a").alias("b"), F.col("out_a").alias("out_b"))
     joined = salted_join(pairs, targets, [*keys, "b"], oriented.hot, oriented.hot_on("b"), ["a"])
-    return joined.select(*keys, "a", "b", F.array_intersect("out_a", "out_b").alias("common"))
+    return joined.select(*keys, "a", "b", F.array_intersect("after_b", "out_b").alias("common"))
 
 
 def triangle_totals(closing: DataFrame, keys) -> DataFrame:
