@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import modular_hash
-from trisketch.operators.graph import GRAPH, _check_positive, per_graph, simple_graph
+from trisketch.operators.graph import GRAPH, check_positive, per_graph, simple_graph
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy
 from trisketch.operators.triangles import RANK, Oriented, closures, oriented_graph, triangle_totals
 
@@ -27,7 +27,7 @@ MAX_RUNS = 32
 
 def hash_runs(hash_params: DataFrame, runs: int) -> DataFrame:
     """The hash rows 0..runs-1 as ``run, hash_p, hash_a, hash_b``: at most 32 rows, safe to broadcast."""
-    _check_positive(R=runs)
+    check_positive(R=runs)
     if runs > MAX_RUNS:
         raise ValueError(f"R must be at most {MAX_RUNS}")
     return F.broadcast(
@@ -63,14 +63,14 @@ def simple_vertices(simple: DataFrame) -> DataFrame:
 
 def vertex_colors(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0) -> DataFrame:
     """Colour of every vertex of the simple graph under hash row ``row``."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     vertices = simple_vertices(simple_graph(edges))
     return vertices.crossJoin(hash_row(hash_params, row)).select(GRAPH, "vertex", colour(F.col("vertex"), colors).alias("color"))
 
 
 def monochrome_edges(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0) -> DataFrame:
     """Simple edges whose endpoints share a colour, with that colour."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     simple = simple_graph(edges).crossJoin(hash_row(hash_params, row))
     return simple.where(colour(F.col("u"), colors) == colour(F.col("v"), colors)).select(
         GRAPH, colour(F.col("u"), colors).alias("color"), "u", "v"
@@ -92,7 +92,7 @@ def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orienta
 def triangles_by_color(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
                        orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Triangles whose three vertices share colour c, per graph and colour."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     closing = _monochrome_closures(edges, hash_row(hash_params, row), colors, orientation, policy, oriented)
     return triangle_totals(closing, [GRAPH, "color"])
 
@@ -100,7 +100,7 @@ def triangles_by_color(edges: DataFrame, hash_params: DataFrame, colors: int, ro
 def color_estimate_runs(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
                         orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """C² times the one-colour triangles, per graph and run; runs without any give 0."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     run_table = hash_runs(hash_params, runs)
     closing = _monochrome_closures(edges, run_table, colors, orientation, policy, oriented)
     totals = closing.groupBy(GRAPH, "run").agg(F.sum(F.size("common")).cast("bigint").alias("_t"))
@@ -131,7 +131,7 @@ def triangle_estimate_median(edges: DataFrame, graphs: DataFrame, hash_params: D
 
 def color_class_sizes(edges: DataFrame, hash_params: DataFrame, colors: int, runs: int) -> DataFrame:
     """Vertices and one-colour edges of each colour class, per graph and run, zeros included."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     run_table = hash_runs(hash_params, runs)
     simple = simple_graph(edges)
     vertices = (
@@ -168,7 +168,7 @@ def _triple(first, second, third):
 
 def color_triple_edges(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0) -> DataFrame:
     """Each simple edge C times, keyed by sorted (h(u), h(v), i) for i in 0..C-1."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     simple = simple_graph(edges).crossJoin(hash_row(hash_params, row))
     replicated = simple.select(
         GRAPH, "u", "v",
@@ -184,7 +184,7 @@ def color_triple_edges(edges: DataFrame, hash_params: DataFrame, colors: int, ro
 def triangles_by_color_triple(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
                               orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Triangles owned by each sorted colour triple; each triangle has exactly one owner."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     params = hash_row(hash_params, row)
     oriented = oriented_graph(edges, orientation, policy, oriented)
     replicated = oriented.edges.crossJoin(params).select(
@@ -222,7 +222,7 @@ def triangle_count_colored(edges: DataFrame, graphs: DataFrame, hash_params: Dat
 
 def color_triple_load(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0) -> DataFrame:
     """Replicated edges per sorted colour triple, all C(C+1)(C+2)/6 triples, zeros included."""
-    _check_positive(C=colors)
+    check_positive(C=colors)
     replicated = color_triple_edges(edges, hash_params, colors, row)
     counts = replicated.groupBy(GRAPH, "c0", "c1", "c2").agg(F.count(F.lit(1)).alias("n_edges"))
     spark = edges.sparkSession

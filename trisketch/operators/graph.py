@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 GRAPH = "graph_id"
 
 
-def _check_positive(**values):
+def check_positive(**values):
     for name, value in values.items():
         if value is None or int(value) < 1:
             raise ValueError(f"{name} must be at least 1, got {value!r}")
@@ -71,7 +71,7 @@ def top_degree_vertices(degrees: DataFrame, k: int, by=(GRAPH,)) -> DataFrame:
     ``rank() <= K`` lets Spark insert a per-partition group limit ahead of the
     shuffle, so only candidates travel, never a whole graph's vertices.
     """
-    _check_positive(K=k)
+    check_positive(K=k)
     by = list(by)
     w = Window.partitionBy(*by).orderBy(F.col("degree").desc())
     return (

@@ -4,8 +4,9 @@ Every simple edge is oriented from the endpoint that is lower in the order
 ``(degree, id)`` to the higher one. Each vertex keeps its out-neighbours as a
 sorted array; in a graph with m edges no array is longer than sqrt(2m), whatever
 the hubs. A triangle a < b < c (in that order) is then found exactly once, as an
-element c of ``out(a) ∩ out(b)`` on the oriented edge a -> b. The two arrays meet
-through a shuffle join on b; b can be a hub with many incoming edges, so that
+element c of ``out(a) ∩ out(b)`` on the oriented edge a -> b; such a c comes
+after b in the orientation order, so only that suffix of out(a) is shipped. The
+two arrays meet through a shuffle join on b; b can be a hub with many incoming edges, so that
 join is salted for the few keys whose degree exceeds a share of the total.
 
 Grouped variants (per colour, per bucket, per colour triple, per run) restrict

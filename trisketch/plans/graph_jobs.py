@@ -177,12 +177,14 @@ def triangle_report_from(edges: DataFrame, graphs: DataFrame, params: DataFrame,
     counts = graph.edge_count(edges, graphs)
     oriented = triangles.stored_orientation(edges)
     parts = []
-    if "color" in methods:
-        est = coloring.triangle_estimate_median(edges, graphs, params, colors, runs, oriented=oriented)
-        parts.append(est.select("graph_id", F.lit("color").alias("method"), F.lit(runs).alias("runs"), F.col("estimate").alias("triangles")))
-    if "bucket" in methods:
-        est = buckets.triangle_estimate_buckets(edges, graphs, colors, seed, oriented=oriented)
-        parts.append(est.select("graph_id", F.lit("bucket").alias("method"), F.lit(1).alias("runs"), F.col("estimate").alias("triangles")))
+    if "color" in methods or "bucket" in methods:
+        est = buckets.estimate_sweep(edges, graphs, params, [colors], runs, seed, oriented=oriented)
+        if "color" in methods:
+            parts.append(est.select("graph_id", F.lit("color").alias("method"), F.lit(runs).alias("runs"),
+                                    F.col("color_estimate").alias("triangles")))
+        if "bucket" in methods:
+            parts.append(est.select("graph_id", F.lit("bucket").alias("method"), F.lit(1).alias("runs"),
+                                    F.col("bucket_estimate").alias("triangles")))
     if "exact" in methods:
         est = triangles.triangle_count(edges, graphs, oriented=oriented)
         parts.append(est.select("graph_id", F.lit("exact").alias("method"), F.lit(1).alias("runs"), "triangles"))
@@ -208,15 +210,8 @@ def accuracy_sweep_from(edges: DataFrame, graphs: DataFrame, params: DataFrame,
         raise ValueError("at least one colour count is needed")
     oriented = triangles.stored_orientation(edges)
     exact = triangles.triangle_count(edges, graphs, oriented=oriented).withColumnRenamed("triangles", "exact")
-    rows = None
-    for c in color_counts:
-        col_est = coloring.triangle_estimate_median(edges, graphs, params, c, runs, oriented=oriented).withColumnRenamed(
-            "estimate", "color_estimate")
-        bkt_est = buckets.triangle_estimate_buckets(edges, graphs, c, seed, oriented=oriented).withColumnRenamed(
-            "estimate", "bucket_estimate")
-        part = col_est.join(bkt_est, "graph_id").withColumn("colors", F.lit(c).cast("int"))
-        rows = part if rows is None else rows.unionByName(part)
-    out = rows.join(exact, "graph_id")
+    estimates = buckets.estimate_sweep(edges, graphs, params, color_counts, runs, seed, oriented=oriented)
+    out = estimates.join(exact, "graph_id")
 
     def error(column):
         return F.when(F.col("exact") != 0, (F.col(column) - F.col("exact")).cast("double") / F.col("exact"))
@@ -254,8 +249,5 @@ def single_graph_estimates(edges: DataFrame, params: DataFrame, colors: int = d.
     one, graphs = _as_one_graph(edges)
     oriented = triangles.stored_orientation(one)
     exact = triangles.triangle_count(one, graphs, oriented=oriented).withColumnRenamed("triangles", "exact")
-    colour = coloring.triangle_estimate_median(one, graphs, params, colors, runs, oriented=oriented).withColumnRenamed(
-        "estimate", "color_estimate")
-    bucket = buckets.triangle_estimate_buckets(one, graphs, colors, seed, oriented=oriented).withColumnRenamed(
-        "estimate", "bucket_estimate")
-    return exact.join(colour, "graph_id").join(bucket, "graph_id").select("exact", "color_estimate", "bucket_estimate")
+    estimates = buckets.estimate_sweep(one, graphs, params, [colors], runs, seed, oriented=oriented)
+    return exact.join(estimates, "graph_id").select("exact", "color_estimate", "bucket_estimate")

@@ -61,11 +61,8 @@ def triangle_estimate_job_from(lines: DataFrame, graphs: DataFrame, params: Data
     edges = _parsed_edges(lines)
     counts = graph.edge_count(edges, graphs)
     oriented = triangles.stored_orientation(edges)
-    colour = coloring.triangle_estimate_median(edges, graphs, params, colors, runs, oriented=oriented).withColumnRenamed(
-        "estimate", "color_estimate")
-    bucket = buckets.triangle_estimate_buckets(edges, graphs, colors, seed, oriented=oriented).withColumnRenamed(
-        "estimate", "bucket_estimate")
-    report = counts.join(colour, "graph_id").join(bucket, "graph_id")
+    estimates = buckets.estimate_sweep(edges, graphs, params, [colors], runs, seed, oriented=oriented)
+    report = counts.join(estimates.drop("colors"), "graph_id")
     return _named(report, graphs).select(
         "graph_id", "name", "n_edges", F.lit(colors).cast("int").alias("colors"), F.lit(runs).cast("int").alias("runs"),
         "color_estimate", "bucket_estimate",
