@@ -104,3 +104,14 @@ def test_monitor_refuses_other_settings(spark, tmp_path, tiny_dir):
     FrequencyMonitor(spark, state, params, L, R, D, W, 100)
     with pytest.raises(ValueError):
         FrequencyMonitor(spark, state, params, L, R, D, W + 1, 100)
+
+
+def test_statistics_job_writes_top_k_listing(spark, tiny_dir, tmp_path):
+    from trisketch.streaming.jobs import stream_statistics_job
+
+    state = str(tmp_path / "state")
+    report = stream_statistics_job(spark, tiny_dir, L, R, D, W, 5, state_dir=state)
+    listing = spark.read.parquet(os.path.join(state, "top_k"))
+    want = stream_jobs.top_k_errors(spark, tiny_dir, L, R, D, W, 5)
+    assert listing.exceptAll(want).count() == 0 and want.exceptAll(listing).count() == 0
+    assert report.count() == stream_jobs.frequency_report(spark, tiny_dir, L, R, D, W, 5).count()

@@ -10,6 +10,8 @@ that run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.plans import defaults as d
@@ -56,5 +58,12 @@ def stream_frequency_monitor(spark: SparkSession, folder: str, left: int = d.LEF
 def stream_statistics_job(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT,
                           depth: int = d.DEPTH, width: int = d.WIDTH, k: int = d.TOP_K, threshold: int = d.THRESHOLD,
                           state_dir: str | None = None) -> DataFrame:
-    """The stream program end to end: exact and sketched statistics per port over the accepted batches."""
-    return run_monitor(spark, folder, left, right, depth, width, threshold, state_dir).report(k)
+    """The stream program end to end: exact and sketched statistics per port over the accepted batches.
+
+    The per-port top-K listing (true and estimated frequency, relative error) is
+    written beside the state as ``top_k``.
+    """
+    state = state_dir or fresh_dir(spark, "frequency-monitor")
+    monitor = run_monitor(spark, folder, left, right, depth, width, threshold, state)
+    monitor.top_k_listing(k).write.mode("overwrite").parquet(os.path.join(state, "top_k"))
+    return monitor.report(k)

@@ -153,9 +153,18 @@ class FrequencyMonitor:
             .groupBy("port", "row", "col").agg(F.sum("counter").cast("bigint").alias("counter"))
         )
 
-    def report(self, k: int) -> DataFrame:
-        """The stream program's per-port summary over the accepted batches."""
+    def _run(self) -> SketchRun:
         lengths = self.summary().select("port", "n_items", F.col("n_in_range").alias("n"))
         cells = self.sketch().withColumn("depth", F.lit(self.depth)).withColumn("width", F.lit(self.width))
-        run = SketchRun(self.frequencies(), lengths, self.rows, by=["port"], cells=cells)
-        return run.report(k).drop("depth", "width")
+        return SketchRun(self.frequencies(), lengths, self.rows, by=["port"], cells=cells)
+
+    def report(self, k: int) -> DataFrame:
+        """The stream program's per-port summary over the accepted batches."""
+        return self._run().report(k).drop("depth", "width")
+
+    def top_k_listing(self, k: int) -> DataFrame:
+        """The top-K items of each port with true and estimated frequency, most frequent first."""
+        return (
+            self._run().top_k_errors(k).drop("depth", "width")
+            .orderBy("port", F.col("freq").desc(), "item")
+        )
