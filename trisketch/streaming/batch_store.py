@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -39,8 +38,12 @@ class BatchStore:
         return self._read("commits")
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self.commits()
-        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether micro-batch ``batch_id`` committed; reads only that batch's commit folder."""
+        try:
+            marker = self.spark.read.parquet(os.path.join(self.path("commits"), f"batch_id={batch_id}"))
+        except AnalysisException:
+            return False
+        return not marker.isEmpty()
 
     def committed(self, table: str, schema: str) -> DataFrame:
         """Rows of ``table`` from committed micro-batches (empty with ``schema`` before the first)."""

@@ -30,10 +30,17 @@ def read_item_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def parsed_item_stream(lines: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Distinct lines with ``port, line_id, batch_start, value, item, reason`` (reason null when well formed)."""
+def parsed_item_stream(lines: DataFrame, redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+    """Distinct lines with ``port, line_id, batch_start, value, item, reason`` (reason null when well formed).
+
+    With ``redelivery_window=None`` every line id ever seen is remembered: exact
+    for any delay, at the price of state that grows with the stream.
+    """
     fields = item_line_fields(F.col("value"))
-    distinct = lines.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["line_id"])
+    if redelivery_window is None:
+        distinct = lines.dropDuplicates(["line_id"])
+    else:
+        distinct = lines.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["line_id"])
     return distinct.select(
         F.col("port").cast("int").alias("port"),
         "line_id",
