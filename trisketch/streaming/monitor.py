@@ -6,11 +6,12 @@ the last accepted batch may overshoot and every later one is refused. Lines of
 one second can arrive in several micro-batches, so each micro-batch stores its
 deltas keyed by ``(port, batch_start)``:
 
-1. read the committed per-batch counts; per port, the first batch whose items
-   before it already reach the threshold is refused for good (more data can
-   only raise that count), so lines from it onwards are skipped;
-2. write this micro-batch's count, frequency and sketch deltas to its own
-   folders, overwriting a previous attempt;
+1. read the per-second counts so far (the previous micro-batch's running
+   snapshot); per port, the first batch whose items before it already reach
+   the threshold is refused for good (more data can only raise that count), so
+   lines from it onwards are skipped;
+2. write this micro-batch's count, frequency and sketch deltas and the new
+   running snapshot to its own folders, overwriting a previous attempt;
 3. write the commit row last.
 
 The final tables sum the committed deltas of the accepted batches only. The
@@ -76,19 +77,39 @@ class FrequencyMonitor:
         if not differ.isEmpty():
             raise ValueError(f"the state in {self.state_dir} was built with other range, sketch shape, hash rows or threshold")
 
-    def _refused_from(self) -> DataFrame:
-        """Per port, the first batch refused by the committed counts so far."""
-        counts = self.store.committed("counts", COUNT_SCHEMA).groupBy("port", "batch_start").agg(F.sum("n_items").alias("n_items"))
-        before = items_before(counts, "batch_start")
+    def _totals_after(self, batch_id: int) -> DataFrame | None:
+        """Cumulative per-(port, second) counts after a committed micro-batch, if stored."""
+        if batch_id < 0 or not self.store.is_committed(batch_id):
+            return None
+        try:
+            return self.spark.read.parquet(os.path.join(self.store.path("totals"), f"batch_id={batch_id}"))
+        except AnalysisException:
+            return None
+
+    def _totals_before(self, batch_id: int) -> DataFrame:
+        """Counts of all micro-batches before ``batch_id``: the previous snapshot, else the committed deltas."""
+        previous = self._totals_after(batch_id - 1)
+        if previous is not None:
+            return previous.select("port", "batch_start", "n_items", "n_in_range")
+        return (
+            self.store.committed("counts", COUNT_SCHEMA)
+            .groupBy("port", "batch_start")
+            .agg(F.sum("n_items").alias("n_items"), F.sum("n_in_range").alias("n_in_range"))
+        )
+
+    def _refused_from(self, totals: DataFrame) -> DataFrame:
+        """Per port, the first batch that the counts so far already refuse."""
+        before = items_before(totals.select("port", "batch_start", "n_items"), "batch_start")
         return before.where(F.col("n_before") >= self.threshold).groupBy("port").agg(F.min("batch_start").alias("_refused_from"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
+        totals = self._totals_before(batch_id).persist()
         items = (
             batch.where(F.col("reason").isNull())
             .select("port", "batch_start", "item")
-            .join(F.broadcast(self._refused_from()), "port", "left")
+            .join(F.broadcast(self._refused_from(totals)), "port", "left")
             .where(F.col("_refused_from").isNull() | (F.col("batch_start") < F.col("_refused_from")))
             .drop("_refused_from")
             .persist()
@@ -111,8 +132,16 @@ class FrequencyMonitor:
         self.store.write("counts", batch_id, counts)
         self.store.write("freqs", batch_id, freqs)
         self.store.write("cells", batch_id, cells)
+        # Running snapshot of the counts, so the next micro-batch reads one folder, not every delta.
+        snapshot = (
+            totals.unionByName(counts.select("port", "batch_start", "n_items", "n_in_range"))
+            .groupBy("port", "batch_start")
+            .agg(F.sum("n_items").cast("bigint").alias("n_items"), F.sum("n_in_range").cast("bigint").alias("n_in_range"))
+        )
+        self.store.write("totals", batch_id, snapshot)
         self.store.commit(batch_id)
         items.unpersist()
+        totals.unpersist()
 
     def start(self, lines: DataFrame, available_now: bool = True):
         writer = (
@@ -131,6 +160,7 @@ class FrequencyMonitor:
         )
         return items_before(counts, "batch_start").where(F.col("n_before") < self.threshold)
 
+
     def summary(self) -> DataFrame:
         """Per port: accepted batches, their items and in-range items."""
         return self.accepted().groupBy("port").agg(
