@@ -1,4 +1,4 @@
-"""Graph jobs against their reference SQL on the stored tables."""
+"""Graph jobs against their SQL statements on the stored tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Edge-line jobs against their reference SQL, plus the laws of the writers."""
+"""Edge-line jobs against their SQL statements, plus the laws of the writers."""
 
 from __future__ import annotations
 

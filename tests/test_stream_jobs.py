@@ -1,4 +1,4 @@
-"""Item-stream batch jobs against their reference SQL on the stored tables."""
+"""Item-stream batch jobs against their SQL statements on the stored tables."""
 
 from __future__ import annotations
 

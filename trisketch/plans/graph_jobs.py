@@ -1,7 +1,7 @@
 """Graph jobs over a folder of stored tables (``edges``, ``graphs``, ``hash_params``).
 
 Each function reads what it needs from ``folder`` and returns the result
-DataFrame without running it. Reference SQL for each is in
+DataFrame without running it. SQL statements of the results are in
 :mod:`trisketch.plans.graph_sql`.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the graph jobs, over the tables registered as views under their names.
+"""SQL statements of the graph jobs' results, over the tables registered as views under their names.
 
 The triangle statements use a plain three-way self-join, an algorithm
 independent of the adjacency-intersection plan they check. Parameters are the

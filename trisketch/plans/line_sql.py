@@ -1,4 +1,4 @@
-"""Reference SQL for the edge-line jobs, over the tables registered as views under their names."""
+"""SQL statements of the edge-line jobs' results, over the tables registered as views under their names."""
 
 from trisketch.plans.defaults import COLORS, EXACT_COLORS, JOB_COLORS, JOB_RUNS, RUNS, SEED
 from trisketch.plans.graph_sql import modular_hash_sql

@@ -1,7 +1,7 @@
 """Batch jobs over the recorded item stream (``item_lines``) and the sketch hash rows.
 
-Items are the distinct well-formed lines of ``item_lines``, per port. Reference
-SQL for each job is in :mod:`trisketch.plans.stream_sql`.
+Items are the distinct well-formed lines of ``item_lines``, per port. SQL statements
+of each job's result are in :mod:`trisketch.plans.stream_sql`.
 """
 
 from __future__ import annotations

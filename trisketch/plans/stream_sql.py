@@ -1,4 +1,4 @@
-"""Reference SQL for the item-stream jobs, over the tables registered as views under their names."""
+"""SQL statements of the item-stream jobs' results, over the tables registered as views under their names."""
 
 from trisketch.plans.defaults import DEPTH, LEFT, PHI, REPORT_THRESHOLD, RIGHT, SWEEP_SHAPES, TOP_K, WIDTH
 from trisketch.plans.graph_sql import modular_hash_sql
