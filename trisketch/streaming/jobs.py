@@ -65,5 +65,6 @@ def stream_statistics_job(spark: SparkSession, folder: str, left: int = d.LEFT,
     """
     state = state_dir or fresh_dir(spark, "frequency-monitor")
     monitor = run_monitor(spark, folder, left, right, depth, width, threshold, state)
-    monitor.top_k_listing(k).write.mode("overwrite").parquet(os.path.join(state, "top_k"))
-    return monitor.report(k)
+    final = monitor.final_run(store=True)
+    monitor.top_k_listing(k, final).write.mode("overwrite").parquet(os.path.join(state, "top_k"))
+    return monitor.report(k, final)

@@ -31,6 +31,7 @@ from trisketch.functions.hashing import modular_hash, sign_hash
 from trisketch.operators.frequency import check_range, items_before
 from trisketch.operators.sketch import SketchRun, check_shape, sketch_rows
 from trisketch.streaming.batch_store import BatchStore
+from trisketch.sources.workspace import materialize
 from trisketch.streaming.item_stream import parsed_item_stream
 
 COUNT_SCHEMA = "port INT, batch_start TIMESTAMP, n_items BIGINT, n_in_range BIGINT"
@@ -183,18 +184,22 @@ class FrequencyMonitor:
             .groupBy("port", "row", "col").agg(F.sum("counter").cast("bigint").alias("counter"))
         )
 
-    def _run(self) -> SketchRun:
+    def final_run(self, store: bool = False) -> SketchRun:
+        """Frequencies, sketch and lengths over the accepted batches; ``store`` checkpoints them once."""
         lengths = self.summary().select("port", "n_items", F.col("n_in_range").alias("n"))
         cells = self.sketch().withColumn("depth", F.lit(self.depth)).withColumn("width", F.lit(self.width))
-        return SketchRun(self.frequencies(), lengths, self.rows, by=["port"], cells=cells)
+        freqs = self.frequencies()
+        if store:
+            lengths, cells, freqs = materialize(lengths), materialize(cells), materialize(freqs)
+        return SketchRun(freqs, lengths, self.rows, by=["port"], cells=cells)
 
-    def report(self, k: int) -> DataFrame:
+    def report(self, k: int, run: SketchRun | None = None) -> DataFrame:
         """The stream program's per-port summary over the accepted batches."""
-        return self._run().report(k).drop("depth", "width")
+        return (run or self.final_run()).report(k).drop("depth", "width")
 
-    def top_k_listing(self, k: int) -> DataFrame:
+    def top_k_listing(self, k: int, run: SketchRun | None = None) -> DataFrame:
         """The top-K items of each port with true and estimated frequency, most frequent first."""
         return (
-            self._run().top_k_errors(k).drop("depth", "width")
+            (run or self.final_run()).top_k_errors(k).drop("depth", "width")
             .orderBy("port", F.col("freq").desc(), "item")
         )
