@@ -1,29 +1,34 @@
 """Where jobs keep checkpoints and written tables.
 
 Jobs that write (stream checkpoints, loaded tables, exports) put their files in
-a fresh folder under the session's ``spark.checkpoint.dir`` -- the shared folder
-a cluster names for this -- or under a path the caller passes.
+a fresh folder under the session's checkpoint folder -- the shared folder that
+every executor and the driver can reach -- or under a path the caller passes.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when none is configured (a local run) one is made and set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    A folder set with ``SparkContext.setCheckpointDir`` comes first, then the
+    setting ``spark.checkpoint.dir``. Without either there is no folder known to
+    be shared by all executors, so the job stops with an error.
+    """
+    context = spark.sparkContext
+    base = context.getCheckpointDir()
     if base:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(base)
         return base
-    base = tempfile.mkdtemp(prefix="trisketch-")
-    spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise ValueError("this job stores intermediate tables: set spark.checkpoint.dir, "
+                         "or call SparkContext.setCheckpointDir, with a folder that all executors share")
+    context.setCheckpointDir(base)
     return base
 
 
@@ -32,7 +37,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the stored copy.
 
     Used where a job reads the same derived table several times (parsed edge
