@@ -1,0 +1,45 @@
+"""Connected components of a link table that is too large for one machine.
+
+Alternating star steps: a "large star" links every larger neighbour of a node
+to the node's smallest neighbour, a "small star" does the same for its smaller
+neighbours. Components shrink to stars around their smallest member in a few
+rounds. Each round's links are stored in the checkpoint folder, so a lost
+executor never replays earlier rounds. Minima are partial aggregates, and they
+are stored before the join back, which leaves Spark free to split the join rows
+of a node that has very many links.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trisketch.sources.workspace import materialize
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` → ``(node, component)``: the smallest node reachable from each linked node.
+
+    Nodes without links do not appear; links with a null end and links from a
+    node to itself are ignored.
+    """
+    a, b = F.col("a"), F.col("b")
+    edges = materialize(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    before = _fingerprint(edges)
+    while before[0]:
+        both = edges.unionAll(edges.select(b.alias("a"), a.alias("b")))
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), a).alias("low")))
+        edges = materialize(both.where(b > a).join(least, "a").select(b.alias("a"), F.col("low").alias("b")).distinct())
+        least = materialize(edges.groupBy("a").agg(F.min("b").alias("low")))
+        lower = edges.join(least, "a").where(b != F.col("low")).select(b.alias("a"), F.col("low").alias("b"))
+        edges = materialize(lower.unionAll(least.select("a", F.col("low").alias("b"))).distinct())
+        now = _fingerprint(edges)
+        if now == before:
+            break
+        before = now
+    return edges.select(a.alias("node"), b.alias("component")).unionAll(
+        edges.select(b.alias("node"), b.alias("component")).distinct())
