@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from trisketch.sources.workspace import materialize
 
 PIECE_BYTES = 2 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 SPLIT_ABOVE = 64
 _ANCHOR = 16
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -178,7 +178,7 @@ def _arrays(table: pa.Table, name: str, kind) -> list[np.ndarray]:
 
 _ANCHORS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "anchors": pa.binary(), "repeated": pa.binary()})
 _SHARED = pa.schema({"piece": pa.int64(), "shared": pa.binary(), "split": pa.binary()})
-_RUNS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "at": pa.binary(), "count": pa.binary(), "owner": pa.binary(), "text": pa.binary()})
+_RUNS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "at": pa.binary(), "count": pa.binary(), "owner": pa.binary(), "size": pa.int64(), "text": pa.binary()})
 _CUTS = pa.schema({"piece": pa.int64(), "at": pa.binary(), "count": pa.binary()})
 
 
@@ -250,10 +250,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         earliest = np.empty(len(order), np.int64)
         earliest[order] = owner[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
         copy, sent = owner > earliest, owner == earliest
-        rows = [(piece["piece"] % buckets, piece["piece"], starts[copy].tobytes(), counts[copy].tobytes(), None, None)]
+        rows = [(piece["piece"] % buckets, piece["piece"], _small(starts[copy]), _small(counts[copy]), None, None, None)]
+        codec = pa.Codec("zstd", 1)
         for b, at, n, who in _split(keys[sent] % many, starts[sent], counts[sent], owner[sent]):
             sizes = n + length - 1
-            rows.append((b, piece["piece"], at.tobytes(), n.tobytes(), who.tobytes(), text[np.repeat(at, sizes) + _steps(sizes)].tobytes()))
+            part = codec.compress(text[np.repeat(at, sizes) + _steps(sizes)].tobytes(), asbytes=True)
+            rows.append((b, piece["piece"], _small(at), _small(n), who.tobytes(), int(sizes.sum()), part))
         return _table(rows, _RUNS)
 
     def factors(table: pa.Table) -> pa.Table:
@@ -261,9 +263,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         cuts = [done.select(["piece", "at", "count"]).cast(_CUTS)]
         table = table.filter(pa.compute.is_valid(table.column("text")))
         if len(table):
-            at, count = _arrays(table, "at", np.int64), np.concatenate(_arrays(table, "count", np.int64))
+            at, count = _arrays(table, "at", np.int32), np.concatenate(_arrays(table, "count", np.int32))
             piece = np.repeat(table.column("piece").to_numpy(), [len(a) for a in at])
-            at, owner, text = np.concatenate(at), np.concatenate(_arrays(table, "owner", np.int64)), np.concatenate(_arrays(table, "text", np.uint8))
+            at, owner, codec = np.concatenate(at), np.concatenate(_arrays(table, "owner", np.int64)), pa.Codec("zstd")
+            parts = zip(table.column("text"), table.column("size"))
+            text = np.frombuffer(b"".join(codec.decompress(t.as_py(), n.as_py(), asbytes=True) for t, n in parts), np.uint8)
             begin = np.cumsum(count + length - 1) - (count + length - 1)
             run = np.repeat(np.arange(len(at)), count)
             step = _steps(count)
@@ -278,7 +282,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             fresh = np.flatnonzero(np.concatenate(([True], (np.diff(run) != 0) | (np.diff(step) != 1)))) if len(twice) else twice
             sizes = np.diff(np.concatenate((fresh, [len(twice)])))
             run, step = run[fresh], step[fresh]
-            cuts.append(_table([(p, a.tobytes(), n.tobytes()) for p, a, n in _split(piece[run], at[run] + step, sizes)], _CUTS))
+            cuts.append(_table([(p, _small(a), _small(n)) for p, a, n in _split(piece[run], at[run] + step, sizes)], _CUTS))
         return pa.concat_tables(cuts)
 
     others = [f for f in docs.schema.fields if f.name != text_col]
@@ -291,7 +295,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if rows is None:
             return pa.table({})
         text, ends, _ = _open(piece.to_pylist()[0], id_col)
-        at, count = (np.concatenate([np.zeros(0, np.int64), *_arrays(cuts, name, np.int64)]) for name in ("at", "count"))
+        at, count = (np.concatenate([np.zeros(0, np.int64), *_arrays(cuts, name, np.int32)]) for name in ("at", "count"))
         depth = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + count + length - 1, minlength=len(text) + 1)
         gone = np.cumsum(depth)[:-1] > 0
         kept, spans = [], []
@@ -306,12 +310,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_bucket = pieces.mapInArrow(anchors, "bucket bigint, piece bigint, anchors binary, repeated binary").groupBy("bucket")
     found = by_bucket.applyInArrow(shared, "piece bigint, shared binary, split binary")
     sent = pieces.groupBy("piece").cogroup(found.groupBy("piece")).applyInArrow(
-        runs, "bucket bigint, piece bigint, at binary, count binary, owner binary, text binary")
+        runs, "bucket bigint, piece bigint, at binary, count binary, owner binary, size bigint, text binary")
     cuts = sent.groupBy("bucket").applyInArrow(factors, "piece bigint, at binary, count binary")
     out = pieces.groupBy("piece").cogroup(cuts.groupBy("piece")).applyInArrow(cut, result)
     return out.select("row.*", "kept", "n_bytes", "removed")
 
 
+def _small(numbers: np.ndarray) -> bytes:
+    """Positions inside a piece as 32-bit integers; a piece is one row and so smaller than 2 GB."""
+    return numbers.astype(np.int32).tobytes()
+
+
 def _steps(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... for each count."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
