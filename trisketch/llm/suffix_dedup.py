@@ -35,7 +35,7 @@ from trisketch.sources.workspace import materialize
 
 PIECE_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
-SPLIT_ABOVE = 64
+SPLIT_ABOVE = 1024
 _ANCHOR = 16
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _LAST = np.iinfo(np.int64).max
