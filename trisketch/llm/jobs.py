@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.llm.chat_examples import conversation_digests, prefix_examples
 from trisketch.llm.packing import pack_documents
 from trisketch.llm.quality_rules import RuleEnsemble, fit_rules, labelled_sample
 from trisketch.llm.secret_scan import find_secrets
+from trisketch.llm.segmentation import segment_texts
 from trisketch.llm.simhash import simhash_groups
 from trisketch.llm.suffix_dedup import remove_repeats
+from trisketch.llm.vector_links import vector_groups
+from trisketch.llm.vector_search import nearest_vectors
 from trisketch.sources.tables import load_table
+from trisketch.sources.workspace import fresh_dir
 
 GOOD_QUALITY = 0.3
 HELD_OUT = 5
@@ -71,3 +76,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
         "sequence_id", F.lit(0).cast("bigint").alias("offset"))
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector at a cosine of 0.95."""
+    return vector_groups(load_table(spark, folder, "embeddings")).select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                                                                        F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
+    vectors = load_table(spark, folder, "embeddings")
+    found = nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of every text: score, number of pieces and checksum of their ids."""
+    found = segment_texts(load_table(spark, folder, "documents"), n=3)
+    return found.select(F.col("id").alias("doc_id"), "rank", "score", (F.length("ids") / 4).cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, store the examples, and report what the stored examples hold."""
+    path = fresh_dir(turns.sparkSession, "chat-examples")
+    prefix_examples(turns).write.option("compression", "zstd").parquet(path)
+    return conversation_digests(turns.sparkSession.read.parquet(path)).withColumnRenamed("id", "conv_id")
