@@ -27,6 +27,7 @@ from trisketch.sources.workspace import materialize
 
 SEED = 11
 EXTREMES = 8
+LINES = 24  # times the square root of the number of vectors
 _SIMULATED = 4000
 
 
@@ -45,7 +46,7 @@ def furthest_out(units: np.ndarray, lines: np.ndarray, extremes: int) -> tuple[n
 
 def calibrate(dim: int, count: int, cosine: float, extremes: int, recall: float) -> tuple[float, int]:
     """Half-width of the window and the number of meetings that find ``recall`` of pairs at exactly ``cosine``."""
-    window = 3 * math.sqrt(2 - 2 * cosine)
+    window = 2 * math.sqrt(2 - 2 * cosine)
     draw = np.random.default_rng(SEED)
     lines, meetings = directions(dim, count), []
     for _ in range(0, _SIMULATED, 500):
@@ -71,7 +72,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     usable = materialize(usable.select("id", "dim", "vector", length.alias("length")))
     sizes = usable.groupBy("dim").count().collect()  # one row per dimension in use
-    lines = {r["dim"]: max(4 * extremes, round(8 * math.sqrt(r["count"]))) for r in sizes}
+    lines = {r["dim"]: max(4 * extremes, round(LINES * math.sqrt(r["count"]))) for r in sizes}
     limits = {d: calibrate(d, n, cosine, extremes, recall) for d, n in lines.items()}
 
     def run(batches):
