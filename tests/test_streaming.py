@@ -46,10 +46,10 @@ def test_ingest_survives_restart_and_redelivery(spark, lines, tmp_path):
     folder = stream_input(tmp_path, "in")
     state = str(tmp_path / "state")
     _copy_parts(spark, lines, folder, [0, 1])
-    ingest_item_files(spark, folder, state, max_files_per_trigger=1, file_glob="*.parquet")
+    ingest_item_files(spark, folder, state, max_files_per_trigger=1)
     _copy_parts(spark, lines, folder, [2, 3])
     _copy_parts(spark, lines, folder, [1], redeliver=True)
-    table = ingest_item_files(spark, folder, state, max_files_per_trigger=2, file_glob="*.parquet")
+    table = ingest_item_files(spark, folder, state, max_files_per_trigger=2)
     want = read_item_lines(lines)
     assert table.count() == want.count()
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
@@ -60,10 +60,10 @@ def test_sketch_stream_equals_batch_sketch(spark, lines, tmp_path, tiny_dir):
     folder = stream_input(tmp_path, "in")
     state = str(tmp_path / "state")
     _copy_parts(spark, lines, folder, [0, 2])
-    run_item_line_sketch(spark, folder, params, L, R, D, W, state, max_files_per_trigger=1, file_glob="*.parquet")
+    run_item_line_sketch(spark, folder, params, L, R, D, W, state, max_files_per_trigger=1)
     _copy_parts(spark, lines, folder, [1, 3])
     _copy_parts(spark, lines, folder, [3], redeliver=True)
-    got = run_item_line_sketch(spark, folder, params, L, R, D, W, state, max_files_per_trigger=1, file_glob="*.parquet")
+    got = run_item_line_sketch(spark, folder, params, L, R, D, W, state, max_files_per_trigger=1)
     want = stream_jobs.count_sketch(spark, tiny_dir, L, R, D, W)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -75,11 +75,11 @@ def test_monitor_matches_batch_acceptance(spark, lines, tmp_path, tiny_dir, thre
     state = str(tmp_path / "state")
     _copy_parts(spark, lines, folder, [3, 1])
     monitor = FrequencyMonitor(spark, state, params, L, R, D, W, threshold)
-    monitor.start(read_item_line_stream(spark, folder, max_files_per_trigger=1, file_glob="*.parquet")).awaitTermination()
+    monitor.start(read_item_line_stream(spark, folder, max_files_per_trigger=1)).awaitTermination()
     _copy_parts(spark, lines, folder, [0, 2])
     _copy_parts(spark, lines, folder, [1], redeliver=True)
     monitor = FrequencyMonitor(spark, state, params, L, R, D, W, threshold)
-    monitor.start(read_item_line_stream(spark, folder, max_files_per_trigger=1, file_glob="*.parquet")).awaitTermination()
+    monitor.start(read_item_line_stream(spark, folder, max_files_per_trigger=1)).awaitTermination()
 
     items = read_item_lines(lines)
     accepted = freq.accepted_batches(items, threshold)
@@ -97,6 +97,36 @@ def test_monitor_matches_batch_acceptance(spark, lines, tmp_path, tiny_dir, thre
         assert sorted(report.collect()) == sorted(want.collect())
 
 
+def test_old_lines_and_late_redeliveries_count_once(spark, lines, tmp_path):
+    folder, state = stream_input(tmp_path, "in"), str(tmp_path / "state")
+    _copy_parts(spark, lines, folder, [0])
+    ingest_item_files(spark, folder, state)
+    old = lines.where("line_id % 4 = 1").withColumn("arrived_at", F.expr("arrived_at - interval 11 hours"))
+    new = lines.where("line_id % 4 = 2").withColumn("arrived_at", F.expr("arrived_at + interval 30 hours"))
+    _copy_parts(spark, new, folder, [2])
+    ingest_item_files(spark, folder, state)
+    _copy_parts(spark, old, folder, [1])
+    _copy_parts(spark, lines, folder, [0], redeliver=True)
+    got = ingest_item_files(spark, folder, state)
+    want = read_item_lines(lines.where("line_id % 4 = 0").unionByName(old).unionByName(new))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_jobs_read_a_table_of_several_parts(spark, lines, tmp_path, tiny_dir):
+    from trisketch.streaming import jobs
+
+    lines.repartition(3).write.parquet(str(tmp_path / "item_lines.parquet"))
+    spark.read.parquet(f"{tiny_dir}/hash_params.parquet").write.parquet(str(tmp_path / "hash_params.parquet"))
+    want = read_item_lines(lines)
+    assert jobs.ingest_item_stream(spark, str(tmp_path)).exceptAll(want).count() == 0
+    assert jobs.ingest_item_stream(spark, str(tmp_path)).count() == want.count()
+    got = jobs.streaming_count_sketch(spark, str(tmp_path), L, R, D, W)
+    assert got.exceptAll(stream_jobs.count_sketch(spark, tiny_dir, L, R, D, W)).count() == 0 and got.count() > 0
+    monitor = jobs.run_monitor(spark, str(tmp_path), L, R, D, W, 100)
+    bad = stream_jobs.item_line_quarantine(spark, tiny_dir)
+    assert monitor.all_full() and monitor.quarantine().exceptAll(bad).count() == 0 and monitor.quarantine().count() == bad.count()
+
+
 def test_monitor_refuses_other_settings(spark, tmp_path, tiny_dir):
     params = spark.read.parquet(f"{tiny_dir}/hash_params.parquet")
     state = str(tmp_path / "state")

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trisketch.operators import graph
 from trisketch.sources import edge_lines as lines_src
-from trisketch.sources.tables import load_table
+from trisketch.sources.tables import load_table, stored_table
 from trisketch.sources.workspace import fresh_dir
 
 KEYS = ["graph_id", "u", "v"]
@@ -23,18 +22,13 @@ KEYS = ["graph_id", "u", "v"]
 
 def read_graph_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored simple graph, or None when nothing was merged yet."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return stored.select(F.col("graph_id").cast("int").alias("graph_id"), "u", "v")
+    stored = stored_table(spark, path)
+    return None if stored is None else stored.select(F.col("graph_id").cast("int").alias("graph_id"), "u", "v")
 
 
 def _next_merge(spark: SparkSession, path: str) -> int:
-    try:
-        latest = spark.read.parquet(path).agg(F.max("merge")).first()[0]
-    except AnalysisException:
-        return 0
+    stored = stored_table(spark, path)
+    latest = None if stored is None else stored.agg(F.max("merge")).first()[0]
     return 0 if latest is None else int(latest) + 1
 
 

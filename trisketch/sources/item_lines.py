@@ -20,9 +20,13 @@ def batch_start(arrived_at="arrived_at"):
 
 def parse_item_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with ``port, line_id, batch_start, value, item, reason``."""
-    distinct = lines.select("line_id", "port", "arrived_at", "value").dropDuplicates(["line_id"])
+    return parse_distinct_lines(lines.select("line_id", "port", "arrived_at", "value").dropDuplicates(["line_id"]))
+
+
+def parse_distinct_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines of which each id occurs once."""
     fields = item_line_fields(F.col("value"))
-    return distinct.select(
+    return lines.select(
         F.col("port").cast("int").alias("port"),
         "line_id",
         batch_start(),

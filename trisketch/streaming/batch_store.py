@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from trisketch.sources.tables import stored_table
 
 
 class BatchStore:
@@ -22,33 +23,41 @@ class BatchStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
+    def write(self, table: str, batch_id: int, df: DataFrame, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
 
     def commit(self, batch_id: int) -> None:
         self.write("commits", batch_id, self.spark.createDataFrame([(int(batch_id),)], "committed_batch BIGINT"))
 
     def _read(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        return stored_table(self.spark, self.path(table))
 
     def commits(self) -> DataFrame | None:
         return self._read("commits")
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether micro-batch ``batch_id`` committed; reads only that batch's commit folder."""
-        try:
-            marker = self.spark.read.parquet(os.path.join(self.path("commits"), f"batch_id={batch_id}"))
-        except AnalysisException:
-            return False
-        return not marker.isEmpty()
+        marker = stored_table(self.spark, os.path.join(self.path("commits"), f"batch_id={batch_id}"))
+        return marker is not None and not marker.isEmpty()
+
+    def keep_settings(self, settings: DataFrame) -> None:
+        """Store the settings of the first run; refuse a run with others, whose state would not fit."""
+        path = self.path("settings")
+        stored = stored_table(self.spark, path)
+        if stored is None:
+            settings.write.parquet(path)
+            return
+        stored = stored.select(*settings.columns)
+        if not stored.exceptAll(settings).unionByName(settings.exceptAll(stored)).isEmpty():
+            raise ValueError(f"the state in {self.root} was built with other range, sketch shape, hash rows or threshold")
 
     def committed(self, table: str, schema: str) -> DataFrame:
         """Rows of ``table`` from committed micro-batches (empty with ``schema`` before the first)."""
-        data = self._read(table)
         commits = self.commits()
-        if data is None or commits is None:
+        data = stored_table(self.spark, self.path(table), f"{schema}, batch_id BIGINT") if commits is not None else None
+        if data is None:
             return self.spark.createDataFrame([], schema)
         return data.join(commits.select("batch_id"), "batch_id", "left_semi").drop("batch_id")

@@ -1,9 +1,10 @@
 """Item lines as a stream: each ``line_id`` once, parsed, with malformed lines kept aside.
 
-A redelivered batch repeats rows with the same ``line_id`` and the same
-``arrived_at``. ``dropDuplicatesWithinWatermark`` keeps one row per line id and
-forgets ids once the watermark on ``arrived_at`` has passed them, so the
-deduplication state covers only the redelivery window, not the whole stream.
+A redelivered batch repeats rows with the same ``line_id`` and ``arrived_at``,
+however much later it comes, and a first delivery can be late too. So no line is
+dropped for its age: the ids of every micro-batch are stored by their hour of
+arrival, and the next ones are compared with the stored ids of the hours they
+touch. That is exact, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -11,41 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.parsing import item_line_fields
-from trisketch.sources.item_lines import batch_start
+from trisketch.sources.item_lines import parse_distinct_lines
+from trisketch.streaming.batch_store import BatchStore
 
 ITEM_LINE_SCHEMA = "line_id BIGINT, port INT, arrived_at TIMESTAMP, sent_at TIMESTAMP, value STRING"
-# How long redelivered copies of a line may trail its first delivery.
-DEFAULT_REDELIVERY_WINDOW = "6 hours"
+LINE_ID_SCHEMA = "line_id BIGINT, hour TIMESTAMP"
 
 
-def read_item_line_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                          file_glob: str | None = None) -> DataFrame:
-    """A streaming DataFrame of item lines from the files in folder ``path``, optionally only those matching ``file_glob``."""
+def read_item_line_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of item lines from the files in ``path``, a folder or a glob pattern of files and folders."""
     reader = spark.readStream.format(fmt).schema(ITEM_LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 
-def parsed_item_stream(lines: DataFrame, redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Distinct lines with ``port, line_id, batch_start, value, item, reason`` (reason null when well formed).
+def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Parsed lines of a micro-batch that no committed one holds; their ids are stored with the micro-batch.
 
-    With ``redelivery_window=None`` every line id ever seen is remembered: exact
-    for any delay, at the price of state that grows with the stream.
+    Columns are ``port, line_id, batch_start, value, item, reason`` (reason null
+    when well formed). The result is cached; the caller commits the
+    micro-batch and releases it.
     """
-    fields = item_line_fields(F.col("value"))
-    if redelivery_window is None:
-        distinct = lines.dropDuplicates(["line_id"])
-    else:
-        distinct = lines.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["line_id"])
-    return distinct.select(
-        F.col("port").cast("int").alias("port"),
-        "line_id",
-        batch_start(),
-        "value",
-        fields["item"].alias("item"),
-        fields["reason"].alias("reason"),
-    )
+    lines = batch.dropDuplicates(["line_id"]).withColumn("hour", F.date_trunc("hour", "arrived_at"))
+    stored = store.committed("line_ids", LINE_ID_SCHEMA)
+    same_hours = stored.join(lines.select("hour").distinct(), "hour", "left_semi")
+    fresh = lines.join(same_hours, (lines["line_id"] == same_hours["line_id"]) & lines["hour"].eqNullSafe(same_hours["hour"]), "left_anti")
+    parsed = parse_distinct_lines(fresh).persist()
+    store.write("line_ids", batch_id, parsed.select("line_id", F.date_trunc("hour", "batch_start").alias("hour")), partition_by="hour")
+    return parsed

@@ -1,8 +1,7 @@
 """Streaming jobs over the recorded ``item_lines`` table replayed as a file stream.
 
-Each job reads ``<folder>/item_lines.parquet`` with ``readStream`` (any further
-files named so in that folder join the stream), runs to the
-end of the available input (``availableNow``) with a checkpoint in a fresh
+Each job reads ``<folder>/item_lines.parquet``, one file or a folder of parts,
+with ``readStream``, runs to the end of the available input (``availableNow``) with a checkpoint in a fresh
 folder under the session's checkpoint folder (or ``state_dir``), and returns
 the resulting table. Pointing ``state_dir`` at an earlier run's folder resumes
 that run.
@@ -22,14 +21,16 @@ from trisketch.streaming.item_stream import read_item_line_stream
 from trisketch.streaming.monitor import FrequencyMonitor
 from trisketch.streaming.sketch_stream import run_item_line_sketch
 
-# The stored item-line table inside a data folder, read as the stream's only file.
-ITEM_LINES_FILE = "item_lines.parquet"
+
+def item_line_files(folder: str) -> str:
+    """The stored item-line table as a pattern, which a file stream reads both as one file and as a folder of parts."""
+    return os.path.join(folder, "item_lines.parque[t]")
 
 
 def ingest_item_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Append each well-formed item line once to an item table; malformed lines to a quarantine."""
     state = state_dir or fresh_dir(spark, "item-ingest")
-    return ingest_item_files(spark, folder, state, file_glob=ITEM_LINES_FILE)
+    return ingest_item_files(spark, item_line_files(folder), state)
 
 
 def streaming_count_sketch(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT,
@@ -37,14 +38,14 @@ def streaming_count_sketch(spark: SparkSession, folder: str, left: int = d.LEFT,
     """Each port's Count Sketch kept current over the stream, state bounded by D x W cells."""
     state = state_dir or fresh_dir(spark, "sketch-stream")
     params = load_table(spark, folder, "hash_params")
-    return run_item_line_sketch(spark, folder, params, left, right, depth, width, state, file_glob=ITEM_LINES_FILE)
+    return run_item_line_sketch(spark, item_line_files(folder), params, left, right, depth, width, state)
 
 
 def run_monitor(spark: SparkSession, folder: str, left: int, right: int, depth: int, width: int, threshold: int,
                 state_dir: str | None = None) -> FrequencyMonitor:
     state = state_dir or fresh_dir(spark, "frequency-monitor")
     monitor = FrequencyMonitor(spark, state, load_table(spark, folder, "hash_params"), left, right, depth, width, threshold)
-    monitor.start(read_item_line_stream(spark, folder, file_glob=ITEM_LINES_FILE)).awaitTermination()
+    monitor.start(read_item_line_stream(spark, item_line_files(folder))).awaitTermination()
     return monitor
 
 
@@ -61,7 +62,7 @@ def stream_statistics_job(spark: SparkSession, folder: str, left: int = d.LEFT,
     """The stream program end to end: exact and sketched statistics per port over the accepted batches.
 
     The per-port top-K listing (true and estimated frequency, relative error) is
-    written beside the state as ``top_k``.
+    written beside the state as ``top_k``, malformed lines as ``quarantine``.
     """
     state = state_dir or fresh_dir(spark, "frequency-monitor")
     monitor = run_monitor(spark, folder, left, right, depth, width, threshold, state)

@@ -25,17 +25,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trisketch.functions.hashing import modular_hash, sign_hash
 from trisketch.operators.frequency import check_range, items_before
 from trisketch.operators.sketch import SketchRun, check_shape, sketch_rows
-from trisketch.streaming.batch_store import BatchStore
+from trisketch.sources.tables import stored_table
 from trisketch.sources.workspace import materialize
-from trisketch.streaming.item_stream import parsed_item_stream
+from trisketch.streaming.batch_store import BatchStore
+from trisketch.streaming.item_stream import first_deliveries
 
 COUNT_SCHEMA = "port INT, batch_start TIMESTAMP, n_items BIGINT, n_in_range BIGINT"
 FREQ_SCHEMA = "port INT, batch_start TIMESTAMP, item BIGINT, freq BIGINT"
+QUARANTINE_SCHEMA = "port INT, line_id BIGINT, batch_start TIMESTAMP, value STRING, reason STRING"
 CELL_SCHEMA = "port INT, batch_start TIMESTAMP, row INT, col INT, counter BIGINT"
 
 
@@ -53,7 +54,7 @@ class FrequencyMonitor:
         self.store = BatchStore(spark, state_dir)
         self.left, self.right, self.depth, self.width, self.threshold = left, right, depth, width, threshold
         self.rows = sketch_rows(hash_params, [(depth, width)])
-        self._check_settings()
+        self.store.keep_settings(self._settings())
 
     def _settings(self) -> DataFrame:
         return (
@@ -65,27 +66,11 @@ class FrequencyMonitor:
             .withColumn("threshold", F.lit(self.threshold).cast("bigint"))
         )
 
-    def _check_settings(self) -> None:
-        path = os.path.join(self.state_dir, "settings")
-        mine = self._settings()
-        try:
-            stored = self.spark.read.parquet(path)
-        except AnalysisException:
-            mine.write.parquet(path)
-            return
-        cols = mine.columns
-        differ = stored.select(*cols).exceptAll(mine.select(*cols)).unionByName(mine.select(*cols).exceptAll(stored.select(*cols)))
-        if not differ.isEmpty():
-            raise ValueError(f"the state in {self.state_dir} was built with other range, sketch shape, hash rows or threshold")
-
     def _totals_after(self, batch_id: int) -> DataFrame | None:
         """Cumulative per-(port, second) counts after a committed micro-batch, if stored."""
         if batch_id < 0 or not self.store.is_committed(batch_id):
             return None
-        try:
-            return self.spark.read.parquet(os.path.join(self.store.path("totals"), f"batch_id={batch_id}"))
-        except AnalysisException:
-            return None
+        return stored_table(self.spark, os.path.join(self.store.path("totals"), f"batch_id={batch_id}"))
 
     def _totals_before(self, batch_id: int) -> DataFrame:
         """Counts of all micro-batches before ``batch_id``: the previous snapshot, else the committed deltas."""
@@ -106,6 +91,9 @@ class FrequencyMonitor:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
+        batch = first_deliveries(self.store, batch, batch_id)
+        malformed = batch.where(F.col("reason").isNotNull())
+        self.store.write("quarantine", batch_id, malformed.select("port", "line_id", "batch_start", "value", "reason"))
         totals = self._totals_before(batch_id).persist()
         items = (
             batch.where(F.col("reason").isNull())
@@ -142,17 +130,27 @@ class FrequencyMonitor:
         self.store.write("totals", batch_id, snapshot)
         self.store.commit(batch_id)
         items.unpersist()
+        batch.unpersist()
         totals.unpersist()
 
     def start(self, lines: DataFrame, available_now: bool = True):
         writer = (
-            parsed_item_stream(lines)
-            .writeStream.option("checkpointLocation", os.path.join(self.state_dir, "checkpoint"))
+            lines.writeStream.option("checkpointLocation", os.path.join(self.state_dir, "checkpoint"))
             .foreachBatch(self.process)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
         return writer.start()
 
+    def all_full(self) -> bool:
+        """Whether every port seen so far has reached the threshold, so that the caller may stop the stream."""
+        counts = self.store.committed("counts", COUNT_SCHEMA).groupBy("port").agg(F.sum("n_items").alias("n"))
+        ports, full = counts.agg(F.count(F.lit(1)), F.count_if(F.col("n") >= self.threshold)).first()
+        return 0 < ports == full
+
+    def quarantine(self) -> DataFrame:
+        """Malformed lines, value unchanged, with the reason."""
+        return self.store.committed("quarantine", QUARANTINE_SCHEMA)
+
     # Final tables over the accepted batches.
 
     def accepted(self) -> DataFrame:
@@ -161,7 +159,6 @@ class FrequencyMonitor:
         )
         return items_before(counts, "batch_start").where(F.col("n_before") < self.threshold)
 
-
     def summary(self) -> DataFrame:
         """Per port: accepted batches, their items and in-range items."""
         return self.accepted().groupBy("port").agg(
