@@ -106,3 +106,11 @@ def test_bad_parameters_are_refused(spark):
         freq.top_k_items(items, 1, 5, 0)
     with pytest.raises(ValueError):
         sketch.count_sketch(items, params_of(spark, [(1, 0, 1, 0)]), 1, 5, 33, 4)
+
+
+def test_top_k_keeps_all_ties(spark):
+    from trisketch.operators.frequency import top_k_by
+
+    rows = [(1, i, 5) for i in range(50)] + [(2, 0, 9), (2, 1, 7), (2, 2, 7), (2, 3, 1)]
+    got = top_k_by(spark.createDataFrame(rows, "port int, item bigint, freq bigint"), "freq", 2).collect()
+    assert sorted(tuple(r) for r in got) == [(1, i, 5, 1) for i in range(50)] + [(2, 0, 9, 1), (2, 1, 7, 2), (2, 2, 7, 2)]

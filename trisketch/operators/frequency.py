@@ -2,8 +2,8 @@
 
 Items are rows with an ``item BIGINT`` column plus grouping columns (``port``
 by default; pass ``by=()`` for a single stream). Frequencies are partial
-aggregates, so a hot item costs no more than a cold one; top-K uses ``rank()``
-with a limit, which Spark evaluates per partition before the shuffle.
+aggregates, so a hot item costs no more than a cold one; top-K ranks
+the few distinct frequencies, not the items.
 """
 
 from __future__ import annotations
@@ -76,11 +76,22 @@ def second_moment(items: DataFrame, left: int, right: int, by=PORT) -> DataFrame
 
 
 def top_k_by(values: DataFrame, value: str, k: int, by=PORT) -> DataFrame:
-    """Rows whose ``value`` reaches the K-th largest of their group, ties included, with rank."""
+    """Rows whose ``value`` reaches the K-th largest of their group, ties included, with rank.
+
+    Only distinct values are ranked, each with its number of rows; the at most K
+    values per group that qualify then pick the rows. Rows that all tie are never
+    brought together.
+    """
     check_k(k)
     by = list(by)
-    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(F.col(value).desc())
-    return values.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    larger = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("rank", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1))
+        .where(F.col("rank") <= k)
+        .select(*by, value, F.col("rank").cast("int"))
+    )
+    return values.join(F.broadcast(ranks), [*by, value]).select(*values.columns, "rank")
 
 
 def top_k_items(items: DataFrame, left: int, right: int, k: int, by=PORT) -> DataFrame:

@@ -7,9 +7,11 @@ by at least one row, dropping self-loops and rows with a null endpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.operators.frequency import top_k_by
+
 GRAPH = "graph_id"
 
 
@@ -68,17 +70,10 @@ def degree_distribution(degrees: DataFrame, by=(GRAPH,)) -> DataFrame:
 def top_degree_vertices(degrees: DataFrame, k: int, by=(GRAPH,)) -> DataFrame:
     """Vertices whose degree reaches the K-th largest of their graph, ties included.
 
-    ``rank() <= K`` lets Spark insert a per-partition group limit ahead of the
-    shuffle, so only candidates travel, never a whole graph's vertices.
+    Distinct degrees are ranked, never a whole graph's vertices.
     """
     check_positive(K=k)
-    by = list(by)
-    w = Window.partitionBy(*by).orderBy(F.col("degree").desc())
-    return (
-        degrees.withColumn("rank", F.rank().over(w))
-        .where(F.col("rank") <= k)
-        .select(*by, "vertex", "degree", F.col("rank").cast("int").alias("rank"))
-    )
+    return top_k_by(degrees, "degree", k, by).select(*by, "vertex", "degree", "rank")
 
 
 def edge_quality_profile(edges: DataFrame, graphs: DataFrame) -> DataFrame:

@@ -136,13 +136,12 @@ class SketchRun:
         return joined.select(*self.by, *SHAPE, "n", F.when(F.col("n") > 0, F.col("_median_sq") / nn).alias("f2_estimate"))
 
     def top_k_errors(self, k: int) -> DataFrame:
-        """True and estimated frequency of the top-K items by true frequency, with relative error."""
+        """True and estimated frequency of the top-K items by true frequency, with relative error; only those are estimated."""
         check_k(k)
         top = top_k_by(self.freqs, "freq", k, self.by).select(*self.by, "item", "freq")
-        est = self.estimates().select(*self.by, *SHAPE, "item", "estimate")
-        joined = top.join(est, [*self.by, "item"])
+        estimates = sketch_estimates_from(hashed_items(top, self.rows), self.cells, self.by)
         rel = F.abs(F.col("estimate") - F.col("freq")) / F.col("freq")
-        return joined.select(*self.by, *SHAPE, "item", "freq", "estimate", rel.alias("rel_error"))
+        return estimates.select(*self.by, *SHAPE, "item", "freq", "estimate", rel.alias("rel_error"))
 
     def report(self, k: int) -> DataFrame:
         """Counts, distinct items, average top-K error and both second moments, per group and shape.

@@ -102,7 +102,9 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> Da
     # triangle on a -> b only if b precedes c, i.e. c comes after b in out(a).
     ranked = F.array_sort(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("b").alias("v"))))
     adjacency = edges.groupBy(*keys, "a").agg(F.transform(ranked, lambda x: x["v"]).alias("out_a"))
-    pairs = adjacency.select(*keys, "a", "out_a", F.posexplode("out_a").alias("_pos", "b")).select(
+    pairs = adjacency.select(*keys, "a", "out_a", F.posexplode("out_a").alias("_pos", "b")).where(
+        F.col("_pos") < F.size("out_a") - 1  # nothing comes after the last neighbour
+    ).select(
         *keys, "a", "b",
         F.slice("out_a", F.col("_pos") + 2, F.size("out_a") - F.col("_pos") - 1).alias("after_b"),
     )

@@ -37,8 +37,13 @@ def parse_distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_item_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct well-formed line: ``port, line_id, batch_start, item``."""
-    return parse_item_lines(lines).where(F.col("reason").isNull()).select("port", "line_id", "batch_start", "item")
+    """One row per distinct well-formed line: ``port, line_id, batch_start, item``.
+
+    Copies of a line are equal, so they are parsed first and only the parsed
+    numbers are compared and shuffled, never the text.
+    """
+    parsed = parse_distinct_lines(lines).where(F.col("item").isNotNull())
+    return parsed.select("port", "line_id", "batch_start", "item").dropDuplicates(["line_id"])
 
 
 def item_line_quarantine(lines: DataFrame) -> DataFrame:
