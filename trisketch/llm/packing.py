@@ -9,7 +9,10 @@ equal lengths form a bucket that a trainer reads with a fixed batch shape.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,30 +22,58 @@ END_OF_TEXT = 2
 LONGEST = 4096
 _CACHED_WORDS = 1_000_000
 _BATCH_BYTES = 16 << 20
+_PUNCTUATION = string.punctuation.encode()
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write bytes that do not print as the characters from U+0100 on, in order.
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordCodes(dict):
-    """Token ids by word, as little-endian 32-bit integers; a word is encoded when it is first asked for."""
+    """Token ids by word, as little-endian 32-bit integers; a word is encoded when it is first asked for.
+
+    Words differ most in the punctuation that ends them, so that is looked up by
+    itself. Plain Latin words skip the tokenizer's normalizing and splitting:
+    they are one run of letters, which its model takes spelled in byte symbols.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        code = self.tokenizer.encode_batch_fast([word.decode("utf-8")], add_special_tokens=False)[0]
-        self[word] = ids = array("I", code.ids).tobytes()
+        self[word] = ids = self._encode(word)
         return ids
 
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if _LATIN_WORD.fullmatch(text):
+            spelled = text.lower().encode("utf-8").decode("latin-1").translate(_BYTE_SYMBOLS)
+            return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        stem = word.rstrip(_PUNCTUATION)
+        if stem and stem != word and _LATIN_WORD.fullmatch(stem.decode("utf-8")):
+            return self[stem] + self[word[len(stem):]]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def word_codes(path: str) -> WordCodes:
+    """The tokenizer in ``path`` with the words met so far; a Python worker keeps it from task to task."""
+    from tokenizers import Tokenizer
+
+    return WordCodes(Tokenizer.from_file(path))
+
 
 def token_bytes(text: str, codes: WordCodes) -> bytes:
     """Ids of a whole text for a tokenizer that ignores case and drops white space.
 
     Such a tokenizer never merges across white space, so the ids of a text are
-    those of its words in order.
+    those of its words in order. Only its special tokens, written <|...|>, mind the case.
     """
-    return b"".join(map(codes.__getitem__, text.encode("utf-8").lower().split()))
+    line = text.encode("utf-8")
+    return b"".join(map(codes.__getitem__, (line if b"<|" in line else line.lower()).split()))
 
 
 def binary_pieces(length: int, longest: int = LONGEST) -> list[int]:
@@ -67,9 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     names = ["id", "start", "length", "tokens", "doc_tokens"]
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        codes = WordCodes(Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+        codes = word_codes(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         end = end_token.to_bytes(4, "little")
         for batch in batches:
             rows, size = [], 0
