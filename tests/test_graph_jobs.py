@@ -17,6 +17,7 @@ CASES = [
     ("graph_stats", jobs.graph_stats, sql.GRAPH_STATS_SQL),
     ("edge_quality_profile", jobs.edge_quality_profile, sql.EDGE_QUALITY_PROFILE_SQL),
     ("triangle_count", jobs.triangle_count, sql.TRIANGLE_COUNT_SQL),
+    ("hub_triangle_share", jobs.hub_triangle_share, sql.HUB_TRIANGLE_SHARE_SQL),
     ("triangle_list", jobs.triangle_list, sql.TRIANGLE_LIST_SQL),
     ("vertex_triangle_counts", jobs.vertex_triangle_counts, sql.VERTEX_TRIANGLE_COUNTS_SQL),
     ("edge_triangle_support", jobs.edge_triangle_support, sql.EDGE_TRIANGLE_SUPPORT_SQL),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph import GRAPH, per_graph, simple_graph, vertex_degrees
+from trisketch.operators.graph import GRAPH, per_graph, simple_graph, top_degree_vertices, vertex_degrees
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 
 ORIENTATIONS = ("degree", "id")
@@ -130,6 +130,25 @@ def triangle_count(edges: DataFrame, graphs: DataFrame, orientation: str = "degr
     return per_graph(graphs, counts, {"triangles": 0})
 
 
+def hub_triangle_share(edges: DataFrame, graphs: DataFrame, k: int, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How many of each graph's triangles touch one of its ``k`` vertices of highest degree, ties included.
+
+    The triangles without a hub are counted on the graph that is left when the
+    hubs' edges go; the share is null for a graph without triangles.
+    """
+    simple = simple_graph(edges)
+    hubs = top_degree_vertices(vertex_degrees(simple), k).select(GRAPH, "vertex")
+    rest = simple
+    for end in ("u", "v"):
+        rest = rest.join(hubs.withColumnRenamed("vertex", end), [GRAPH, end], "left_anti")
+    n_hubs = hubs.groupBy(GRAPH).agg(F.count(F.lit(1)).alias("n_hubs"))
+    without = triangle_totals(closures(orient(rest, policy=policy)), [GRAPH]).withColumnRenamed("triangles", "_without")
+    out = triangle_count(edges, graphs, policy=policy).join(n_hubs, GRAPH, "left").join(without, GRAPH, "left").fillna({"n_hubs": 0, "_without": 0})
+    touching = F.col("triangles") - F.col("_without")
+    return out.select(GRAPH, "n_hubs", "triangles", touching.alias("hub_triangles"),
+                      F.when(F.col("triangles") > 0, touching / F.col("triangles")).alias("share"))
+
+
 def triangle_list(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every triangle once as ``x < y < z``."""
     oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)

@@ -67,6 +67,11 @@ def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     return triangles.triangle_count(_edges(spark, folder), _graphs(spark, folder))
 
 
+def hub_triangle_share(spark: SparkSession, folder: str, k: int = d.TOP_DEGREES) -> DataFrame:
+    """Share of each graph's triangles that touch its K vertices of highest degree."""
+    return triangles.hub_triangle_share(_edges(spark, folder), _graphs(spark, folder), k)
+
+
 def triangle_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every triangle once as x < y < z."""
     return triangles.triangle_list(_edges(spark, folder))

@@ -51,6 +51,22 @@ WITH {SIMPLE_GRAPH_CTE}, {DEGREES_CTE},
 ranked AS (SELECT graph_id, vertex, degree, rank() OVER (PARTITION BY graph_id ORDER BY degree DESC) AS rnk FROM deg)
 SELECT graph_id, vertex, CAST(degree AS BIGINT) AS degree, CAST(rnk AS INTEGER) AS rank FROM ranked WHERE rnk <= {TOP_DEGREES}"""
 
+HUB_TRIANGLE_SHARE_SQL = f"""
+WITH {SIMPLE_GRAPH_CTE}, {TRIANGLES_CTE}, {DEGREES_CTE},
+ranked AS (SELECT graph_id, vertex, rank() OVER (PARTITION BY graph_id ORDER BY degree DESC) AS rnk FROM deg),
+hubs AS (SELECT graph_id, vertex FROM ranked WHERE rnk <= {TOP_DEGREES}),
+nh AS (SELECT graph_id, count(*) AS n FROM hubs GROUP BY graph_id),
+nt AS (SELECT t.graph_id, count(*) AS n,
+              count(*) FILTER (WHERE hx.vertex IS NOT NULL OR hy.vertex IS NOT NULL OR hz.vertex IS NOT NULL) AS touching
+       FROM tri t
+       LEFT JOIN hubs hx ON hx.graph_id = t.graph_id AND hx.vertex = t.x
+       LEFT JOIN hubs hy ON hy.graph_id = t.graph_id AND hy.vertex = t.y
+       LEFT JOIN hubs hz ON hz.graph_id = t.graph_id AND hz.vertex = t.z
+       GROUP BY t.graph_id)
+SELECT g.graph_id, CAST(coalesce(nh.n, 0) AS BIGINT) AS n_hubs, CAST(coalesce(nt.n, 0) AS BIGINT) AS triangles,
+       CAST(coalesce(nt.touching, 0) AS BIGINT) AS hub_triangles, CAST(nt.touching AS DOUBLE) / nt.n AS share
+FROM graphs g LEFT JOIN nh USING (graph_id) LEFT JOIN nt USING (graph_id)"""
+
 GRAPH_STATS_SQL = f"""
 WITH {SIMPLE_GRAPH_CTE}, {DEGREES_CTE},
 raw AS (SELECT graph_id, count(*) AS n_edges FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY graph_id),
