@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from compare import assert_same
+from trisketch.operators.coloring import median_estimate
 from trisketch.plans import graph_jobs as jobs
 from trisketch.plans import graph_sql as sql
 
@@ -43,3 +45,22 @@ CASES = [
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
 def test_graph_job_matches_sql(spark, small_dir, name, job, statement):
     assert_same(job(spark, small_dir), small_dir, statement)
+
+
+def test_median_of_runs_is_exact_beyond_doubles(spark):
+    rows = [(1, 2**53 + 1), (1, 2**53 + 3), (1, 5), (2, 2**62 + 1), (2, 2**62 + 4), (3, 7)]
+    found = median_estimate(spark.createDataFrame(rows, "graph_id int, estimate bigint"))
+    assert dict(map(tuple, found.collect())) == {1: 2**53 + 1, 2: 2**62 + 2, 3: 7}
+
+
+def test_stability_holds_the_quartiles_of_the_runs(spark, small_dir):
+    runs: dict[int, list] = {}
+    for r in jobs.color_estimate_runs(spark, small_dir, colors=4, runs=4).collect():
+        runs.setdefault(r["graph_id"], []).append(r["estimate"])
+    found = jobs.triangle_estimate_stability(spark, small_dir, color_counts=[1, 4], runs=4).collect()
+    assert len(found) == 2 * len(runs)
+    for r in found:
+        if r["colors"] == 4:
+            assert list(r)[3:] == pytest.approx(np.quantile(runs[r["graph_id"]], [0, 0.25, 0.5, 0.75, 1]).tolist())
+        else:
+            assert len(set(list(r)[3:])) == 1

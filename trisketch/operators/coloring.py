@@ -14,7 +14,7 @@ joined. The hash rows for R runs are a table of at most 32 rows, broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import modular_hash
@@ -118,9 +118,32 @@ def triangle_estimate_colors(edges: DataFrame, graphs: DataFrame, hash_params: D
     return per_graph(graphs, totals, {"estimate": 0})
 
 
+def exact_median(values: Column) -> Column:
+    """Median of non-negative integers, one per run, without rounding; the mean of the middle two is truncated."""
+    ordered = F.sort_array(F.collect_list(values))
+    low = F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int"))
+    high = F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))
+    return low + F.shiftright(high - low, 1)
+
+
+def estimate_stability(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, color_counts, runs: int,
+                       oriented: Oriented | None = None) -> DataFrame:
+    """Spread of the R separate estimates per graph and colour count: extremes and interpolated quartiles."""
+    out = None
+    for colors in sorted(set(color_counts)):
+        one = color_estimate_runs(edges, graphs, hash_params, colors, runs, oriented=oriented).groupBy(GRAPH).agg(
+            F.lit(colors).alias("colors"), F.lit(runs).alias("runs"), F.min("estimate").alias("min_estimate"),
+            F.percentile("estimate", 0.25).alias("q1"), F.percentile("estimate", 0.5).alias("median_estimate"),
+            F.percentile("estimate", 0.75).alias("q3"), F.max("estimate").alias("max_estimate"))
+        out = one if out is None else out.unionByName(one)
+    if out is None:
+        raise ValueError("give at least one colour count")
+    return out
+
+
 def median_estimate(runs: DataFrame) -> DataFrame:
     """Median of the per-run estimates (mean of the middle two for even R), truncated toward zero."""
-    return runs.groupBy(GRAPH).agg(F.median("estimate").cast("bigint").alias("estimate"))
+    return runs.groupBy(GRAPH).agg(exact_median(F.col("estimate")).alias("estimate"))
 
 
 def triangle_estimate_median(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
