@@ -117,7 +117,14 @@ def test_hub_with_forced_salting(spark):
     longest = oriented.edges.groupBy("graph_id", "a").count().agg(F.max("count")).collect()[0][0]
     assert longest <= 2
     assert count(spark, pairs, policy=policy) == 1
-    assert count(spark, pairs, orientation="id") == 1
+
+
+@pytest.mark.parametrize("block", [1, 2, 5, 100])
+def test_lists_are_expanded_in_blocks(spark, block):
+    pairs = list(itertools.combinations(range(12), 2)) + [(0, 50), (50, 51)]
+    oriented = triangles.orient(graph.simple_graph(edges_of(spark, pairs)))
+    found = triangles.triangle_totals(triangles.closures(oriented, block=block), ["graph_id"]).collect()
+    assert [r.triangles for r in found] == [220]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])

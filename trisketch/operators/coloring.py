@@ -7,9 +7,10 @@ joined. The hash rows for R runs are a table of at most 32 rows, broadcast.
 * Estimate: keep the edges whose endpoints share a colour (about 1/C of them),
   count the triangles inside each colour class and scale by C squared; the
   reported value is the median over R hash rows.
-* Exact: replicate each edge C times under the sorted colour triples
-  (h(u), h(v), i); the three edges of a triangle meet under the triple of its
-  vertex colours, which owns it, so every triangle is counted exactly once.
+* Exact: every triangle belongs to the sorted triple of its vertex colours, so
+  the counts of all triples add up to the exact total. The triples also divide
+  the edges into overlapping parts, each edge (u, v) under every sorted
+  (h(u), h(v), i), that can be worked on apart.
 """
 
 from __future__ import annotations
@@ -77,10 +78,10 @@ def monochrome_edges(edges: DataFrame, hash_params: DataFrame, colors: int, row:
     )
 
 
-def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orientation: str, policy: SkewPolicy,
+def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, policy: SkewPolicy,
                          oriented: Oriented | None = None) -> DataFrame:
     """Closures inside each (run, colour) class of the oriented simple graph."""
-    oriented = oriented_graph(edges, orientation, policy, oriented)
+    oriented = oriented_graph(edges, policy, oriented)
     coloured = (
         oriented.edges.crossJoin(runs)
         .where(colour(F.col("a"), colors) == colour(F.col("b"), colors))
@@ -90,19 +91,19 @@ def _monochrome_closures(edges: DataFrame, runs: DataFrame, colors: int, orienta
 
 
 def triangles_by_color(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                       orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+                       policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Triangles whose three vertices share colour c, per graph and colour."""
     check_positive(C=colors)
-    closing = _monochrome_closures(edges, hash_row(hash_params, row), colors, orientation, policy, oriented)
+    closing = _monochrome_closures(edges, hash_row(hash_params, row), colors, policy, oriented)
     return triangle_totals(closing, [GRAPH, "color"])
 
 
 def color_estimate_runs(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
-                        orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+                        policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """C² times the one-colour triangles, per graph and run; runs without any give 0."""
     check_positive(C=colors)
     run_table = hash_runs(hash_params, runs)
-    closing = _monochrome_closures(edges, run_table, colors, orientation, policy, oriented)
+    closing = _monochrome_closures(edges, run_table, colors, policy, oriented)
     totals = closing.groupBy(GRAPH, "run").agg(F.sum(F.size("common")).cast("bigint").alias("_t"))
     grid = graphs.select(GRAPH).crossJoin(run_table.select("run"))
     return grid.join(totals, [GRAPH, "run"], "left").select(
@@ -111,9 +112,9 @@ def color_estimate_runs(edges: DataFrame, graphs: DataFrame, hash_params: DataFr
 
 
 def triangle_estimate_colors(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+                             policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """One colouring estimate per graph with hash row ``row``."""
-    per_colour = triangles_by_color(edges, hash_params, colors, row, orientation, policy, oriented)
+    per_colour = triangles_by_color(edges, hash_params, colors, row, policy, oriented)
     totals = per_colour.groupBy(GRAPH).agg((F.sum("triangles") * F.lit(colors * colors)).cast("bigint").alias("estimate"))
     return per_graph(graphs, totals, {"estimate": 0})
 
@@ -147,9 +148,9 @@ def median_estimate(runs: DataFrame) -> DataFrame:
 
 
 def triangle_estimate_median(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, runs: int,
-                             orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+                             policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """The colouring estimate as reported: the median of R runs, one hash row each."""
-    return median_estimate(color_estimate_runs(edges, graphs, hash_params, colors, runs, orientation, policy, oriented))
+    return median_estimate(color_estimate_runs(edges, graphs, hash_params, colors, runs, policy, oriented))
 
 
 def color_class_sizes(edges: DataFrame, hash_params: DataFrame, colors: int, runs: int) -> DataFrame:
@@ -169,10 +170,7 @@ def color_class_sizes(edges: DataFrame, hash_params: DataFrame, colors: int, run
         .agg(F.count(F.lit(1)).alias("n_edges"))
     )
     present = simple.select(GRAPH).distinct()
-    grid = (
-        present.crossJoin(run_table.select("run"))
-        .crossJoin(F.broadcast(simple.sparkSession.range(colors).select(F.col("id").cast("int").alias("color"))))
-    )
+    grid = present.crossJoin(run_table.select("run")).withColumn("color", F.explode(F.sequence(F.lit(0), F.lit(colors - 1))))
     return (
         grid.join(vertices, [GRAPH, "run", "color"], "left")
         .join(mono, [GRAPH, "run", "color"], "left")
@@ -205,40 +203,23 @@ def color_triple_edges(edges: DataFrame, hash_params: DataFrame, colors: int, ro
 
 
 def triangles_by_color_triple(edges: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                              orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
-    """Triangles owned by each sorted colour triple; each triangle has exactly one owner."""
-    check_positive(C=colors)
-    params = hash_row(hash_params, row)
-    oriented = oriented_graph(edges, orientation, policy, oriented)
-    replicated = oriented.edges.crossJoin(params).select(
-        GRAPH, "a", "b", RANK,
-        colour(F.col("a"), colors).alias("_ca"),
-        colour(F.col("b"), colors).alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("_i"),
-    )
-    c0, c1, c2 = _triple(F.col("_ca"), F.col("_cb"), F.col("_i"))
-    keyed = replicated.select(GRAPH, "a", "b", RANK, c0.alias("c0"), c1.alias("c1"), c2.alias("c2"))
-    closing = closures(oriented, keyed, group=("c0", "c1", "c2")).crossJoin(params)
-    ca = colour(F.col("a"), colors)
-    cb = colour(F.col("b"), colors)
-
-    def owned(c):
-        lo, mid, hi = _triple(ca, cb, colour(c, colors))
-        return (lo == F.col("c0")) & (mid == F.col("c1")) & (hi == F.col("c2"))
+                              policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+    """Triangles owned by each sorted colour triple; each triangle has exactly one owner.
 
-    counted = closing.select(GRAPH, "c0", "c1", "c2", F.size(F.filter("common", owned)).alias("_k"))
-    return (
-        counted.groupBy(GRAPH, "c0", "c1", "c2")
-        .agg(F.sum("_k").cast("bigint").alias("triangles"))
-        .where(F.col("triangles") > 0)
-        .select(GRAPH, F.col("c0").cast("int"), F.col("c1").cast("int"), F.col("c2").cast("int"), "triangles")
-    )
+    A triangle goes to its owner when it is found, so the edges are shuffled once, not once per colour.
+    """
+    check_positive(C=colors)
+    found = closures(oriented_graph(edges, policy, oriented)).where(F.size("common") > 0)
+    found = found.select(GRAPH, "a", "b", F.explode("common").alias("c")).crossJoin(hash_row(hash_params, row))
+    c0, c1, c2 = _triple(*[colour(F.col(x), colors) for x in ("a", "b", "c")])
+    return found.groupBy(GRAPH, c0.cast("int").alias("c0"), c1.cast("int").alias("c1"), c2.cast("int").alias("c2")).agg(
+        F.count(F.lit(1)).alias("triangles"))
 
 
 def triangle_count_colored(edges: DataFrame, graphs: DataFrame, hash_params: DataFrame, colors: int, row: int = 0,
-                           orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
+                           policy: SkewPolicy = DEFAULT_POLICY, oriented: Oriented | None = None) -> DataFrame:
     """Exact triangles per graph as the sum over colour triples (independent of C and the row)."""
-    by_triple = triangles_by_color_triple(edges, hash_params, colors, row, orientation, policy, oriented)
+    by_triple = triangles_by_color_triple(edges, hash_params, colors, row, policy, oriented)
     totals = by_triple.groupBy(GRAPH).agg(F.sum("triangles").cast("bigint").alias("triangles"))
     return per_graph(graphs, totals, {"triangles": 0})
 
@@ -248,18 +229,11 @@ def color_triple_load(edges: DataFrame, hash_params: DataFrame, colors: int, row
     check_positive(C=colors)
     replicated = color_triple_edges(edges, hash_params, colors, row)
     counts = replicated.groupBy(GRAPH, "c0", "c1", "c2").agg(F.count(F.lit(1)).alias("n_edges"))
-    spark = edges.sparkSession
-    c = spark.range(colors).select(F.col("id").cast("int").alias("c"))
-    triples = (
-        c.select(F.col("c").alias("c0"))
-        .crossJoin(c.select(F.col("c").alias("c1")))
-        .crossJoin(c.select(F.col("c").alias("c2")))
-        .where((F.col("c0") <= F.col("c1")) & (F.col("c1") <= F.col("c2")))
-    )
-    present = simple_graph(edges).select(GRAPH).distinct()
+    triples = simple_graph(edges).select(GRAPH).distinct()
+    for name, first in (("c0", F.lit(0)), ("c1", F.col("c0")), ("c2", F.col("c1"))):
+        triples = triples.withColumn(name, F.explode(F.sequence(first, F.lit(colors - 1))))
     return (
-        present.crossJoin(F.broadcast(triples))
-        .join(counts, [GRAPH, "c0", "c1", "c2"], "left")
+        triples.join(counts, [GRAPH, "c0", "c1", "c2"], "left")
         .fillna({"n_edges": 0})
         .select(GRAPH, "c0", "c1", "c2", "n_edges")
     )

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from trisketch.operators.graph import GRAPH, per_graph, simple_graph, top_degree_vertices, vertex_degrees
 from trisketch.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 
-ORIENTATIONS = ("degree", "id")
-# Oriented edges carry the degree of their head b (0 under id orientation), so
-# that (RANK, b) sorts every out-neighbour list in the orientation order.
+# Oriented edges carry the degree of their head b, so that (RANK, b) sorts every
+# out-neighbour list in the orientation order.
 RANK = "b_degree"
+# Out-neighbours that one row is expanded into.
+BLOCK = 1024
 
 
 class Oriented:
@@ -42,22 +43,15 @@ class Oriented:
         return {**{c: c for c in self.by}, column: "vertex"}
 
 
-def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
+def orient(simple: DataFrame, by=(GRAPH,), policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
     """Orient simple edges ``(*by, u, v)`` from lower to higher ``(degree, id)``.
 
-    With ``orientation="id"`` the order is the vertex id alone, which needs no
-    degree join but leaves a low-numbered hub with all its neighbours in one
-    array. Extra columns of ``simple`` are carried along.
+    Extra columns of ``simple`` are carried along.
     """
-    if orientation not in ORIENTATIONS:
-        raise ValueError(f"orientation must be one of {ORIENTATIONS}")
     by = list(by)
     degrees = vertex_degrees(simple.select(*by, "u", "v"), by)
     hot = hot_keys(degrees, [*by, "vertex"], "degree", policy)
     extra = [c for c in simple.columns if c not in (*by, "u", "v")]
-    if orientation == "id":
-        edges = simple.select(*by, F.col("u").alias("a"), F.col("v").alias("b"), F.lit(0).cast("bigint").alias(RANK), *extra)
-        return Oriented(edges, hot, by)
     deg_u = degrees.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
     deg_v = degrees.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
     with_u = salted_join(simple, deg_u, [*by, "u"], hot, {**{c: c for c in by}, "u": "vertex"}, ["v"])
@@ -73,27 +67,31 @@ def orient(simple: DataFrame, by=(GRAPH,), orientation: str = "degree", policy:
     return Oriented(edges, hot, by)
 
 
-def oriented_graph(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY,
+def oriented_graph(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY,
                    oriented: Oriented | None = None) -> Oriented:
     """The orientation of ``edges``' simple graph, or ``oriented`` when one was computed already."""
-    return oriented if oriented is not None else orient(simple_graph(edges), orientation=orientation, policy=policy)
+    return oriented if oriented is not None else orient(simple_graph(edges), policy=policy)
 
 
-def stored_orientation(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
+def stored_orientation(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> Oriented:
     """Orient once and keep the result in the checkpoint folder, for jobs that count many times."""
     from trisketch.sources.workspace import materialize
 
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = orient(simple_graph(edges), policy=policy)
     return Oriented(materialize(oriented.edges), materialize(oriented.hot), oriented.by)
 
 
-def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> DataFrame:
+def closures(oriented: Oriented, edges: DataFrame | None = None, group=(), block: int = BLOCK) -> DataFrame:
     """For every oriented edge a -> b of a group, the array ``common`` of vertices c
     that close a triangle {a, b, c} inside that group; each triangle of the group
     appears under exactly one edge.
 
     ``edges`` defaults to all oriented edges; pass a filtered or replicated
     version with extra ``group`` columns to count inside sub-graphs.
+
+    A vertex with k out-neighbours sends about k²/2 ids to the join. Its list is
+    cut at every ``block``-th neighbour first and the cuts are dealt out, so no
+    task writes them all.
     """
     by = oriented.by
     keys = [*by, *[g for g in group if g not in by]]
@@ -102,11 +100,16 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=()) -> Da
     # triangle on a -> b only if b precedes c, i.e. c comes after b in out(a).
     ranked = F.array_sort(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("b").alias("v"))))
     adjacency = edges.groupBy(*keys, "a").agg(F.transform(ranked, lambda x: x["v"]).alias("out_a"))
-    pairs = adjacency.select(*keys, "a", "out_a", F.posexplode("out_a").alias("_pos", "b")).where(
-        F.col("_pos") < F.size("out_a") - 1  # nothing comes after the last neighbour
-    ).select(
-        *keys, "a", "b",
-        F.slice("out_a", F.col("_pos") + 2, F.size("out_a") - F.col("_pos") - 1).alias("after_b"),
+    rest = F.slice("out_a", F.col("_cut") + 1, F.size("out_a") - F.col("_cut"))
+    cuts = (
+        adjacency.where(F.size("out_a") > 1)  # nothing comes after a last neighbour
+        .select(*keys, "a", "out_a", F.explode(F.sequence(F.lit(0), F.size("out_a") - 2, F.lit(block))).alias("_cut"))
+        .select(*keys, "a", "_cut", rest.alias("rest"))
+        .repartition(*keys, "a", "_cut")
+    )
+    heads = F.slice("rest", 1, F.least(F.lit(block), F.size("rest") - 1))
+    pairs = cuts.select(*keys, "a", "rest", F.posexplode(heads).alias("_pos", "b")).select(
+        *keys, "a", "b", F.slice("rest", F.col("_pos") + 2, F.size("rest") - F.col("_pos") - 1).alias("after_b"),
     )
     targets = adjacency.select(*keys, F.col("a").alias("b"), F.col("out_a").alias("out_b"))
     joined = salted_join(pairs, targets, [*keys, "b"], oriented.hot, oriented.hot_on("b"), ["a"])
@@ -122,10 +125,10 @@ def triangle_totals(closing: DataFrame, keys) -> DataFrame:
     )
 
 
-def triangle_count(edges: DataFrame, graphs: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY,
+def triangle_count(edges: DataFrame, graphs: DataFrame, policy: SkewPolicy = DEFAULT_POLICY,
                    oriented: Oriented | None = None) -> DataFrame:
     """Exact number of triangles per graph of ``graphs`` (0 when there are none)."""
-    oriented = oriented_graph(edges, orientation, policy, oriented)
+    oriented = oriented_graph(edges, policy, oriented)
     counts = triangle_totals(closures(oriented), [GRAPH])
     return per_graph(graphs, counts, {"triangles": 0})
 
@@ -149,9 +152,9 @@ def hub_triangle_share(edges: DataFrame, graphs: DataFrame, k: int, policy: Skew
                       F.when(F.col("triangles") > 0, touching / F.col("triangles")).alias("share"))
 
 
-def triangle_list(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def triangle_list(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every triangle once as ``x < y < z``."""
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = orient(simple_graph(edges), policy=policy)
     found = closures(oriented).select(GRAPH, "a", "b", F.explode("common").alias("c"))
     lo = F.least("a", "b", "c")
     hi = F.greatest("a", "b", "c")
@@ -164,13 +167,13 @@ def triangle_list(edges: DataFrame, orientation: str = "degree", policy: SkewPol
     return found.select(GRAPH, lo.alias("x"), mid.alias("y"), hi.alias("z"))
 
 
-def vertex_triangle_counts(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def vertex_triangle_counts(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Triangles through each vertex that lies in at least one.
 
     On edge a -> b with k common vertices, a and b each gain k and every common
     vertex gains 1; partial aggregation keeps hubs cheap.
     """
-    oriented = orient(simple_graph(edges), orientation=orientation, policy=policy)
+    oriented = orient(simple_graph(edges), policy=policy)
     closing = closures(oriented).where(F.size("common") > 0).withColumn("_k", F.size("common").cast("bigint"))
     credits = (
         closing.select(GRAPH, F.col("a").alias("vertex"), "_k")
@@ -180,13 +183,13 @@ def vertex_triangle_counts(edges: DataFrame, orientation: str = "degree", policy
     return credits.groupBy(GRAPH, "vertex").agg(F.sum("_k").cast("bigint").alias("triangles"))
 
 
-def edge_triangle_support(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def edge_triangle_support(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Triangles containing each simple edge, zero included.
 
     Edge a -> b gains |common|; edges {a, c} and {b, c} gain 1 for every common c.
     """
     simple = simple_graph(edges)
-    oriented = orient(simple, orientation=orientation, policy=policy)
+    oriented = orient(simple, policy=policy)
     closing = closures(oriented)
     own = closing.select(GRAPH, F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"), F.size("common").cast("bigint").alias("_k"))
     third = closing.where(F.size("common") > 0).select(GRAPH, "a", "b", F.explode("common").alias("c"))
@@ -199,23 +202,23 @@ def edge_triangle_support(edges: DataFrame, orientation: str = "degree", policy:
     return zero.unionByName(own).unionByName(sides).groupBy(GRAPH, "u", "v").agg(F.sum("_k").cast("bigint").alias("support"))
 
 
-def clustering_coefficients(edges: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def clustering_coefficients(edges: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Local clustering coefficient of every vertex with degree at least 2."""
     degrees = vertex_degrees(simple_graph(edges)).where(F.col("degree") >= 2)
-    tri = vertex_triangle_counts(edges, orientation, policy)
+    tri = vertex_triangle_counts(edges, policy)
     out = degrees.join(tri, [GRAPH, "vertex"], "left").fillna({"triangles": 0})
     coefficient = (F.lit(2.0) * F.col("triangles")) / (F.col("degree").cast("double") * (F.col("degree") - 1).cast("double"))
     return out.select(GRAPH, "vertex", "degree", F.col("triangles").cast("bigint").alias("triangles"), coefficient.alias("coefficient"))
 
 
-def graph_transitivity(edges: DataFrame, graphs: DataFrame, orientation: str = "degree", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def graph_transitivity(edges: DataFrame, graphs: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Closed wedges over all wedges: 3 * triangles / sum of C(degree, 2)."""
     wedges = (
         vertex_degrees(simple_graph(edges))
         .groupBy(GRAPH)
         .agg(F.sum(F.expr("degree * (degree - 1) div 2")).cast("bigint").alias("wedges"))
     )
-    tri = triangle_count(edges, graphs, orientation, policy)
+    tri = triangle_count(edges, graphs, policy)
     out = tri.join(wedges, GRAPH, "left").fillna({"wedges": 0})
     return out.select(
         GRAPH,
