@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators import buckets, coloring, graph, triangles
+from trisketch.operators import buckets, coloring, components, graph, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
 
@@ -72,6 +72,11 @@ def hub_triangle_share(spark: SparkSession, folder: str, k: int = d.TOP_DEGREES)
     return triangles.hub_triangle_share(_edges(spark, folder), _graphs(spark, folder), k)
 
 
+def component_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices, edges and triangles of every connected piece of each graph."""
+    return components.component_report(_edges(spark, folder))
+
+
 def triangle_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every triangle once as x < y < z."""
     return triangles.triangle_list(_edges(spark, folder))

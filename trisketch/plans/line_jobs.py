@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.functions.parsing import edge_line_fields
 from trisketch.operators import buckets, coloring, graph, shuffle, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources import edge_lines as lines_src
@@ -95,6 +96,33 @@ def color_estimate_job_from(lines: DataFrame, graphs: DataFrame, params: DataFra
     )
 
 
+def edge_text_triangle_job(spark: SparkSession, path: str, params: DataFrame, colors: int = d.JOB_COLORS, runs: int = d.JOB_RUNS,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Edge count, colouring estimate and exact triangle count of every edge text file in ``path``.
+
+    ``path`` is one file or a folder of files; ``params`` are the hash rows of
+    the colouring. Malformed lines go to ``quarantine_path`` with file name and
+    reason. Empty files get a row of zeros, a missing path is an error.
+    """
+    files, lines = lines_src.read_edge_files(spark, path)
+    graphs = materialize(files.select(F.col("file_name").alias("graph_id")))
+    fields = edge_line_fields(F.col("value"))
+    parsed = materialize(lines.select(F.col("file_name").alias("graph_id"), fields["src"].alias("src"), fields["dst"].alias("dst"), fields["reason"].alias("reason"),
+                                      F.when(fields["reason"].isNotNull(), F.col("value")).alias("value")))
+    bad = parsed.where(F.col("reason").isNotNull())
+    bad.select(F.col("graph_id").alias("file_name"), "value", "reason").write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "edge-quarantine"))
+    edges = parsed.where(F.col("reason").isNull()).select("graph_id", "src", "dst")
+    oriented = triangles.stored_orientation(edges)
+    report = (
+        graph.edge_count(edges, graphs)
+        .join(bad.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_malformed")), "graph_id", "left").fillna({"n_malformed": 0})
+        .join(coloring.triangle_estimate_median(edges, graphs, params, colors, runs, oriented=oriented), "graph_id")
+        .join(triangles.triangle_count(edges, graphs, oriented=oriented), "graph_id")
+    )
+    return report.select(F.col("graph_id").alias("file_name"), "n_edges", "n_malformed", F.lit(colors).alias("colors"), F.lit(runs).alias("runs"),
+                         F.col("estimate").alias("color_estimate"), "triangles")
+
+
 def _job_inputs(spark: SparkSession, folder: str):
     return _lines(spark, folder), load_table(spark, folder, "graphs"), load_table(spark, folder, "hash_params")
 

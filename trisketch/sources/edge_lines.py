@@ -9,7 +9,7 @@ input exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.parsing import edge_line_fields
@@ -89,3 +89,20 @@ def read_edge_text(spark: SparkSession, path: str, graph_id: int) -> DataFrame:
         F.lit(graph_id).cast("int").alias("graph_id"),
         "value",
     )
+
+
+def _edge_file(path: Column) -> Column:
+    """A file's name without its folder; the parts that Spark writes into one folder count as one file of its name."""
+    return F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"([^/]+?)(/part-[^/]*)?$", 1)
+
+
+def read_edge_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Headerless edge text files in ``path``, one file or a folder: ``(file_name)`` of each, and ``(file_name, value)`` of every line.
+
+    Lines end at LF, CR LF or CR. Empty files are listed too; a missing path is an error.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    # Scans skip empty files, so the names come from the listing that Spark made for the scan.
+    listed = spark.createDataFrame([(p,) for p in text.inputFiles()], "path string")
+    return (listed.select(_edge_file(F.col("path")).alias("file_name")).distinct(),
+            text.select(_edge_file(F.col("_metadata.file_path")).alias("file_name"), "value"))
