@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.components import connected_components
+from trisketch.operators.components import connected_components
 from trisketch.sources.workspace import materialize
 
 BITS = 64

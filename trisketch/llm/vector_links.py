@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.components import connected_components
 from trisketch.llm.vector_search import usable_vectors
+from trisketch.operators.components import connected_components
 from trisketch.sources.workspace import materialize
 
 SEED = 11
