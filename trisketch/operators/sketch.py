@@ -79,11 +79,47 @@ def sketch_cells(hashed: DataFrame, by=PORT) -> DataFrame:
     )
 
 
-def sketch_estimates_from(hashed: DataFrame, cells: DataFrame, by=PORT) -> DataFrame:
-    """Median over rows of sign * counter for every hashed item (never clamped or rounded)."""
-    joined = hashed.join(cells, [*by, *SHAPE, "row", "col"], "left")
-    signed = F.col("sign").cast("bigint") * F.coalesce(F.col("counter"), F.lit(0))
-    return joined.groupBy(*by, *SHAPE, "item", "freq").agg(F.median(signed).alias("estimate"))
+def _counter_tables(cells: DataFrame, rows: DataFrame, by) -> DataFrame:
+    """One row per group and shape with ``sketch``: every sketch row's hash beside its counters in column order.
+
+    Empty cells become zeros up to the last one reached, at most p of them.
+    """
+    reached = F.sort_array(F.collect_list(F.struct("col", "counter")))
+    per_row = cells.groupBy(*by, *SHAPE, "row").agg(reached.alias("_reached"))
+    zero = F.lit(0).cast("bigint")
+
+    def after_gap(cell, i):
+        gap = cell["col"] - F.coalesce(F.get("_reached", i - 1)["col"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(zero, gap), F.array(cell["counter"]))
+
+    counters = F.flatten(F.transform("_reached", after_gap)).alias("counters")
+    return per_row.join(rows, [*SHAPE, "row"]).groupBy(*by, *SHAPE).agg(
+        F.collect_list(F.struct("ca", "cb", "sa", "sb", "hp", counters)).alias("sketch"))
+
+
+def sketch_estimates_from(freqs: DataFrame, cells: DataFrame, rows: DataFrame, by=PORT) -> DataFrame:
+    """Median over rows of sign * counter for every item of ``freqs`` (never clamped or rounded).
+
+    A whole sketch is one small row, so an item looks its D counters up in place
+    and is neither repeated per sketch row nor regrouped. Whether the sketches
+    are broadcast is left to Spark, which knows their size by then.
+    """
+    by = list(by)
+    sketches = _counter_tables(cells, rows, by)
+    joined = freqs.join(sketches, by) if by else freqs.crossJoin(sketches)
+    item = F.col("item")
+
+    def signed(r):
+        counter = F.get(r["counters"], modular_hash(item, r["ca"], r["cb"], F.col("width"), r["hp"]))
+        return sign_hash(item, r["sa"], r["sb"], r["hp"]).cast("bigint") * F.coalesce(counter, F.lit(0).cast("bigint"))
+
+    # A sketch row without any cell counts as zeros.
+    missing = F.array_repeat(F.lit(0).cast("bigint"), F.col("depth") - F.size("sketch"))
+    ordered = F.sort_array(F.concat(F.transform("sketch", signed), missing))
+    low = F.get("_signed", F.floor((F.col("depth") - 1) / 2).cast("int"))
+    high = F.get("_signed", F.floor(F.col("depth") / 2).cast("int"))
+    return joined.select(*by, *SHAPE, "item", "freq", ordered.alias("_signed")).select(
+        *by, *SHAPE, "item", "freq", (low + (high - low) / 2).alias("estimate"))
 
 
 def moment_estimates_from(cells: DataFrame, by=PORT) -> DataFrame:
@@ -121,7 +157,7 @@ class SketchRun:
         return cls(freqs, lengths, sketch_rows(hash_params, shapes), by)
 
     def estimates(self) -> DataFrame:
-        return sketch_estimates_from(self.hashed, self.cells, self.by)
+        return sketch_estimates_from(self.freqs, self.cells, self.rows, self.by)
 
     def n(self) -> DataFrame:
         return self.lengths.select(*self.by, "n")
@@ -139,7 +175,7 @@ class SketchRun:
         """True and estimated frequency of the top-K items by true frequency, with relative error; only those are estimated."""
         check_k(k)
         top = top_k_by(self.freqs, "freq", k, self.by).select(*self.by, "item", "freq")
-        estimates = sketch_estimates_from(hashed_items(top, self.rows), self.cells, self.by)
+        estimates = sketch_estimates_from(top, self.cells, self.rows, self.by)
         rel = F.abs(F.col("estimate") - F.col("freq")) / F.col("freq")
         return estimates.select(*self.by, *SHAPE, "item", "freq", "estimate", rel.alias("rel_error"))
 
