@@ -241,7 +241,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         starts, counts = np.concatenate((starts[~split], single)), np.concatenate((counts[~split], np.ones(len(single), np.int64)))
         strings = np.lib.stride_tricks.sliding_window_view(text, length)
         ends_with = _hash_rows(strings, starts + counts - 1)
-        content = _mixed(_hash_rows(strings, starts), ends_with + counts.astype(np.uint64))
+        # Every ``length``-th string of a run and its last one cover all its bytes.
+        blocks = -(-counts // length)
+        step = _steps(blocks)
+        inner = _mixed(_hash_rows(strings, np.repeat(starts, blocks) + length * step), step.astype(np.uint64))
+        content = _mixed(np.add.reduceat(inner, np.cumsum(blocks) - blocks), ends_with + counts.astype(np.uint64))
         keys = np.concatenate((keys[~split], ends_with[len(starts) - len(single):]))
         owner = ids[np.searchsorted(ends, starts, "right")]
         # A run whose text an earlier document of this piece has too is a copy; only the first one is sent.
