@@ -27,10 +27,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, once.
 
-    Rows without an id cannot be told apart, so they leave the corpus here.
+    Ids may be missing or repeat, so rows are told apart by a key that is stored
+    with them. A document without an id stays only if its whole group has none.
     """
-    first = simhash_groups(docs, shingle=3, radius=2).where(F.col("id") == F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    path = fresh_dir(spark, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash_groups(rows, "_row", shingle=3, radius=2).select(F.col("id").alias("_row"), "component")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min(place).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut can split a character of several bytes; its remains are dropped too.
     """
-    out = remove_repeats(docs).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    out = remove_repeats(docs, rows_apart=True).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     return _with_text(out, text, docs)
 

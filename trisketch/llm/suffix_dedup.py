@@ -178,19 +178,21 @@ def _arrays(table: pa.Table, name: str, kind) -> list[np.ndarray]:
 
 _ANCHORS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "anchors": pa.binary(), "repeated": pa.binary()})
 _SHARED = pa.schema({"piece": pa.int64(), "shared": pa.binary(), "split": pa.binary()})
-_RUNS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "at": pa.binary(), "count": pa.binary(), "owner": pa.binary(), "size": pa.int64(), "text": pa.binary()})
+_RUNS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "at": pa.binary(), "count": pa.binary(), "owner": pa.binary(), "row": pa.binary(), "size": pa.int64(), "text": pa.binary()})
 _CUTS = pa.schema({"piece": pa.int64(), "at": pa.binary(), "count": pa.binary()})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   piece_bytes: int = PIECE_BYTES, bucket_bytes: int = BUCKET_BYTES, split_above: int = SPLIT_ABOVE) -> DataFrame:
+                   piece_bytes: int = PIECE_BYTES, bucket_bytes: int = BUCKET_BYTES, split_above: int = SPLIT_ABOVE,
+                   rows_apart: bool = False) -> DataFrame:
     """Cut every byte that a ``length``-byte string covers which also starts in a document with a smaller id.
 
     Returns the other columns of ``docs`` with ``kept BINARY`` (the remaining
     bytes), ``n_bytes`` and ``removed``, an array of byte ranges (start, end).
     Strings are judged on the input and never cross documents. A null text counts
     as empty, rows with the same integer id as one document, and rows without an
-    id come after all others.
+    id come after all others. With ``rows_apart`` every row is a document of its
+    own, and those with equal or missing ids follow each other as they are stored.
     """
     if length < 2 * _ANCHOR:
         raise ValueError(f"a passage needs at least {2 * _ANCHOR} bytes")
@@ -198,13 +200,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = max(1, math.ceil((pieces.agg(F.sum("size")).first()[0] or 0) / bucket_bytes))
     many = np.uint64(buckets)
 
+    def places(ids: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(ids, kind="stable")) if rows_apart else ids
+
     def anchors(batches):
         for batch in batches:
             rows = []
             for piece in batch.to_pylist():
                 text, ends, ids = _open(piece, id_col)
                 starts, _, keys = anchor_runs(text, ends, length)
-                owner = ids[np.searchsorted(ends, starts, "right")]
+                owner = places(ids)[np.searchsorted(ends, starts, "right")]
                 order = np.lexsort((owner, keys))
                 keys, owner = keys[order], owner[order]
                 first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
@@ -247,19 +252,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         inner = _mixed(_hash_rows(strings, np.repeat(starts, blocks) + length * step), step.astype(np.uint64))
         content = _mixed(np.add.reduceat(inner, np.cumsum(blocks) - blocks), ends_with + counts.astype(np.uint64))
         keys = np.concatenate((keys[~split], ends_with[len(starts) - len(single):]))
-        owner = ids[np.searchsorted(ends, starts, "right")]
+        row = np.searchsorted(ends, starts, "right")
+        owner = places(ids)[row]
         # A run whose text an earlier document of this piece has too is a copy; only the first one is sent.
         order = np.lexsort((owner, content))
         first = np.concatenate(([True], content[order][1:] != content[order][:-1]))
         earliest = np.empty(len(order), np.int64)
         earliest[order] = owner[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
         copy, sent = owner > earliest, owner == earliest
-        rows = [(piece["piece"] % buckets, piece["piece"], _small(starts[copy]), _small(counts[copy]), None, None, None)]
+        rows = [(piece["piece"] % buckets, piece["piece"], _small(starts[copy]), _small(counts[copy]), None, None, None, None)]
         codec = pa.Codec("zstd", 1)
-        for b, at, n, who in _split(keys[sent] % many, starts[sent], counts[sent], owner[sent]):
+        for b, at, n, who in _split(keys[sent] % many, starts[sent], counts[sent], row[sent]):
             sizes = n + length - 1
             part = codec.compress(text[np.repeat(at, sizes) + _steps(sizes)].tobytes(), asbytes=True)
-            rows.append((b, piece["piece"], _small(at), _small(n), who.tobytes(), int(sizes.sum()), part))
+            rows.append((b, piece["piece"], _small(at), _small(n), ids[who].tobytes(), _small(who) if rows_apart else None, int(sizes.sum()), part))
         return _table(rows, _RUNS)
 
     def factors(table: pa.Table) -> pa.Table:
@@ -270,6 +276,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at, count = _arrays(table, "at", np.int32), np.concatenate(_arrays(table, "count", np.int32))
             piece = np.repeat(table.column("piece").to_numpy(), [len(a) for a in at])
             at, owner, codec = np.concatenate(at), np.concatenate(_arrays(table, "owner", np.int64)), pa.Codec("zstd")
+            if rows_apart:
+                place = np.stack((owner, piece, np.concatenate(_arrays(table, "row", np.int32))))
+                order = np.lexsort(place[::-1])
+                owner[order] = np.cumsum(np.diff(place[:, order], axis=1, prepend=place[:, order[:1]]).any(0))
             parts = zip(table.column("text"), table.column("size"))
             text = np.frombuffer(b"".join(codec.decompress(t.as_py(), n.as_py(), asbytes=True) for t, n in parts), np.uint8)
             begin = np.cumsum(count + length - 1) - (count + length - 1)
@@ -314,7 +324,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_bucket = pieces.mapInArrow(anchors, "bucket bigint, piece bigint, anchors binary, repeated binary").groupBy("bucket")
     found = by_bucket.applyInArrow(shared, "piece bigint, shared binary, split binary")
     sent = pieces.groupBy("piece").cogroup(found.groupBy("piece")).applyInArrow(
-        runs, "bucket bigint, piece bigint, at binary, count binary, owner binary, size bigint, text binary")
+        runs, "bucket bigint, piece bigint, at binary, count binary, owner binary, row binary, size bigint, text binary")
     cuts = sent.groupBy("bucket").applyInArrow(factors, "piece bigint, at binary, count binary")
     out = pieces.groupBy("piece").cogroup(cuts.groupBy("piece")).applyInArrow(cut, result)
     return out.select("row.*", "kept", "n_bytes", "removed")
