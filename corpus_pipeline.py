@@ -42,11 +42,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those with nothing left go.
 
-    A cut can split a character of several bytes; its remains are dropped too.
+    A character of several bytes that a cut would split goes as a whole.
     """
-    out = remove_repeats(docs, rows_apart=True).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(out, text, docs)
+    out = remove_repeats(docs, rows_apart=True, whole_characters=True).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    return _with_text(out, F.col("kept").cast("string"), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,13 @@ def test_passages_are_cut_between_rows_that_share_an_id(spark):
         texts = sorted(r["text"] for r in out)
         assert len(texts) == 5 and sum(a in t for t in texts) == sum(b in t for t in texts) == 1
         assert sum(map(len, texts)) == 205 and all(r["doc_id"] == 7 for r in out if a in r["text"])
+
+
+def test_only_characters_split_by_a_cut_go(spark):
+    # Made up: U+FFFD stands in the texts themselves. The passage ends, and another begins, inside a character.
+    a, b = words(7)[:100], words(8)[:100]
+    rows = [(1, "x\ufffdy"), (2, a + "é\ufffd"), (3, "\ufffd" + a + "è\ufffdz"), (4, "ũ" + b), (5, "\ufffdé" + b + "\ufffd")]
+    out = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "").collect()
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in out}
+    want = {1: "x\ufffdy", 2: a + "é\ufffd", 3: "\ufffd\ufffdz", 4: "ũ" + b, 5: "\ufffd\ufffd"}
+    assert got == {i: (t, len(t)) for i, t in want.items()}

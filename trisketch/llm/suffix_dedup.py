@@ -184,7 +184,7 @@ _CUTS = pa.schema({"piece": pa.int64(), "at": pa.binary(), "count": pa.binary()}
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
                    piece_bytes: int = PIECE_BYTES, bucket_bytes: int = BUCKET_BYTES, split_above: int = SPLIT_ABOVE,
-                   rows_apart: bool = False) -> DataFrame:
+                   rows_apart: bool = False, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that a ``length``-byte string covers which also starts in a document with a smaller id.
 
     Returns the other columns of ``docs`` with ``kept BINARY`` (the remaining
@@ -193,6 +193,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as empty, rows with the same integer id as one document, and rows without an
     id come after all others. With ``rows_apart`` every row is a document of its
     own, and those with equal or missing ids follow each other as they are stored.
+    With ``whole_characters`` a character that loses a byte goes as a whole.
     """
     if length < 2 * _ANCHOR:
         raise ValueError(f"a passage needs at least {2 * _ANCHOR} bytes")
@@ -312,6 +313,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         at, count = (np.concatenate([np.zeros(0, np.int64), *_arrays(cuts, name, np.int32)]) for name in ("at", "count"))
         depth = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + count + length - 1, minlength=len(text) + 1)
         gone = np.cumsum(depth)[:-1] > 0
+        if whole_characters and len(text):
+            heads = np.flatnonzero(text & 0xC0 != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(heads, append=len(text)))
         kept, spans = [], []
         for start, end in zip(np.concatenate(([0], ends[:-1])).tolist(), ends.tolist()):
             edge = np.flatnonzero(np.diff(np.concatenate(([False], gone[start:end], [False])).astype(np.int8)))
