@@ -13,7 +13,7 @@ from trisketch.llm.chat_examples import conversation_digests, prefix_examples
 from trisketch.llm.packing import pack_documents
 from trisketch.llm.quality_rules import RuleEnsemble, fit_rules, labelled_sample
 from trisketch.llm.secret_scan import find_secrets
-from trisketch.llm.segmentation import segment_texts
+from trisketch.llm.segmentation import decode_texts, segment_texts
 from trisketch.llm.simhash import simhash_groups
 from trisketch.llm.suffix_dedup import remove_repeats
 from trisketch.llm.vector_links import vector_groups
@@ -92,9 +92,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best segmentations of every text: score, number of pieces and checksum of their ids."""
+    """The three best segmentations of every text: score, number of pieces, checksum of their ids and digest of the text they decode to."""
     found = segment_texts(load_table(spark, folder, "documents"), n=3)
-    return found.select(F.col("id").alias("doc_id"), "rank", "score", (F.length("ids") / 4).cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
+    digests = found.select(F.col("id").alias("doc_id"), "rank", "score", (F.length("ids") / 4).cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "ids")
+    return decode_texts(digests).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
