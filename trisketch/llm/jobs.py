@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.chat_examples import conversation_digests, prefix_examples
+from trisketch.llm.fill_in_middle import fill_in_middle, restore_texts
+from trisketch.llm.filter_audit import audit_orders, failing_unions, mark_copies, text_checks
 from trisketch.llm.packing import pack_documents
 from trisketch.llm.quality_rules import RuleEnsemble, fit_rules, labelled_sample
 from trisketch.llm.secret_scan import find_secrets
 from trisketch.llm.segmentation import decode_texts, segment_texts
 from trisketch.llm.simhash import simhash_groups
 from trisketch.llm.suffix_dedup import remove_repeats
+from trisketch.llm.token_counts import longest_prefix, prefix_token_counts, token_total
 from trisketch.llm.vector_links import vector_groups
 from trisketch.llm.vector_search import nearest_vectors
 from trisketch.sources.tables import load_table
-from trisketch.sources.workspace import fresh_dir
+from trisketch.sources.workspace import fresh_dir, materialize
 
 GOOD_QUALITY = 0.3
 HELD_OUT = 5
@@ -103,3 +106,29 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     path = fresh_dir(turns.sparkSession, "chat-examples")
     prefix_examples(turns).write.option("compression", "zstd").parquet(path)
     return conversation_digests(turns.sparkSession.read.parquet(path)).withColumnRenamed("id", "conv_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per source in each of their 120 orders, and how much of it is good or toxic."""
+    labels = load_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    checked = mark_copies(materialize(text_checks(load_table(spark, folder, "documents")))).join(labels, "id", "left")
+    filters, marks = list("ABCDE"), ["good_lost", "toxic_lost"]
+    report = audit_orders(failing_unions(checked, filters, marks, "part", "id"), filters, marks)
+    return report.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", *marks, "shapley")
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every text was rearranged for filling in its middle, with digests of the output and of the text restored from it."""
+    made = fill_in_middle(load_table(spark, folder, "documents")).withColumn("output_sha256", F.sha2("output", 256))
+    return restore_texts(made).select(F.col("id").alias("doc_id"), F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                                      "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str, budget: int = 4096) -> DataFrame:
+    """Bytes and tokens of every text, whether it exceeds the budget, and how many of its characters fit."""
+    docs = load_table(spark, folder, "documents")
+    sized = docs.select(F.struct("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")).alias("doc"), "text")
+    counted = prefix_token_counts(sized, id_col="doc")
+    total = token_total(F.col("counts"))
+    return counted.select("id.*", total.alias("n_tokens"), (total > budget).alias("over_limit"), longest_prefix(F.col("counts"), budget).alias("fitting_chars"))
