@@ -42,6 +42,11 @@ def _copy_parts(spark, lines, folder, parts, n_parts=4, redeliver=False):
                 os.replace(os.path.join(out, name), os.path.join(folder, f"part{part}{'r' if redeliver else ''}.parquet"))
 
 
+def test_items_can_be_compared_with_another_table(spark, lines):
+    items, some = read_item_lines(lines), read_item_lines(lines.where("port = 40001"))
+    assert items.exceptAll(some).count() == items.count() - some.count() and some.exceptAll(items).count() == 0
+
+
 def test_ingest_survives_restart_and_redelivery(spark, lines, tmp_path):
     folder = stream_input(tmp_path, "in")
     state = str(tmp_path / "state")
@@ -94,7 +99,10 @@ def test_monitor_matches_batch_acceptance(spark, lines, tmp_path, tiny_dir, thre
     if threshold > 1_000_000:
         report = monitor.report(5)
         want = stream_jobs.sketch.frequency_report(items, params, L, R, D, W, 5)
-        assert sorted(report.collect()) == sorted(want.collect())
+        # Averages of doubles depend on the order of summing in their last digit.
+        got_errors, want_errors = (dict(r.select("port", "avg_rel_error").collect()) for r in (report, want))
+        assert got_errors == pytest.approx(want_errors, rel=1e-12)
+        assert sorted(report.drop("avg_rel_error").collect()) == sorted(want.drop("avg_rel_error").collect())
 
 
 def test_old_lines_and_late_redeliveries_count_once(spark, lines, tmp_path):

@@ -43,7 +43,8 @@ def read_item_lines(lines: DataFrame) -> DataFrame:
     numbers are compared and shuffled, never the text.
     """
     parsed = parse_distinct_lines(lines).where(F.col("item").isNotNull())
-    return parsed.select("port", "line_id", "batch_start", "item").dropDuplicates(["line_id"])
+    first = [F.first(c).alias(c) for c in ("port", "batch_start", "item")]
+    return parsed.groupBy("line_id").agg(*first).select("port", "line_id", "batch_start", "item")
 
 
 def item_line_quarantine(lines: DataFrame) -> DataFrame:
