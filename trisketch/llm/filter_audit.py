@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
+from hashlib import sha256
 from itertools import permutations
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_FILTERS = 6
+_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+_CONTINUATION = bytes(range(0x80, 0xC0))  # all but the first byte of a character
 
 
 def _gallop(places: list[int], value: int, at: int) -> int:
@@ -129,14 +132,26 @@ def text_checks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of the characters are capitals A to Z; D: one of ``#$%&*|`` occurs. Words are
     runs without ASCII white space and mind the case. A null text or part counts as empty.
     """
-    text, words = F.col("_text"), F.col("_words")
-    n_words, n_chars = F.size(words), F.length(text)
-    capitals = n_chars - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    found = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{part_col}`"), F.lit("")).alias("part"),
-                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"))
-    cut = found.withColumn("_words", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    return cut.select("id", "part", (n_words < 50).alias("A"), (100 * F.size(F.array_distinct(words)) < 65 * n_words).alias("B"),
-                      (100 * capitals > 5 * n_chars).alias("C"), text.rlike(r"[#$%&*|]").alias("D"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for text in map(pa.Scalar.as_py, batch.column(2)):
+                words = text.split()  # bytes split at ASCII white space only
+                characters = len(text) - _count(text, _CONTINUATION)
+                found.append((len(words) < 50, 100 * len(set(words)) < 65 * len(words), 100 * _count(text, _CAPITALS) > 5 * characters,
+                              _count(text, b"#$%&*|") > 0, sha256(text).digest()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.bool_()] * 4 + [pa.binary()])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["id", "part", *"ABCD", "digest"])
+
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{part_col}`").cast("string"), F.lit("")).alias("part"),
+                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(run, f"id {id_type}, part string, A boolean, B boolean, C boolean, D boolean, digest binary")
+
+
+def _count(text: bytes, which: bytes) -> int:
+    return len(text) - len(text.translate(None, which))
 
 
 def mark_copies(rows: DataFrame, name: str = "E") -> DataFrame:
