@@ -137,7 +137,8 @@ def text_checks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def run(batches):
         for batch in batches:
             found = []
-            for text in map(pa.Scalar.as_py, batch.column(2)):
+            for scalar in batch.column(2):
+                text = scalar.as_py()
                 words = text.split()  # bytes split at ASCII white space only
                 characters = len(text) - _count(text, _CONTINUATION)
                 found.append((len(words) < 50, 100 * len(set(words)) < 65 * len(words), 100 * _count(text, _CAPITALS) > 5 * characters,
