@@ -38,6 +38,7 @@ CASES = [
     ("color_triple_edges", jobs.color_triple_edges, sql.COLOR_TRIPLE_EDGES_SQL),
     ("triangles_by_color_triple", jobs.triangles_by_color_triple, sql.TRIANGLES_BY_COLOR_TRIPLE_SQL),
     ("triangle_count_colored", jobs.triangle_count_colored, sql.TRIANGLE_COUNT_COLORED_SQL),
+    ("link_suggestions", jobs.link_suggestions, sql.LINK_SUGGESTIONS_SQL),
     ("color_triple_load", jobs.color_triple_load, sql.COLOR_TRIPLE_LOAD_SQL),
 ]
 

@@ -18,6 +18,7 @@ CASES = [
     ("color_estimate_job", jobs.color_estimate_job, sql.COLOR_ESTIMATE_JOB_SQL),
     ("load_edge_files", jobs.load_edge_files, sql.LOAD_EDGE_FILES_SQL),
     ("write_simple_graph_text", jobs.write_simple_graph_text, sql.WRITE_SIMPLE_GRAPH_TEXT_SQL),
+    ("triangle_count_update", graph_store.triangle_count_update, sql.TRIANGLE_COUNT_UPDATE_SQL),
     ("merge_edges_into_graph", graph_store.merge_edges_into_graph, sql.MERGE_EDGES_INTO_GRAPH_SQL),
 ]
 

@@ -30,6 +30,7 @@ CASES = [
     ("sketch_heavy_hitters", jobs.sketch_heavy_hitters, sql.SKETCH_HEAVY_HITTERS_SQL),
     ("sketch_top_k_items", jobs.sketch_top_k_items, sql.SKETCH_TOP_K_ITEMS_SQL),
     ("sketch_error_all_items", jobs.sketch_error_all_items, sql.SKETCH_ERROR_ALL_ITEMS_SQL),
+    ("hourly_trending_items", jobs.hourly_trending_items, sql.HOURLY_TRENDING_ITEMS_SQL),
     ("sketch_accuracy_sweep", jobs.sketch_accuracy_sweep, sql.SKETCH_ACCURACY_SWEEP_SQL),
 ]
 

@@ -13,6 +13,9 @@ JOB_RUNS = 3
 SWEEP_COLORS = (1, 2, 4, 8, 16)
 # Hubs listed per graph.
 TOP_DEGREES = 10
+# Links suggested per vertex, and the neighbours that a suggestion must share.
+SUGGESTIONS = 10
+SHARED_NEIGHBOURS = 2
 
 # Item range [LEFT, RIGHT], sketch shape D x W and top-K size of the stream statistics.
 LEFT = -1000

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators import buckets, coloring, components, graph, triangles
+from trisketch.operators import buckets, cohesion, coloring, components, graph, suggestions, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
 
@@ -267,3 +267,13 @@ def single_graph_estimates(edges: DataFrame, params: DataFrame, colors: int = d.
     exact = triangles.triangle_count(one, graphs, oriented=oriented).withColumnRenamed("triangles", "exact")
     estimates = buckets.estimate_sweep(one, graphs, params, [colors], runs, seed, oriented=oriented)
     return exact.join(estimates, "graph_id").select("exact", "color_estimate", "bucket_estimate")
+
+
+def link_suggestions(spark: SparkSession, folder: str, k: int = d.SUGGESTIONS, least: int = d.SHARED_NEIGHBOURS) -> DataFrame:
+    """For every vertex the K vertices it is not joined to but shares most neighbours with."""
+    return suggestions.link_suggestions(_edges(spark, folder), k, least)
+
+
+def truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every simple edge with the densest triangle-bound core that holds it."""
+    return cohesion.truss_numbers(_edges(spark, folder))

@@ -5,7 +5,7 @@ independent of the adjacency-intersection plan they check. Parameters are the
 defaults of :mod:`trisketch.plans.defaults`.
 """
 
-from trisketch.plans.defaults import COLORS, EXACT_COLORS, HASH_ROW, RUNS, SEED, TOP_DEGREES
+from trisketch.plans.defaults import COLORS, EXACT_COLORS, HASH_ROW, RUNS, SEED, SHARED_NEIGHBOURS, SUGGESTIONS, TOP_DEGREES
 
 
 def modular_hash_sql(x: str, a: str, b: str, m, p: str = "p") -> str:
@@ -308,3 +308,11 @@ FROM allres JOIN ex USING (graph_id)"""
 
 
 ESTIMATE_ACCURACY_SWEEP_SQL = _sweep_sql()
+
+LINK_SUGGESTIONS_SQL = f"""
+WITH {SIMPLE_GRAPH_CTE}, near AS (SELECT graph_id, u AS a, v AS b FROM simple UNION ALL SELECT graph_id, v, u FROM simple),
+shared AS (SELECT n1.graph_id, n1.a AS vertex, n2.b AS suggested, count(*) AS common FROM near n1
+           JOIN near n2 ON n2.graph_id = n1.graph_id AND n2.a = n1.b AND n2.b <> n1.a GROUP BY ALL HAVING count(*) >= {SHARED_NEIGHBOURS}),
+apart AS (SELECT s.* FROM shared s ANTI JOIN near n ON n.graph_id = s.graph_id AND n.a = s.vertex AND n.b = s.suggested),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY graph_id, vertex ORDER BY common DESC, suggested) AS rnk FROM apart)
+SELECT graph_id, vertex, suggested, CAST(common AS BIGINT) AS common, CAST(rnk AS INTEGER) AS rank FROM ranked WHERE rnk <= {SUGGESTIONS}"""

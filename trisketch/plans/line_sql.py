@@ -102,3 +102,18 @@ WITH {PARSED_LINES_CTE},
 raw AS (SELECT graph_id, src, dst FROM edges UNION ALL SELECT graph_id, src, dst FROM main.edges)
 SELECT DISTINCT graph_id, least(src, dst) AS u, greatest(src, dst) AS v FROM raw
 WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst"""
+
+TRIANGLE_COUNT_UPDATE_SQL = f"""
+WITH {PARSED_LINES_CTE},
+stored AS (SELECT DISTINCT graph_id, least(src, dst) AS u, greatest(src, dst) AS v FROM main.edges
+           WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+arrived AS (SELECT DISTINCT graph_id, least(src, dst) AS u, greatest(src, dst) AS v FROM edges WHERE src <> dst),
+merged AS (SELECT *, false AS new FROM stored UNION ALL (SELECT *, true FROM (SELECT * FROM arrived EXCEPT SELECT * FROM stored))),
+tri AS (SELECT e1.graph_id, e1.new OR e2.new OR e3.new AS new FROM merged e1
+        JOIN merged e2 ON e2.graph_id = e1.graph_id AND e2.u = e1.v
+        JOIN merged e3 ON e3.graph_id = e1.graph_id AND e3.u = e1.u AND e3.v = e2.v),
+ne AS (SELECT graph_id, count(*) AS n FROM merged WHERE new GROUP BY graph_id),
+nt AS (SELECT graph_id, count(*) FILTER (WHERE NOT new) AS before, count(*) FILTER (WHERE new) AS added FROM tri GROUP BY graph_id)
+SELECT g.graph_id, CAST(coalesce(ne.n, 0) AS BIGINT) AS n_new_edges, CAST(coalesce(before, 0) AS BIGINT) AS triangles_before,
+       CAST(coalesce(added, 0) AS BIGINT) AS triangles_added, CAST(coalesce(before, 0) + coalesce(added, 0) AS BIGINT) AS triangles_after
+FROM graphs g LEFT JOIN ne USING (graph_id) LEFT JOIN nt USING (graph_id)"""

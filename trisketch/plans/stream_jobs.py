@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.operators import frequency as freq
-from trisketch.operators import sketch
+from trisketch.operators import sketch, trends
 from trisketch.plans import defaults as d
 from trisketch.sources import item_lines as items_src
 from trisketch.sources.tables import load_table
@@ -168,3 +168,9 @@ def single_stream_accepted_batches(items: DataFrame, threshold: int, batch_col:
 def single_stream_sketch(items: DataFrame, hash_params: DataFrame, left: int, right: int, depth: int, width: int) -> DataFrame:
     """The Count Sketch cells of one unnamed stream."""
     return sketch.count_sketch(_as_one_stream(items), hash_params, left, right, depth, width, by=["stream"]).drop("stream")
+
+
+def hourly_trending_items(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT, depth: int = d.DEPTH,
+                          width: int = d.WIDTH, k: int = d.TOP_K) -> DataFrame:
+    """Per port and hour the items whose frequency changed most since the hour before, with the sketched change."""
+    return trends.trending_items(_items(spark, folder), _params(spark, folder), left, right, depth, width, k)

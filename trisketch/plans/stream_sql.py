@@ -163,3 +163,21 @@ FROM (WITH {PARSED_ITEMS_CTE}, {_FREQS}, {_sketch_ctes(depth, width)}, {_TOPK},
 
 
 SKETCH_ACCURACY_SWEEP_SQL = "\nUNION ALL\n".join(_sweep_part(d_, w_) for d_, w_ in SWEEP_SHAPES)
+
+HOURLY_TRENDING_ITEMS_SQL = f"""
+WITH {PARSED_ITEMS_CTE},
+hf AS (SELECT port, date_trunc('hour', batch_start) AS h, item, count(*) AS n FROM items WHERE item BETWEEN {LEFT} AND {RIGHT} GROUP BY ALL),
+ends AS (SELECT port, min(h) AS first, max(h) AS last FROM hf GROUP BY port),
+both_hours AS (SELECT port, h, item, n AS freq, 0 AS freq_before FROM hf UNION ALL SELECT port, h + INTERVAL 1 HOUR, item, 0, n FROM hf),
+ch AS (SELECT port, h, item, sum(freq) AS freq, sum(freq_before) AS freq_before, sum(freq) - sum(freq_before) AS change
+       FROM both_hours JOIN ends USING (port) WHERE h > first AND h <= last GROUP BY ALL HAVING sum(freq) <> sum(freq_before)),
+hashed AS (SELECT ch.*, p.hash_id AS row, {modular_hash_sql('ch.item', 'p.a', 'p.b', WIDTH, 'p.p')} AS col,
+                  CASE WHEN {modular_hash_sql('ch.item', 'p.sign_a', 'p.sign_b', 2, 'p.p')} = 0 THEN -1 ELSE 1 END AS sign
+           FROM ch, hash_params p WHERE p.hash_id < {DEPTH}),
+cells AS (SELECT port, h, row, col, sum(sign * change) AS counter FROM hashed GROUP BY ALL),
+est AS (SELECT a.port, a.h, a.item, median(a.sign * c.counter) AS estimate FROM hashed a
+        JOIN cells c ON c.port = a.port AND c.h = a.h AND c.row = a.row AND c.col = a.col GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY port, h ORDER BY abs(change) DESC) AS rnk FROM ch)
+SELECT r.port, r.h AS hour_start, r.item, CAST(r.freq AS BIGINT) AS freq, CAST(r.freq_before AS BIGINT) AS freq_before,
+       CAST(r.change AS BIGINT) AS change, CAST(e.estimate AS DOUBLE) AS change_estimate, CAST(r.rnk AS INTEGER) AS rank
+FROM ranked r JOIN est e USING (port, h, item) WHERE r.rnk <= {TOP_K}"""
