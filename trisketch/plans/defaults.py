@@ -28,5 +28,11 @@ PHI = 0.05
 # Item threshold of the stream program, and the smaller one the batch-acceptance report uses.
 THRESHOLD = 10_000_000
 REPORT_THRESHOLD = 1_000
+# Files read at once by the stream that ends itself; share that makes an item frequent in a running stream.
+FILES_PER_TRIGGER = 1_000
+STREAM_PHI = 0.01
+# Sliding windows of sending time.
+WINDOW_SECONDS = 3600
+STEP_SECONDS = 600
 # Sketch shapes compared by the accuracy sweep.
 SWEEP_SHAPES = ((1, 64), (3, 64), (5, 64), (5, 256), (7, 1024))

@@ -1,6 +1,6 @@
 """SQL statements of the item-stream jobs' results, over the tables registered as views under their names."""
 
-from trisketch.plans.defaults import DEPTH, LEFT, PHI, REPORT_THRESHOLD, RIGHT, SWEEP_SHAPES, TOP_K, WIDTH
+from trisketch.plans.defaults import DEPTH, LEFT, PHI, REPORT_THRESHOLD, RIGHT, STEP_SECONDS, SWEEP_SHAPES, TOP_K, WIDTH, WINDOW_SECONDS
 from trisketch.plans.graph_sql import modular_hash_sql
 
 _STRIP = "regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')"
@@ -181,3 +181,29 @@ ranked AS (SELECT *, rank() OVER (PARTITION BY port, h ORDER BY abs(change) DESC
 SELECT r.port, r.h AS hour_start, r.item, CAST(r.freq AS BIGINT) AS freq, CAST(r.freq_before AS BIGINT) AS freq_before,
        CAST(r.change AS BIGINT) AS change, CAST(e.estimate AS DOUBLE) AS change_estimate, CAST(r.rnk AS INTEGER) AS rank
 FROM ranked r JOIN est e USING (port, h, item) WHERE r.rnk <= {TOP_K}"""
+
+STREAM_UNTIL_THRESHOLD_SQL = f"""
+WITH {PARSED_ITEMS_CTE},
+b AS (SELECT port, batch_start, count(*) AS n FROM items GROUP BY ALL),
+c AS (SELECT port, batch_start, n, coalesce(sum(n) OVER (PARTITION BY port ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS n_before FROM b),
+a AS (SELECT port, count(*) AS n_batches, sum(n) AS n_items, max(batch_start) AS last FROM c WHERE n_before < {REPORT_THRESHOLD} GROUP BY port)
+SELECT p.port, CAST({REPORT_THRESHOLD} AS BIGINT) AS threshold, CAST(coalesce(n_batches, 0) AS BIGINT) AS n_batches,
+       CAST(coalesce(n_items, 0) AS BIGINT) AS n_items, coalesce(n_items, 0) >= {REPORT_THRESHOLD} AS reached,
+       CASE WHEN n_items >= {REPORT_THRESHOLD} THEN last END AS reached_at
+FROM (SELECT DISTINCT CAST(port AS INTEGER) AS port FROM item_lines) p LEFT JOIN a USING (port)"""
+
+SLIDING_SECOND_MOMENT_SQL = f"""
+WITH {PARSED_ITEMS_CTE},
+sent AS (SELECT DISTINCT line_id, CAST(floor(epoch(coalesce(sent_at, arrived_at)) / {STEP_SECONDS}) AS BIGINT) AS pane FROM item_lines),
+fr AS (SELECT i.port, s.pane - w.i AS w, i.item, count(*) AS freq FROM items i JOIN sent s USING (line_id),
+              range({WINDOW_SECONDS // STEP_SECONDS}) w(i) WHERE i.item BETWEEN {LEFT} AND {RIGHT} GROUP BY ALL),
+hashed AS (SELECT fr.*, p.hash_id AS row, {modular_hash_sql('fr.item', 'p.a', 'p.b', WIDTH, 'p.p')} AS col,
+                  CASE WHEN {modular_hash_sql('fr.item', 'p.sign_a', 'p.sign_b', 2, 'p.p')} = 0 THEN -1 ELSE 1 END AS sign
+           FROM fr, hash_params p WHERE p.hash_id < {DEPTH}),
+cells AS (SELECT port, w, row, col, sum(sign * freq) AS counter FROM hashed GROUP BY ALL),
+rowsq AS (SELECT port, w, row, sum(counter * counter) AS sq FROM cells GROUP BY ALL),
+msq AS (SELECT port, w, median(CAST(sq AS DOUBLE)) AS m FROM rowsq GROUP BY ALL),
+ex AS (SELECT port, w, sum(freq) AS n, sum(freq * freq) AS sq FROM fr GROUP BY ALL)
+SELECT port, to_timestamp(w * {STEP_SECONDS}) AS window_start, CAST(n AS BIGINT) AS n,
+       CAST(sq AS DOUBLE) / (CAST(n AS DOUBLE) * n) AS f2, m / (CAST(n AS DOUBLE) * n) AS f2_estimate
+FROM ex JOIN msq USING (port, w)"""

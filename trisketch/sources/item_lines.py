@@ -23,8 +23,8 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     return parse_distinct_lines(lines.select("line_id", "port", "arrived_at", "value").dropDuplicates(["line_id"]))
 
 
-def parse_distinct_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines of which each id occurs once."""
+def parse_distinct_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """Parse lines of which each id occurs once; ``keep`` names further columns to carry along."""
     fields = item_line_fields(F.col("value"))
     return lines.select(
         F.col("port").cast("int").alias("port"),
@@ -33,6 +33,7 @@ def parse_distinct_lines(lines: DataFrame) -> DataFrame:
         "value",
         fields["item"].alias("item"),
         fields["reason"].alias("reason"),
+        *keep,
     )
 
 

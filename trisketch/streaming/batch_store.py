@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.sources.tables import stored_table
 
@@ -23,11 +24,8 @@ class BatchStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def write(self, table: str, batch_id: int, df: DataFrame, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
+    def write(self, table: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
 
     def commit(self, batch_id: int) -> None:
         self.write("commits", batch_id, self.spark.createDataFrame([(int(batch_id),)], "committed_batch BIGINT"))
@@ -54,6 +52,16 @@ class BatchStore:
         if not stored.exceptAll(settings).unionByName(settings.exceptAll(stored)).isEmpty():
             raise ValueError(f"the state in {self.root} was built with other range, sketch shape, hash rows or threshold")
 
+    def after(self, table: str, batch_id: int, schema: str) -> DataFrame:
+        """The state that micro-batch ``batch_id`` stored in ``table``; empty before the first one."""
+        state = stored_table(self.spark, os.path.join(self.path(table), f"batch_id={batch_id}"), schema)
+        return self.spark.createDataFrame([], schema) if state is None else state
+
+    def latest(self, table: str, schema: str) -> DataFrame:
+        """The state after the last committed micro-batch."""
+        commits = self.commits()
+        return self.after(table, -1 if commits is None else commits.agg(F.max("committed_batch")).first()[0], schema)
+
     def committed(self, table: str, schema: str) -> DataFrame:
         """Rows of ``table`` from committed micro-batches (empty with ``schema`` before the first)."""
         commits = self.commits()

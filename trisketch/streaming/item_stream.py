@@ -2,9 +2,10 @@
 
 A redelivered batch repeats rows with the same ``line_id`` and ``arrived_at``,
 however much later it comes, and a first delivery can be late too. So no line is
-dropped for its age: the ids of every micro-batch are stored by their hour of
-arrival, and the next ones are compared with the stored ids of the hours they
-touch. That is exact, and the stream itself keeps no state.
+dropped for its age: the ids of every micro-batch are stored in a folder for each
+hour of arrival, and the next ones are compared with those of the hours they
+touch; other hours are neither listed nor read. That is exact, and the stream
+itself keeps no state.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.sources.item_lines import parse_distinct_lines
+from trisketch.sources.tables import stored_table
 from trisketch.streaming.batch_store import BatchStore
 
 ITEM_LINE_SCHEMA = "line_id BIGINT, port INT, arrived_at TIMESTAMP, sent_at TIMESTAMP, value STRING"
-LINE_ID_SCHEMA = "line_id BIGINT, hour TIMESTAMP"
+LINE_ID_SCHEMA = "line_id BIGINT, hour BIGINT, batch_id BIGINT"
 
 
 def read_item_line_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,17 +29,21 @@ def read_item_line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Parsed lines of a micro-batch that no committed one holds; their ids are stored with the micro-batch.
+def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int, keep=()) -> DataFrame:
+    """Parsed lines of a micro-batch that no earlier one holds; their ids are stored with the micro-batch.
 
     Columns are ``port, line_id, batch_start, value, item, reason`` (reason null
-    when well formed). The result is cached; the caller commits the
-    micro-batch and releases it.
+    when well formed), the ``hour`` since 1970 and those of ``keep``. The result is cached; the caller
+    commits the micro-batch and releases it.
     """
-    lines = batch.dropDuplicates(["line_id"]).withColumn("hour", F.date_trunc("hour", "arrived_at"))
-    stored = store.committed("line_ids", LINE_ID_SCHEMA)
-    same_hours = stored.join(lines.select("hour").distinct(), "hour", "left_semi")
-    fresh = lines.join(same_hours, (lines["line_id"] == same_hours["line_id"]) & lines["hour"].eqNullSafe(same_hours["hour"]), "left_anti")
-    parsed = parse_distinct_lines(fresh).persist()
-    store.write("line_ids", batch_id, parsed.select("line_id", F.date_trunc("hour", "batch_start").alias("hour")), partition_by="hour")
+    hour = F.floor(F.unix_timestamp("arrived_at") / 3600).alias("hour")
+    lines, root = batch.dropDuplicates(["line_id"]).select("*", hour), store.path("line_ids")
+    hours = ",".join(f"hour={row[0]}" for row in batch.select(hour).distinct().collect())
+    stored = stored_table(batch.sparkSession, f"{root}/{{{hours}}}", LINE_ID_SCHEMA, root) if hours else None
+    if stored is not None:
+        # Micro-batches run one after another, so what an earlier attempt of this one left has its own number.
+        lines = lines.join(stored.where(F.col("batch_id") < batch_id), ["line_id", "hour"], "left_anti")
+    parsed = parse_distinct_lines(lines, ["hour", *keep]).persist()
+    ids = parsed.select("line_id", "hour", F.lit(batch_id).alias("batch_id"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(root)
     return parsed

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
 from trisketch.sources.workspace import fresh_dir
+from trisketch.streaming.heavy_hitters import heavy_hitters_of_files
 from trisketch.streaming.ingest import ingest_item_files
 from trisketch.streaming.item_stream import read_item_line_stream
 from trisketch.streaming.monitor import FrequencyMonitor
 from trisketch.streaming.sketch_stream import run_item_line_sketch
+from trisketch.streaming.sliding_moment import sliding_moment_of_files
+from trisketch.streaming.until_threshold import ThresholdReader
 
 
 def item_line_files(folder: str) -> str:
@@ -69,3 +72,24 @@ def stream_statistics_job(spark: SparkSession, folder: str, left: int = d.LEFT,
     final = monitor.final_run(store=True)
     monitor.top_k_listing(k, final).write.mode("overwrite").parquet(os.path.join(state, "top_k"))
     return monitor.report(k, final)
+
+
+def stream_until_threshold(spark: SparkSession, folder: str, threshold: int = d.REPORT_THRESHOLD, ports=None,
+                           max_files_per_trigger: int = d.FILES_PER_TRIGGER, state_dir: str | None = None) -> DataFrame:
+    """Read item lines until every watched port is full and settled; reports where each port stopped."""
+    state = state_dir or fresh_dir(spark, "until-threshold")
+    return ThresholdReader(spark, item_line_files(folder), state, threshold, ports).run(max_files_per_trigger)
+
+
+def stream_heavy_hitters(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT, phi: float = d.STREAM_PHI,
+                         state_dir: str | None = None) -> DataFrame:
+    """Each port's frequent items, found without keeping a list of items."""
+    state = state_dir or fresh_dir(spark, "heavy-hitters")
+    return heavy_hitters_of_files(spark, item_line_files(folder), state, left, right, phi)
+
+
+def sliding_second_moment(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT, depth: int = d.DEPTH, width: int = d.WIDTH,
+                          window: int = d.WINDOW_SECONDS, step: int = d.STEP_SECONDS, state_dir: str | None = None) -> DataFrame:
+    """Exact and sketched second moment per port in sliding windows of sending time."""
+    state = state_dir or fresh_dir(spark, "sliding-moment")
+    return sliding_moment_of_files(spark, item_line_files(folder), load_table(spark, folder, "hash_params"), state, left, right, depth, width, window, step)
