@@ -44,3 +44,36 @@ def test_only_characters_split_by_a_cut_go(spark):
     got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in out}
     want = {1: "x\ufffdy", 2: a + "é\ufffd", 3: "\ufffd\ufffdz", 4: "ũ" + b, 5: "\ufffd\ufffd"}
     assert got == {i: (t, len(t)) for i, t in want.items()}
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["n_bytes", "kept", "removed", "_row", "_blob", "_secrets", "key", "secrets", "0"]
+    secret = "password = abcdefgh1"  # made up; it opens nothing
+    rows = [(i, words(i) + " " + secret, 1, *[f"{n}{i}" for n in names]) for i in range(4)] + [(9, None, None, *names)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", " + ", ".join(f"`{n}` string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r)[3:] for r in out.collect()} == {r[3:] for r in rows}
+        assert stage(spark, docs.where("false"), "").count() == 0
+    assert all(secret not in (r["text"] or "") for r in corpus_pipeline.hide_secrets(spark, docs, "").collect())
+
+
+def test_a_whole_run_keeps_good_documents_once(spark, tmp_path):
+    draw = random.Random(1)
+    shared = words(99)
+    # Made up: ordinary sentences, shouted noise, copies, and a passage that every fifth text holds.
+    good = [" ".join(words(draw.random()) for _ in range(3)) + "." for _ in range(150)]
+    texts = good + [good[0], good[1]] + ["BUY!!! $$$ " * draw.randint(3, 40) for _ in range(150)]
+    rows = [(i, t + (" " + shared if i < 150 and i % 5 == 2 else "")) for i, t in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(i < 152), 0) for i in range(302)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    sizes = {}
+    for r in pieces:
+        sizes[r["id"]] = sizes.get(r["id"], 0) + r["length"]
+    assert set(sizes) == set(range(150)) and all(r["doc_tokens"] == sizes[r["id"]] for r in pieces)
+    # Only the first text keeps the shared passage, which has 40 words.
+    with_it = sorted(sizes[i] for i in range(150) if i % 5 == 2)
+    assert with_it[-1] == sizes[2]

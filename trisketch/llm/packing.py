@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 END_OF_TEXT = 2
 LONGEST = 4096
-_CACHED_WORDS = 1_000_000
+# Bytes that the remembered words of one Python worker may take.
+_CACHE_BYTES = 96 << 20
 _BATCH_BYTES = 16 << 20
 _PUNCTUATION = string.punctuation.encode()
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -40,11 +41,14 @@ class WordCodes(dict):
         super().__init__()
         self.tokenizer = tokenizer
         self.model = tokenizer.model
+        self.size = 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _CACHED_WORDS:
+        if self.size > _CACHE_BYTES:
             self.clear()
+            self.size = 0
         self[word] = ids = self._encode(word)
+        self.size += 180 + len(word) + len(ids)
         return ids
 
     def _encode(self, word: bytes) -> bytes:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from trisketch.sources.workspace import materialize
 
 TRAINING_ROWS = 20_000
+TRAINING_PARTITIONS = 4
 _SPLIT = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 
@@ -117,7 +118,8 @@ def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float
 
     With labels of one kind only, or none, the result is their smoothed share for every text.
     """
-    sample = materialize(sample)
+    # Every pass of the training starts a task per partition, so a sample of bounded size gets a fixed few.
+    sample = materialize(sample.repartition(TRAINING_PARTITIONS))
     total, good = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     prior = math.log((good + 1) / (total - good + 1))
     if good in (0, total):

@@ -143,8 +143,8 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``docs`` with every secret in ``text_col`` replaced by ``mask``; overlapping secrets become one."""
     ledger = ledger or fresh_dir(docs.sparkSession, "secret-ledger")
     scan_new_blobs(docs, id_col, text_col, ledger, rules)
-    found = ledger_findings(docs.sparkSession, ledger, rules).select(F.col("blob").alias("_blob"), F.col("secrets").alias("_secrets"))
-    text = F.col(text_col)
+    found = ledger_findings(docs.sparkSession, ledger, rules)
+    text = F.col("text")
 
     def step(state: Column, secret: Column) -> Column:
         clean = F.substring(text, state["at"] + 1, secret["start"].cast("int") - state["at"])
@@ -152,6 +152,9 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.struct(out.alias("out"), F.greatest(state["at"], secret["end"].cast("int")).alias("at"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.withColumn("_blob", _blob(text)).join(found, "_blob", "left")
-    return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), text).otherwise(masked)).select(*docs.columns)
+    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    others = F.struct(*[F.lit(None).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    given = F.col(f"`{text_col}`")
+    joined = docs.select(others.alias("others"), given.alias("text"), _blob(given).alias("blob")).join(found, "blob", "left")
+    result = F.when(F.col("secrets").isNull(), text).otherwise(masked)
+    return joined.select(*[result.alias(c) if c == text_col else F.col("others").getField(c).alias(c) for c in docs.columns])

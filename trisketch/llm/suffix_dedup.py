@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trisketch.llm.worker_memory import released
 from trisketch.sources.workspace import materialize
 
 PIECE_BYTES = 2 << 20
@@ -182,13 +183,14 @@ _RUNS = pa.schema({"bucket": pa.int64(), "piece": pa.int64(), "at": pa.binary(),
 _CUTS = pa.schema({"piece": pa.int64(), "at": pa.binary(), "count": pa.binary()})
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
                    piece_bytes: int = PIECE_BYTES, bucket_bytes: int = BUCKET_BYTES, split_above: int = SPLIT_ABOVE,
                    rows_apart: bool = False, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that a ``length``-byte string covers which also starts in a document with a smaller id.
 
-    Returns the other columns of ``docs`` with ``kept BINARY`` (the remaining
-    bytes), ``n_bytes`` and ``removed``, an array of byte ranges (start, end).
+    Returns ``row``, a struct of the other columns of ``docs`` whatever their
+    names, with ``kept BINARY`` (the remaining bytes), ``n_bytes`` and
+    ``removed``, an array of byte ranges (start, end).
     Strings are judged on the input and never cross documents. A null text counts
     as empty, rows with the same integer id as one document, and rows without an
     id come after all others. With ``rows_apart`` every row is a document of its
@@ -217,7 +219,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 repeated = owner[first] != owner[np.concatenate((first[1:], [len(keys)])) - 1] if len(keys) else np.zeros(0, bool)
                 keys = keys[first]
                 rows += [(b, piece["piece"], k.tobytes(), r.tobytes()) for b, k, r in _split(keys % many, keys, repeated)]
-            yield from _table(rows, _ANCHORS).to_batches()
+            yield from released(_table(rows, _ANCHORS)).to_batches()
 
     def shared(table: pa.Table) -> pa.Table:
         keys, repeated = _arrays(table, "anchors", np.uint64), np.concatenate(_arrays(table, "repeated", bool))
@@ -326,12 +328,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.Table.from_arrays([rows, pa.array(kept, pa.binary()), sizes, pa.array(spans, kind)], ["row", "kept", "n_bytes", "removed"])
 
     by_bucket = pieces.mapInArrow(anchors, "bucket bigint, piece bigint, anchors binary, repeated binary").groupBy("bucket")
-    found = by_bucket.applyInArrow(shared, "piece bigint, shared binary, split binary")
+    found = by_bucket.applyInArrow(lambda table: released(shared(table)), "piece bigint, shared binary, split binary")
     sent = pieces.groupBy("piece").cogroup(found.groupBy("piece")).applyInArrow(
-        runs, "bucket bigint, piece bigint, at binary, count binary, owner binary, row binary, size bigint, text binary")
-    cuts = sent.groupBy("bucket").applyInArrow(factors, "piece bigint, at binary, count binary")
-    out = pieces.groupBy("piece").cogroup(cuts.groupBy("piece")).applyInArrow(cut, result)
-    return out.select("row.*", "kept", "n_bytes", "removed")
+        lambda piece, found: released(runs(piece, found)), "bucket bigint, piece bigint, at binary, count binary, owner binary, row binary, size bigint, text binary")
+    cuts = sent.groupBy("bucket").applyInArrow(lambda table: released(factors(table)), "piece bigint, at binary, count binary")
+    return pieces.groupBy("piece").cogroup(cuts.groupBy("piece")).applyInArrow(lambda piece, cuts: released(cut(piece, cuts)), result)
+
+
+def remove_repeats(docs: DataFrame, **options) -> DataFrame:
+    """The result of ``cut_repeats`` with the columns of ``row`` side by side; its own columns replace those of the same name."""
+    out = cut_repeats(docs, **options)
+    own = out.columns[1:]
+    return out.select(*[F.col("row").getField(c).alias(c) for c in out.schema["row"].dataType.names if c not in own], *own)
 
 
 def _small(numbers: np.ndarray) -> bytes:
