@@ -2,7 +2,8 @@
 
 Each stage takes and returns documents; its result is stored before the next
 one starts, so a failed run resumes from whole tables and no stage is planned
-together with another.
+together with another. Further columns pass through all stages but the last
+unchanged, whatever their names; without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from trisketch.llm.jobs import GOOD_QUALITY, quality_model
 from trisketch.llm.packing import pack_documents
 from trisketch.llm.secret_scan import mask_secrets
 from trisketch.llm.simhash import simhash_groups
-from trisketch.llm.suffix_dedup import remove_repeats
+from trisketch.llm.suffix_dedup import cut_repeats
 from trisketch.sources.tables import load_table
 from trisketch.sources.workspace import fresh_dir
 
@@ -31,12 +32,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     with them. A document without an id stays only if its whole group has none.
     """
     path = fresh_dir(spark, "keyed-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    docs.select(F.monotonically_increasing_id().alias("key"), whole.alias("doc")).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash_groups(rows, "_row", shingle=3, radius=2).select(F.col("id").alias("_row"), "component")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min(place).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    groups = simhash_groups(rows.select("key", "doc.text"), "key", shingle=3, radius=2).select(F.col("id").alias("key"), "component")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = groups.join(rows.select("key", "doc.doc_id"), "key").groupBy("component").agg(F.min(place).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,13 +46,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character of several bytes that a cut would split goes as a whole.
     """
-    out = remove_repeats(docs, rows_apart=True, whole_characters=True).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    return _with_text(out, F.col("kept").cast("string"), docs)
+    out = cut_repeats(docs, rows_apart=True, whole_characters=True).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    text = F.col("kept").cast("string")
+    return _with_size(out.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their secrets masked."""
-    return _with_text(mask_secrets(docs), F.col("text"), docs)
+    return _with_size(mask_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,11 +61,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack_documents(docs)
 
 
-def _with_text(df: DataFrame, text, docs: DataFrame) -> DataFrame:
-    out = df.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+def _with_size(docs: DataFrame) -> DataFrame:
+    """``docs`` whose ``n_chars``, if they have that column, fits the text again."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 STAGES = [
