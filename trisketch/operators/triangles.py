@@ -91,7 +91,7 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=(), block
 
     A vertex with k out-neighbours sends about k²/2 ids to the join. Its list is
     cut at every ``block``-th neighbour first and the cuts are dealt out, so no
-    task writes them all.
+    task writes them all; a list of a single block stays where it is.
     """
     by = oriented.by
     keys = [*by, *[g for g in group if g not in by]]
@@ -101,12 +101,15 @@ def closures(oriented: Oriented, edges: DataFrame | None = None, group=(), block
     ranked = F.array_sort(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("b").alias("v"))))
     adjacency = edges.groupBy(*keys, "a").agg(F.transform(ranked, lambda x: x["v"]).alias("out_a"))
     rest = F.slice("out_a", F.col("_cut") + 1, F.size("out_a") - F.col("_cut"))
-    cuts = (
-        adjacency.where(F.size("out_a") > 1)  # nothing comes after a last neighbour
+    # Nothing comes after a last neighbour. Lists of one block are expanded where they are.
+    short = adjacency.where(F.size("out_a").between(2, block + 1)).select(*keys, "a", F.col("out_a").alias("rest"))
+    long = (
+        adjacency.where(F.size("out_a") > block + 1)
         .select(*keys, "a", "out_a", F.explode(F.sequence(F.lit(0), F.size("out_a") - 2, F.lit(block))).alias("_cut"))
         .select(*keys, "a", "_cut", rest.alias("rest"))
         .repartition(*keys, "a", "_cut")
     )
+    cuts = short.unionByName(long.drop("_cut"))
     heads = F.slice("rest", 1, F.least(F.lit(block), F.size("rest") - 1))
     pairs = cuts.select(*keys, "a", "rest", F.posexplode(heads).alias("_pos", "b")).select(
         *keys, "a", "b", F.slice("rest", F.col("_pos") + 2, F.size("rest") - F.col("_pos") - 1).alias("after_b"),
