@@ -1,4 +1,4 @@
-"""Triangle updates, link suggestions and truss numbers against plain Python on small random graphs with a hub."""
+"""Triangle updates, link suggestions, truss and core numbers against plain Python on small random graphs with a hub."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from trisketch.operators.cohesion import truss_numbers
+from trisketch.operators.cohesion import core_numbers, truss_numbers, without_trees
 from trisketch.operators.suggestions import link_suggestions, shared_neighbours
 from trisketch.operators.graph import simple_graph
 from trisketch.plans.graph_store import read_graph_table, update_triangle_counts
@@ -107,3 +107,25 @@ def test_truss_numbers_match_peeling(spark):
     got = {tuple(r)[:3]: r["truss"] for r in truss_numbers(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == plain_truss(rows) and {t for (g, _, v), t in got.items() if g == 3 and v < 7} == {7} and got[3, 6, 7] == 2
     assert truss_numbers(spark.createDataFrame([(1, 1, 2), (1, 5, 5)], SCHEMA)).select(F.sum("truss")).first()[0] == 2
+
+
+def plain_cores(rows):
+    near, found, k = neighbours(rows), {}, 1
+    while near:
+        found |= {v: k for v in near}
+        k += 1
+        while weak := {v for v, others in near.items() if len(others) < k}:
+            near = {v: {w for w in others if (v[0], w) not in weak} for v, others in near.items() if v not in weak}
+    return found
+
+
+def test_core_numbers_match_peeling(spark):
+    clique = [(3, x, y) for x, y in itertools.combinations(range(6), 2)]
+    tail = [(3, i, i + 1) for i in range(5, 400)] + [(3, 200, -1)]
+    bridge = [(4, i, (i + 1) % 5) for i in range(5)] + [(4, 10 + i, 10 + (i + 1) % 5) for i in range(5)] + [(4, 0, 20), (4, 20, 21), (4, 21, 10)]
+    rows = random_rows(13) + clique + tail + bridge + [(5, i, i + 1) for i in range(300)] + [(6, 0, i) for i in range(1, 40)] + [(7, 1, 1)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = {(r["graph_id"], r["vertex"]): r["core"] for r in core_numbers(table).collect()}
+    assert got == plain_cores(rows)
+    assert {g for g, *_ in without_trees(simple_graph(table)).collect()} == {0, 1, 3, 4}
+    assert core_numbers(table.where("false")).count() == 0

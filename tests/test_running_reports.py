@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from trisketch.operators import frequency as freq
+from trisketch.operators.graph import simple_graph
+from trisketch.operators.triangles import triangle_count
 from trisketch.plans import stream_sql as sql
 from trisketch.sources.item_lines import read_item_lines
 from trisketch.streaming import jobs
 from trisketch.streaming.heavy_hitters import HeavyHitters, heavy_hitters_of_files, shifts
 from trisketch.streaming.sliding_moment import SlidingMoment, sliding_moment_of_files
+from trisketch.streaming.triangle_stream import TriangleStream, triangles_of_files
 from trisketch.streaming.until_threshold import ThresholdReader
 
 COLUMNS = ["line_id", "port", "arrived_at", "sent_at", "value"]
@@ -131,3 +134,39 @@ def test_sliding_windows_take_in_late_lines_once(spark, lines, tmp_path, tiny_di
     assert got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
     with pytest.raises(ValueError):
         SlidingMoment(spark, state, 0, 1, 900, 400)
+
+
+def test_streamed_triangles_do_not_depend_on_order_or_cuts(spark, tiny_dir, tmp_path):
+    edges = spark.read.parquet(f"{tiny_dir}/edges.parquet").select("graph_id", "src", "dst")
+    graphs = spark.read.parquet(f"{tiny_dir}/graphs.parquet").select("graph_id").union(spark.createDataFrame([(99,)], "graph_id int"))
+    exact = {r["graph_id"]: r["triangles"] for r in triangle_count(edges, graphs).collect()}
+    simple = {r["graph_id"]: r["count"] for r in simple_graph(edges).groupBy("graph_id").count().collect()}
+    raw = {r["graph_id"]: r["count"] for r in edges.dropna().groupBy("graph_id").count().collect()}
+    held = max(simple.values()) // 3
+    reports = []
+    for name, order in {"a": F.col("src"), "b": F.xxhash64("dst", "src")}.items():
+        folder, state = str(tmp_path / name / "in"), str(tmp_path / name / "state")
+        portions = [edges.where(F.pmod(order, F.lit(3)) == i) for i in range(3)] + [edges.where("src is null")]
+        for i, rows in enumerate(portions[:2]):
+            add_file(rows, folder, f"part{i}")
+        triangles_of_files(spark, folder, graphs, state, held, 1, 1)
+        for i, rows in enumerate(portions[2:], 2):
+            add_file(rows, folder, f"part{i}")
+        reports.append(sorted(map(tuple, triangles_of_files(spark, folder, graphs, state, held, 1, 1).collect())))
+    assert reports[0] == reports[1]
+    for graph, n_edges, most, kept, estimate in reports[0]:
+        assert n_edges == raw.get(graph, 0) and most == held and kept <= held
+        if simple.get(graph, 0) <= held:
+            assert kept == simple.get(graph, 0) and estimate == exact[graph]
+    with pytest.raises(ValueError, match="built with other"):
+        TriangleStream(spark, str(tmp_path / "a/state"), held + 1, 1)
+
+
+def test_streamed_triangles_are_unbiased(spark, tmp_path):
+    # In each of 40 graphs every two of 60 vertices are joined: 1,770 edges and 34,220 triangles.
+    ids = spark.range(60)
+    clique = ids.select(F.explode(F.sequence(F.lit(1), F.lit(40))).alias("graph_id"), F.col("id").alias("src")).crossJoin(ids.select(F.col("id").alias("dst")))
+    add_file(clique, str(tmp_path / "in"), "all")
+    found = triangles_of_files(spark, str(tmp_path / "in"), clique.select("graph_id").distinct(), str(tmp_path / "state"), 1000, 5).collect()
+    assert len(found) == 40 and all(0 < r["n_kept"] <= 1000 for r in found)
+    assert abs(sum(r["estimate"] for r in found) / 40 / 34220 - 1) < 0.1

@@ -6,7 +6,7 @@ import pytest
 
 from trisketch.functions.hashing import PRIME
 from trisketch.operators import frequency as freq
-from trisketch.operators import sketch
+from trisketch.operators import overlap, sketch
 from trisketch.plans import stream_jobs
 
 BASE = [1, 1, 1, 2, 2, 3, 3, 5, 9]
@@ -114,3 +114,13 @@ def test_top_k_keeps_all_ties(spark):
     rows = [(1, i, 5) for i in range(50)] + [(2, 0, 9), (2, 1, 7), (2, 2, 7), (2, 3, 1)]
     got = top_k_by(spark.createDataFrame(rows, "port int, item bigint, freq bigint"), "freq", 2).collect()
     assert sorted(tuple(r) for r in got) == [(1, i, 5, 1) for i in range(50)] + [(2, 0, 9, 1), (2, 1, 7, 2), (2, 2, 7, 2)]
+
+
+@pytest.mark.parametrize("depth,estimates", [(1, (1 / 2, 1 / 3, 1 / 2)), (2, (1 / 4, 0, 1 / 4))])
+def test_overlap_of_ports(spark, depth, estimates):
+    # Row 0 tells odd from even items, row 1 puts all into one column.
+    p = params_of(spark, [(1, 0, 1, 0), (2, 0, 1, 1)])
+    items = items_of(spark, [1, 1, 2]).union(items_of(spark, [2, 7], 2)).union(items_of(spark, [4], 3)).union(items_of(spark, [99], 4))
+    got = sorted(map(tuple, overlap.port_overlap(items, p, 1, 9, depth, 2).collect()))
+    assert [r[:3] for r in got] == [(1, 2, 1), (1, 3, 0), (2, 3, 0)]
+    assert [r[3] for r in got] == pytest.approx([1 / 6, 0, 0]) and [r[4] for r in got] == pytest.approx(estimates)

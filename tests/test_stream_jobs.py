@@ -31,6 +31,7 @@ CASES = [
     ("sketch_top_k_items", jobs.sketch_top_k_items, sql.SKETCH_TOP_K_ITEMS_SQL),
     ("sketch_error_all_items", jobs.sketch_error_all_items, sql.SKETCH_ERROR_ALL_ITEMS_SQL),
     ("hourly_trending_items", jobs.hourly_trending_items, sql.HOURLY_TRENDING_ITEMS_SQL),
+    ("port_overlap", jobs.port_overlap, sql.PORT_OVERLAP_SQL),
     ("sketch_accuracy_sweep", jobs.sketch_accuracy_sweep, sql.SKETCH_ACCURACY_SWEEP_SQL),
 ]
 

@@ -31,6 +31,8 @@ REPORT_THRESHOLD = 1_000
 # Files read at once by the stream that ends itself; share that makes an item frequent in a running stream.
 FILES_PER_TRIGGER = 1_000
 STREAM_PHI = 0.01
+# Edges of one graph that the streamed triangle estimate holds.
+HELD_EDGES = 100_000
 # Sliding windows of sending time.
 WINDOW_SECONDS = 3600
 STEP_SECONDS = 600

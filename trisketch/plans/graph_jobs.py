@@ -277,3 +277,8 @@ def link_suggestions(spark: SparkSession, folder: str, k: int = d.SUGGESTIONS, l
 def truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every simple edge with the densest triangle-bound core that holds it."""
     return cohesion.truss_numbers(_edges(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with the densest core that holds it: a graph's centre against its fringe."""
+    return cohesion.core_numbers(_edges(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.operators import frequency as freq
-from trisketch.operators import sketch, trends
+from trisketch.operators import overlap, sketch, trends
 from trisketch.plans import defaults as d
 from trisketch.sources import item_lines as items_src
 from trisketch.sources.tables import load_table
@@ -174,3 +174,8 @@ def hourly_trending_items(spark: SparkSession, folder: str, left: int = d.LEFT,
                           width: int = d.WIDTH, k: int = d.TOP_K) -> DataFrame:
     """Per port and hour the items whose frequency changed most since the hour before, with the sketched change."""
     return trends.trending_items(_items(spark, folder), _params(spark, folder), left, right, depth, width, k)
+
+
+def port_overlap(spark: SparkSession, folder: str, left: int = d.LEFT, right: int = d.RIGHT, depth: int = d.DEPTH, width: int = d.WIDTH) -> DataFrame:
+    """For every two ports how much their frequencies overlap, exactly and from their sketches."""
+    return overlap.port_overlap(_items(spark, folder), _params(spark, folder), left, right, depth, width)

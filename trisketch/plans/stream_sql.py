@@ -207,3 +207,21 @@ ex AS (SELECT port, w, sum(freq) AS n, sum(freq * freq) AS sq FROM fr GROUP BY A
 SELECT port, to_timestamp(w * {STEP_SECONDS}) AS window_start, CAST(n AS BIGINT) AS n,
        CAST(sq AS DOUBLE) / (CAST(n AS DOUBLE) * n) AS f2, m / (CAST(n AS DOUBLE) * n) AS f2_estimate
 FROM ex JOIN msq USING (port, w)"""
+
+
+PORT_OVERLAP_SQL = f"""
+WITH {PARSED_ITEMS_CTE}, {_FREQS},
+n AS (SELECT port, count(*) AS n FROM inr GROUP BY port),
+pairs AS (SELECT a.port AS port_a, b.port AS port_b, CAST(a.n AS DOUBLE) * b.n AS draws FROM n a JOIN n b ON a.port < b.port),
+common AS (SELECT a.port AS port_a, b.port AS port_b, count(*) AS n_common, sum(CAST(a.freq AS HUGEINT) * b.freq) AS s
+           FROM fr a JOIN fr b ON a.item = b.item AND a.port < b.port GROUP BY ALL),
+hashed AS (SELECT fr.*, p.hash_id AS row, {modular_hash_sql('fr.item', 'p.a', 'p.b', WIDTH, 'p.p')} AS col,
+                  CASE WHEN {modular_hash_sql('fr.item', 'p.sign_a', 'p.sign_b', 2, 'p.p')} = 0 THEN -1 ELSE 1 END AS sign
+           FROM fr, hash_params p WHERE p.hash_id < {DEPTH}),
+cells AS (SELECT port, row, col, sum(sign * freq) AS counter FROM hashed GROUP BY ALL),
+products AS (SELECT a.port AS port_a, b.port AS port_b, a.row, sum(a.counter * b.counter) AS s
+             FROM cells a JOIN cells b ON a.row = b.row AND a.col = b.col AND a.port < b.port GROUP BY ALL),
+med AS (SELECT port_a, port_b, median(CAST(coalesce(s, 0) AS DOUBLE)) AS m
+        FROM (SELECT port_a, port_b, r.i AS row FROM pairs, range({DEPTH}) r(i)) LEFT JOIN products USING (port_a, port_b, row) GROUP BY ALL)
+SELECT port_a, port_b, CAST(coalesce(n_common, 0) AS BIGINT) AS n_common, CAST(coalesce(s, 0) AS DOUBLE) / draws AS overlap, m / draws AS overlap_estimate
+FROM pairs LEFT JOIN common USING (port_a, port_b) JOIN med USING (port_a, port_b)"""

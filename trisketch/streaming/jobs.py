@@ -1,6 +1,6 @@
-"""Streaming jobs over the recorded ``item_lines`` table replayed as a file stream.
+"""Streaming jobs over recorded item lines, or edges, replayed as a file stream.
 
-Each job reads ``<folder>/item_lines.parquet``, one file or a folder of parts,
+Each job reads ``<folder>/item_lines.parquet`` or ``edges.parquet``, one file or a folder of parts,
 with ``readStream``, runs to the end of the available input (``availableNow``) with a checkpoint in a fresh
 folder under the session's checkpoint folder (or ``state_dir``), and returns
 the resulting table. Pointing ``state_dir`` at an earlier run's folder resumes
@@ -22,6 +22,7 @@ from trisketch.streaming.item_stream import read_item_line_stream
 from trisketch.streaming.monitor import FrequencyMonitor
 from trisketch.streaming.sketch_stream import run_item_line_sketch
 from trisketch.streaming.sliding_moment import sliding_moment_of_files
+from trisketch.streaming.triangle_stream import triangles_of_files
 from trisketch.streaming.until_threshold import ThresholdReader
 
 
@@ -93,3 +94,11 @@ def sliding_second_moment(spark: SparkSession, folder: str, left: int = d.LEFT,
     """Exact and sketched second moment per port in sliding windows of sending time."""
     state = state_dir or fresh_dir(spark, "sliding-moment")
     return sliding_moment_of_files(spark, item_line_files(folder), load_table(spark, folder, "hash_params"), state, left, right, depth, width, window, step)
+
+
+def stream_triangle_estimate(spark: SparkSession, folder: str, max_edges: int = d.HELD_EDGES, seed: int = d.SEED,
+                             state_dir: str | None = None) -> DataFrame:
+    """Each graph's triangles estimated while its edges arrive, with at most ``max_edges`` of them held."""
+    state = state_dir or fresh_dir(spark, "triangle-stream")
+    edges = os.path.join(folder, "edges.parque[t]")
+    return triangles_of_files(spark, edges, load_table(spark, folder, "graphs"), state, max_edges, seed, d.FILES_PER_TRIGGER)
