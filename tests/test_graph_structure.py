@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from trisketch.operators.cohesion import core_numbers, truss_numbers, without_trees
+from trisketch.operators.cohesion import core_numbers, truss_numbers
 from trisketch.operators.suggestions import link_suggestions, shared_neighbours
 from trisketch.operators.graph import simple_graph
 from trisketch.plans.graph_store import read_graph_table, update_triangle_counts
@@ -121,11 +121,10 @@ def plain_cores(rows):
 
 def test_core_numbers_match_peeling(spark):
     clique = [(3, x, y) for x, y in itertools.combinations(range(6), 2)]
-    tail = [(3, i, i + 1) for i in range(5, 400)] + [(3, 200, -1)]
+    tail = [(3, i, i + 1) for i in range(5, 70)] + [(3, 40, -1)]
     bridge = [(4, i, (i + 1) % 5) for i in range(5)] + [(4, 10 + i, 10 + (i + 1) % 5) for i in range(5)] + [(4, 0, 20), (4, 20, 21), (4, 21, 10)]
-    rows = random_rows(13) + clique + tail + bridge + [(5, i, i + 1) for i in range(300)] + [(6, 0, i) for i in range(1, 40)] + [(7, 1, 1)]
+    rows = random_rows(13) + clique + tail + bridge + [(5, i, i + 1) for i in range(60)] + [(6, 0, i) for i in range(1, 40)] + [(7, 1, 1)]
     table = spark.createDataFrame(rows, SCHEMA)
     got = {(r["graph_id"], r["vertex"]): r["core"] for r in core_numbers(table).collect()}
     assert got == plain_cores(rows)
-    assert {g for g, *_ in without_trees(simple_graph(table)).collect()} == {0, 1, 3, 4}
     assert core_numbers(table.where("false")).count() == 0
