@@ -16,6 +16,8 @@ TOP_DEGREES = 10
 # Links suggested per vertex, and the neighbours that a suggestion must share.
 SUGGESTIONS = 10
 SHARED_NEIGHBOURS = 2
+# The truss number that every edge of a tight group reaches.
+TIGHT = 4
 
 # Item range [LEFT, RIGHT], sketch shape D x W and top-K size of the stream statistics.
 LEFT = -1000

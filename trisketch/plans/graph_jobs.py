@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators import buckets, cohesion, coloring, components, graph, suggestions, triangles
+from trisketch.operators import buckets, cohesion, coloring, components, distances, graph, suggestions, triangles
 from trisketch.plans import defaults as d
 from trisketch.sources.tables import load_table
 
@@ -282,3 +282,13 @@ def truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with the densest core that holds it: a graph's centre against its fringe."""
     return cohesion.core_numbers(_edges(spark, folder))
+
+
+def tight_groups(spark: SparkSession, folder: str, k: int = d.TIGHT) -> DataFrame:
+    """The members of every group of edges that hang together through shared triangles."""
+    return cohesion.tight_groups(_edges(spark, folder), k)
+
+
+def distance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of vertices are joined in each graph, and how far apart they are."""
+    return distances.distance_report(_edges(spark, folder), _graphs(spark, folder))
