@@ -8,7 +8,8 @@ block and payload. Records with equal payloads keep it once; the others become
 revisit records that refer to the first.
 
 Archives are read one per row and unpacked as a stream, so memory holds one
-compressed file and one record.
+compressed file and one record. Their contents are never shuffled: the list of
+repeats is brought to them, a bounded portion at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from trisketch.sources.workspace import materialize
 
+REPEATS = 1 << 20  # revisit records whose originals are broadcast at once
 _BATCH_BYTES = 8 << 20
 _HTTP = re.compile(rb"HTTP/\d")
 
@@ -104,8 +106,20 @@ def converted(name: str, offset: int, fields: dict[str, str], content: bytes, or
     return warc_record("response" if head else "resource", common | {"WARC-Block-Digest": f"sha1:{sha1_digest(content)}"}, content)
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(paths).select(F.element_at(F.split("path", "/"), -1).alias("name"), "path", "content")
+
+
+def _portions(archives: list[tuple[str, str, int]], most: int) -> list[list[tuple[str, str, int]]]:
+    """``(name, path, repeats)`` of all archives by name, cut where a portion would exceed ``most`` repeats."""
+    portions, held = [], 0
+    for archive in sorted(archives):
+        if not portions or held + archive[2] > most:
+            portions.append([])
+            held = 0
+        portions[-1].append(archive)
+        held += archive[2]
+    return portions
 
 
 def _unpacked(content: bytes) -> io.BufferedIOBase:
@@ -113,18 +127,22 @@ def _unpacked(content: bytes) -> io.BufferedIOBase:
     return io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content[:2] == b"\x1f\x8b" else raw
 
 
-def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, first_by: str | None = None, min_bytes: int = 0) -> None:
-    """Convert every ARC file of a folder (plain or gzip) into a gzip WARC file.
+def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, first_by: str | None = None, min_bytes: int = 0,
+                     repeats: int = REPEATS) -> None:
+    """Convert every ARC file of a folder (plain or gzip) into one gzip WARC file, in the folder ``archive=<its name>``.
 
     Of records with equal payloads of at least ``min_bytes``, one keeps its
     payload: the one whose HTTP field ``first_by`` holds the smallest integer,
     then the one with the smallest identifier. Records without that field come last.
+
+    At most ``repeats`` revisit records, or those of a single archive, are
+    broadcast at once. A folder without archives gives no WARC files.
     """
     archives = _files(spark, arc_folder)
 
     def digests(batches):
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for name, content in zip(batch.column("name").to_pylist(), batch.column("content")):
                 rows = []
                 for offset, fields, block in arc_records(_unpacked(content.as_py())):
                     head, payload = split_http(block)
@@ -138,23 +156,35 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, fir
     seen = materialize(archives.mapInArrow(digests, "name string, offset bigint, place bigint, record string, digest string, size bigint"))
     first = materialize(seen.groupBy("digest", "size").agg(F.min(F.struct(F.col("place").isNull().alias("late"), "place", "record")).alias("first"), F.count(F.lit(1)).alias("n")))
     first = first.where("n > 1").select("digest", "size", F.col("first.record").alias("original"))
-    again = seen.join(first, ["digest", "size"]).where("record <> original").groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("offset", "original"))).alias("again"))
+    again = materialize(seen.join(first, ["digest", "size"]).where("record <> original").groupBy("name").agg(
+        F.map_from_entries(F.collect_list(F.struct("offset", "original"))).alias("again"), F.count(F.lit(1)).alias("n")))
 
     def convert(batches):
         for batch in batches:
             for name, content, again in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                known, rows, size = dict(again or ()), [], 0
+                known, rows, size, nth = dict(again or ()), [], 0, 0
+
+                def stored() -> pa.RecordBatch:
+                    places = pa.array(range(nth - len(rows), nth), pa.int64())
+                    return pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), places, pa.array(rows, pa.binary())], ["archive", "nth", "record"])
+
                 for offset, fields, block in arc_records(_unpacked(content.as_py())):
                     original = {"record": known[offset]} if offset in known else None
                     rows.append(converted(name, offset, fields, block, original)[:-1])  # the writer ends each row with \n
-                    size += len(rows[-1])
+                    size, nth = size + len(rows[-1]), nth + 1
                     if size > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
+                        yield stored()
                         rows, size = [], 0
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
+                yield stored()
 
-    records = archives.join(again, "name", "left").select("name", "content", "again").mapInArrow(convert, "record binary")
-    records.select(F.col("record").cast("string").alias("value")).write.option("compression", "gzip").option("lineSep", "\n").text(warc_folder)
+    # One row per archive, as in the listing that Spark itself keeps.
+    listed = [tuple(r) for r in archives.select("name", "path").join(again, "name", "left").select("name", "path", F.coalesce("n", F.lit(0))).collect()]
+    for portion in _portions(listed, repeats):
+        known = again.where(F.col("name").between(portion[0][0], portion[-1][0])).select("name", "again")
+        files = _files(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for _, path, _ in portion])
+        records = files.join(F.broadcast(known), "name", "left").select("name", "content", "again").mapInArrow(convert, "archive string, nth bigint, record binary")
+        in_order = records.sortWithinPartitions("archive", "nth").select(F.col("record").cast("string").alias("value"), "archive")
+        in_order.write.mode("append").partitionBy("archive").option("compression", "gzip").option("lineSep", "\n").text(warc_folder)
 
 
 def warc_records(archive: io.BufferedIOBase):
@@ -177,7 +207,7 @@ def read_payloads(spark: SparkSession, warc_folder: str, label: str) -> DataFram
     """
     def run(batches):
         for batch in batches:
-            for content in batch.column(1):
+            for content in batch.column("content"):
                 rows = []
                 for fields, block in warc_records(_unpacked(content.as_py())):
                     if fields["warc-type"] == "warcinfo":
