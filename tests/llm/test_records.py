@@ -7,6 +7,7 @@ import io
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trisketch.llm.arc_to_warc import arc_records, convert_archives, read_payloads, sha1_digest
 from trisketch.llm.chat_examples import conversation_digests, prefix_examples, read_turns
@@ -51,6 +52,14 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_groups(table.where("false")).count() == 0
 
 
+def test_copies_of_a_vector_are_linked_without_pairing_them(spark):
+    near = F.when(F.col("id") == 7, F.array(F.lit(1.0), F.lit(0.1), F.lit(0.0))).when(F.col("id") == 9, F.array(F.lit(0.0), F.lit(0.0), F.lit(3.0)))
+    table = spark.range(100_000).select(F.col("id").alias("vec_id"), near.otherwise(F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0))).alias("embedding"))
+    table = table.unionAll(table.where("vec_id < 20"))  # repeated rows
+    counts = vector_groups(table).distinct().groupBy("n_links", "component").count().collect()
+    assert {tuple(r) for r in counts} == {(99_998, 0, 99_999), (0, 9, 1)}
+
+
 def arc(version, records):
     """A made-up archive of one version."""
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",
@@ -76,10 +85,24 @@ def test_archives_of_both_versions_are_converted(spark, tmp_path):
     got = {(r["page"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in read_payloads(spark, str(tmp_path / "warc"), "X-Page").collect()}
     assert got == {(7, len(shared), sha1_digest(shared), "revisit", 3), (3, len(shared), sha1_digest(shared), "response", None),
                    (2, 0, sha1_digest(b""), "response", None), (9, 0, sha1_digest(b""), "revisit", 2), (None, 9, sha1_digest(b"192.0.2.9"), "resource", None)}
-    stored = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("*.gz"))
+    stored = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("*/*.gz"))
     assert b"WARC-Date: 2020-01-02T03:04:05Z" in stored and b"WARC-Date: 2020-01-01T00:00:00Z" in stored
 
 
+@pytest.mark.parametrize("repeats", [3, 1 << 20])
+def test_every_archive_becomes_one_file(spark, tmp_path, repeats):
+    (tmp_path / "arc").mkdir()
+    for i in range(12):
+        records = [(f"http://{i}/{j}", "2020", page(100 * i + j, b"same" if j % 2 else b"own %d %d" % (i, j))) for j in range(4)]
+        (tmp_path / f"arc/part [{i}].arc").write_bytes(arc(1 + i % 2, records))
+    convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), first_by="X-Page", repeats=repeats)
+    files = list((tmp_path / "warc").glob("*/*.gz"))
+    assert len(files) == len({f.parent for f in files}) == 12
+    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for f in files)
+    got = {r["page"]: (r["record_type"], r["refers_to"]) for r in read_payloads(spark, str(tmp_path / "warc"), "X-Page").collect()}
+    assert got == {100 * i + j: ("revisit", 1) if j % 2 and (i, j) != (0, 1) else ("response", None) for i in range(12) for j in range(4)}
+
+
 def test_a_cut_archive_is_an_error():
     with pytest.raises(ValueError, match="declares"):
         list(arc_records(io.BytesIO(arc(1, [("http://a/", "2020", b"12345")])[:-3])))

@@ -7,6 +7,8 @@ projections where it lies furthest out are searched, because few others are
 there. Pairs that meet in the window of several such projections are candidates,
 and their exact cosine decides.
 
+Equal vectors are merged into one before that, so copies never make pairs.
+
 How many meetings to ask for is calibrated: pairs exactly at the threshold are
 simulated, and the count is the largest that still finds the wanted share.
 """
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.vector_search import usable_vectors
+from trisketch.llm.vector_search import finite_vectors
 from trisketch.operators.components import connected_components
 from trisketch.sources.workspace import materialize
 
@@ -60,17 +62,16 @@ def calibrate(dim: int, count: int, cosine: float, extremes: int, recall: float)
     return window, max(1, int(np.quantile(np.concatenate(meetings), 1 - recall, method="lower")))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding",
-                 extremes: int = EXTREMES, recall: float = 0.99) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, extremes: int = EXTREMES, recall: float = 0.99) -> DataFrame:
     """``(a, b)`` with a < b for vectors whose cosine in double precision is at least ``cosine``.
 
+    ``vectors(id, vector)`` holds finite, non-zero vectors of doubles, each once.
     No link is below the threshold; of those at it, about ``recall`` are found,
     of closer ones more. The number of lines grows with the square root of the
     number of vectors, which keeps each one's windows small.
     """
-    usable = usable_vectors(vectors, id_col, vector_col).withColumn("dim", F.size("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    usable = materialize(usable.select("id", "dim", "vector", length.alias("length")))
+    usable = materialize(vectors.select("id", F.size("vector").alias("dim"), "vector", length.alias("length")))
     sizes = usable.groupBy("dim").count().collect()  # one row per dimension in use
     lines = {r["dim"]: max(4 * extremes, round(LINES * math.sqrt(r["count"]))) for r in sizes}
     limits = {d: calibrate(d, n, cosine, extremes, recall) for d, n in lines.items()}
@@ -109,10 +110,16 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_i
     ``n_links`` counts the other vectors linked directly, ``component`` is the
     smallest id reachable over links. Unusable vectors (null, zero, with null or
     non-finite components) have no links and are their own component. Rows with
-    one id count as one vector.
+    one id count as one vector, the smallest if they differ.
     """
-    links = materialize(link_vectors(vectors, cosine, id_col, vector_col))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    labels = degree.join(connected_components(links).withColumnRenamed("node", "id"), "id")
+    usable = materialize(finite_vectors(vectors, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")))
+    distinct = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    links = materialize(link_vectors(distinct.select("id", "vector"), cosine))
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degree = both.join(distinct.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
+    components = connected_components(links).withColumnRenamed("node", "id")
+    figures = distinct.join(degree, "id", "left").join(components, "id", "left").select(
+        "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    labels = usable.join(figures, "vector").select("id", "n_links", "component")
     return vectors.select(F.col(id_col).cast("bigint").alias("id")).join(labels, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -26,12 +26,17 @@ BLOCK = 4096
 _BLOCK_FIELDS = "size bigint, dim bigint, ids binary, vectors binary, codes binary, scales binary, errors binary"
 
 
-def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector)`` of rows with an id and a finite, non-zero vector without nulls; repeated rows count once."""
+def finite_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``(id, vector)`` of rows with an id and a finite, non-zero vector without nulls."""
     v = F.col(vector_col).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return (vectors.where(F.col(id_col).isNotNull() & finite & F.exists(v, lambda x: x != 0))
-            .select(F.col(id_col).cast("bigint").alias("id"), v.alias("vector")).dropDuplicates(["id", "vector"]))
+            .select(F.col(id_col).cast("bigint").alias("id"), v.alias("vector")))
+
+
+def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The finite vectors; repeated rows count once."""
+    return finite_vectors(vectors, id_col, vector_col).dropDuplicates(["id", "vector"])
 
 
 def quantized(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
