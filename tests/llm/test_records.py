@@ -26,11 +26,14 @@ def vectors(spark):
     return x.astype("f8"), spark.createDataFrame(rows + rows[:1], "vec_id bigint, embedding array<float>")
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block,cell_queries", [(32, 64), (1, 1)])
+def test_nearest_vectors_equal_brute_force(spark, block, cell_queries):
     x, table = vectors(spark)
     got: dict[int, list] = {}
-    for r in sorted(nearest_vectors(table, table.where("vec_id % 20 = 0"), k=7, block=32).collect(), key=lambda r: (r["query_id"], r["rank"])):
+    queries = table.where("vec_id % 20 = 0").repartition(3)
+    for r in sorted(nearest_vectors(table, queries, k=7, block=block, cell_queries=cell_queries).collect(), key=lambda r: (r["query_id"], r["rank"])):
         got.setdefault(r["query_id"], []).append(r["id"])
+        assert r["score"] == pytest.approx(float(x[r["query_id"]] @ x[r["id"]]), rel=1e-12)
     want = {q: [i for i in np.lexsort((np.arange(120), -(x * x[q]).sum(1))).tolist() if i != q][:7] for q in range(0, 120, 20)}
     assert got == want
     assert nearest_vectors(table.where("false"), table.where("false")).count() == 0

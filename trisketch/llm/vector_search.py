@@ -7,6 +7,10 @@ product from both sides. A candidate whose upper bound stays below the k-th best
 lower bound cannot be among the k nearest; only the others are multiplied again
 in double precision. Each tile keeps its k best per query, and heaps merge them.
 
+The blocks are dealt over a grid, candidates by column and queries by row, and
+meet in its cells. A block is copied once per cell of its column or row, not once
+per block it meets.
+
 The answer is exact: rounding only decides what is multiplied again.
 """
 
@@ -23,6 +27,10 @@ from pyspark.sql import functions as F
 from trisketch.sources.workspace import materialize
 
 BLOCK = 4096
+QUERY_BLOCK = 512
+# Most blocks of candidates and of queries that meet in one cell of the grid.
+CELL_CANDIDATES = 8
+CELL_QUERIES = 64
 _BLOCK_FIELDS = "size bigint, dim bigint, ids binary, vectors binary, codes binary, scales binary, errors binary"
 
 
@@ -92,23 +100,28 @@ def tile_nearest(queries, candidates, k: int) -> list[tuple[int, list[tuple[floa
     return result
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", block: int = BLOCK) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", block: int = BLOCK,
+                    cell_queries: int = CELL_QUERIES) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` vectors with the largest inner product for each query.
 
     Ties go to the smaller id; a query is never its own neighbour. Vectors that
     are null, zero or hold null or non-finite components take no part, and only
     vectors of equal dimension are compared. Fewer than ``k`` candidates give
-    fewer rows. The query table is repeated once per candidate block.
+    fewer rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     usable = usable_vectors(vectors, id_col, vector_col)
-    rows = usable.count()
-    tiles = max(1, math.ceil(rows / block))
-    candidates = materialize(_blocks(usable.repartition(tiles, "id"), block).withColumn("tile", F.monotonically_increasing_id()))
-    asked = _blocks(usable_vectors(queries, id_col, vector_col), 512)
+    tiles = max(1, math.ceil(usable.count() / block))
+    candidates = materialize(_blocks(usable.repartition(tiles, "id"), block).withColumn("part", F.spark_partition_id()))
+    asked = materialize(_blocks(usable_vectors(queries, id_col, vector_col), QUERY_BLOCK))
     asked = asked.select("dim", *[F.col(c).alias(f"q_{c}") for c in asked.columns if c != "dim"])
-    pairs = candidates.select("tile", "dim").join(asked, "dim").join(candidates, ["tile", "dim"])
+    # Few candidates get a column for each block, so that all cores have work.
+    columns = math.ceil(tiles / min(CELL_CANDIDATES, max(1, tiles // 64)))
+    rows = max(1, math.ceil(asked.count() / cell_queries))
+    asked = asked.withColumn("row", F.pmod(F.xxhash64("q_ids"), F.lit(rows)).cast("int")).withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))))
+    candidates = candidates.withColumn("column", F.col("part") % columns).drop("part").withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
+    pairs = asked.join(candidates, ["dim", "row", "column"])
 
     def run(batches):
         for batch in batches:
