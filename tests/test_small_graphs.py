@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import PRIME
 from trisketch.operators import buckets, coloring, graph, triangles
 from trisketch.operators.skew import SkewPolicy
+from trisketch.plans import graph_jobs
 
 EDGE_SCHEMA = "graph_id int, src bigint, dst bigint"
 MAX = 9223372036854775807
@@ -157,6 +158,26 @@ def test_one_colour_rows_of_triples_equal_colour_classes(spark, params):
     assert per_edge.where("n != 3 or k != 3").count() == 0
 
 
+def test_estimates_read_off_stored_triangles_equal_those_from_edge_groups(spark, params):
+    rng = random.Random(8)
+    e = edges_of(spark, [(rng.randint(0, 40), rng.randint(0, 40)) for _ in range(500)])
+    stored = [triangles.stored_triangles(e), triangles.stored_orientation(e)]
+    sweeps = [sorted(buckets.estimate_sweep(e, graphs_of(spark), params, [1, 2, 3], 3, 9, oriented=o).collect()) for o in stored]
+    runs = [sorted(coloring.color_estimate_runs(e, graphs_of(spark), params, 2, 3, oriented=o).collect()) for o in stored]
+    assert sweeps[0] == sweeps[1] and runs[0] == runs[1] and sum(r.estimate for r in runs[0]) > 0
+
+
+def neighbour_lists(df):
+    """How often the plan of ``df`` gathers the neighbours of vertices."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("collect_list(struct(r")
+
+
+def test_estimates_beside_the_exact_count_find_triangles_once(spark, params):
+    e = edges_of(spark, [(1, 2), (2, 3), (1, 3)])
+    assert neighbour_lists(triangles.triangle_count(e, graphs_of(spark))) > 0
+    assert neighbour_lists(graph_jobs.single_graph_estimates(e.drop("graph_id"), params, 2, 3, 9)) == 0
+
+
 def test_bucket_assignment_ignores_row_order_and_direction(spark):
     pairs = [(i, i + 1) for i in range(200)]
     a = buckets.edge_buckets(edges_of(spark, pairs), 4, 11).collect()
