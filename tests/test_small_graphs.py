@@ -178,6 +178,11 @@ def test_estimates_beside_the_exact_count_find_triangles_once(spark, params):
     assert neighbour_lists(graph_jobs.single_graph_estimates(e.drop("graph_id"), params, 2, 3, 9)) == 0
 
 
+def test_accuracy_sweep_finds_triangles_once(spark, params):
+    e = edges_of(spark, [(1, 2), (2, 3), (1, 3)])
+    assert neighbour_lists(graph_jobs.accuracy_sweep_from(e, graphs_of(spark), params, [1, 2], 3, 9)) == 0
+
+
 def test_bucket_assignment_ignores_row_order_and_direction(spark):
     pairs = [(i, i + 1) for i in range(200)]
     a = buckets.edge_buckets(edges_of(spark, pairs), 4, 11).collect()
