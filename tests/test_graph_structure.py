@@ -87,6 +87,15 @@ def test_a_star_alone_suggests_nothing(spark):
     assert shared_neighbours(simple_graph(star), 2).count() == 0
 
 
+def test_vertices_that_share_only_hubs_are_not_all_paired(spark):
+    rows = [(1, hub, leaf) for hub in (1, 2) for leaf in range(10, 2010)] + [(1, 10, 11), (1, 10, 12)]
+    simple = simple_graph(spark.createDataFrame(rows, SCHEMA))
+    assert shared_neighbours(simple, 2).count() < 100_000
+    got = link_suggestions(spark.createDataFrame(rows, SCHEMA), 3, 2).where("vertex in (2, 10, 2009)").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, 2000, 1), (1, 10, 13, 2, 1), (1, 10, 14, 2, 2), (1, 10, 15, 2, 3),
+                                       (1, 2009, 10, 2, 1), (1, 2009, 11, 2, 2), (1, 2009, 12, 2, 3)]
+
+
 def plain_truss(rows):
     near, found = neighbours(rows), {}
     edges = {(g, u, v) for (g, u), others in near.items() for v in others if u < v}
