@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from array import array
@@ -11,12 +12,13 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from trisketch.llm.jobs import text_segmentations
 from trisketch.llm.packing import binary_pieces, pack_documents
 from trisketch.llm.quality_rules import fit_rules, labelled_sample
 from trisketch.llm.secret_scan import RULES, SecretRule, find_secrets, mask_secrets
-from trisketch.llm.segmentation import Segmenter, Vocabulary, decode_texts, segment_texts
+from trisketch.llm.segmentation import Segmenter, Vocabulary, decode_texts, piece_counts, segment_texts
 from trisketch.llm.simhash import simhash_groups
 from trisketch.llm.suffix_dedup import remove_repeats
 
@@ -186,3 +188,8 @@ def test_quality_rules_on_held_out_texts(spark):
     assert table.select(nothing.score(F.col("text"))).first()[0] == 0.5
 
 
+def test_pieces_are_counted_in_every_text(spark):
+    texts = [None, "", " ", "a ", "  two  spaces  ", "tab\tand\nline \u00e9\u4e2d"] + [f"text number {i}" for i in range(6000)]
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    want = np.bincount([piece for text in texts for piece in model.encode(text or "")], minlength=model.get_piece_size())
+    assert np.array_equal(np.frombuffer(piece_counts(docs(spark, texts)), np.int64), want)

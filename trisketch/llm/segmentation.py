@@ -17,6 +17,7 @@ import math
 import os
 import re
 from array import array
+from collections import Counter
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -30,8 +31,9 @@ from trisketch.llm.worker_memory import released
 SPACE = "▁"
 # Bytes that the remembered words of one Python worker may take.
 _CACHE_BYTES = 96 << 20
-# Texts from which the probabilities of pieces are estimated.
-SAMPLE_TEXTS = 5_000
+# Distinct words that a task counts before it encodes them.
+_COUNTED_WORDS = 200_000
+_WORD = re.compile(" +[^ ]*")
 _BATCH_BYTES = 4 << 20
 
 
@@ -84,25 +86,35 @@ def _vocabulary(model_path: str | None, counts: bytes | None = None) -> Vocabula
     return Vocabulary(_model_file(model_path), counts)
 
 
-def piece_counts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text", texts: int = SAMPLE_TEXTS) -> bytes:
-    """How often the model's own encoding uses each piece, in at most ``texts`` texts picked by a hash of their id.
+def piece_counts(docs: DataFrame, model_path: str | None = None, text_col: str = "text") -> bytes:
+    """How often the model's own encoding of all texts uses each piece.
 
-    One 64-bit integer per piece of the vocabulary, which bounds what reaches the driver.
+    No piece spans the start of a word, so every task encodes each distinct word
+    once and multiplies. The result has one 64-bit integer per piece of the
+    vocabulary, which bounds what reaches the driver.
     """
-    picked = docs.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(texts)
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id").select("text")
-
     def run(batches):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=_model_file(model_path))
-        counts = np.zeros(model.get_piece_size(), np.int64)
+        counts, words, space = np.zeros(model.get_piece_size(), np.int64), Counter(), model.piece_to_id(SPACE)
+
+        def settle():
+            for word, n in words.items():
+                # The model adds a space in front; a last word may be nothing else.
+                for piece in model.encode(word[1:]) or [space]:
+                    counts[piece] += n
+            words.clear()
+
         for batch in batches:
             for text in batch.column(0):
-                counts += np.bincount(np.array(model.encode(text.as_py() or ""), np.int64), minlength=len(counts))
+                words.update(_WORD.findall(" " + text.as_py()) if text.as_py() else ())
+                if len(words) > _COUNTED_WORDS:
+                    settle()
+        settle()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["piece", "n"])
 
-    found = sample.mapInArrow(run, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).orderBy("piece").collect()
+    found = docs.select(text_col).mapInArrow(run, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).orderBy("piece").collect()
     return array("q", [row["n"] for row in found]).tobytes()
 
 
@@ -199,13 +211,13 @@ def segment_texts(docs: DataFrame, model_path: str | None = None, n: int = 3, id
 
     A null or empty text has one segmentation without pieces. The model is
     ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` unless a path is
-    given. It has no probabilities, so these are estimated from the pieces of a
-    bounded sample of ``docs``. On sample prose the best segmentation is then
+    given. It has no probabilities, so these follow from how often its own
+    encoding of ``docs`` uses each piece. On sample prose the best segmentation is then
     the model's own encoding for 84 % of the running words.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    counts = piece_counts(docs, model_path, id_col, text_col) or None
+    counts = piece_counts(docs, model_path, text_col) or None
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches):
