@@ -159,17 +159,17 @@ def triangle_count(edges: DataFrame, graphs: DataFrame, policy: SkewPolicy = DEF
 def hub_triangle_share(edges: DataFrame, graphs: DataFrame, k: int, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """How many of each graph's triangles touch one of its ``k`` vertices of highest degree, ties included.
 
-    The triangles without a hub are counted on the graph that is left when the
-    hubs' edges go; the share is null for a graph without triangles.
+    All triangles are found once; those that no hub is a corner of are taken off
+    their number. The share is null for a graph without triangles.
     """
-    simple = simple_graph(edges)
-    hubs = top_degree_vertices(vertex_degrees(simple), k).select(GRAPH, "vertex")
-    rest = simple
-    for end in ("u", "v"):
-        rest = rest.join(hubs.withColumnRenamed("vertex", end), [GRAPH, end], "left_anti")
+    hubs = store_columns(top_degree_vertices(vertex_degrees(simple_graph(edges)), k).select(GRAPH, "vertex"))
+    oriented = stored_triangles(edges, policy)
+    rest = found_corners(oriented)
+    for corner in "abc":
+        rest = rest.join(hubs.withColumnRenamed("vertex", corner), [GRAPH, corner], "left_anti")
     n_hubs = hubs.groupBy(GRAPH).agg(F.count(F.lit(1)).alias("n_hubs"))
-    without = triangle_totals(closures(orient(rest, policy=policy)), [GRAPH]).withColumnRenamed("triangles", "_without")
-    out = triangle_count(edges, graphs, policy=policy).join(n_hubs, GRAPH, "left").join(without, GRAPH, "left").fillna({"n_hubs": 0, "_without": 0})
+    without = rest.groupBy(GRAPH).agg(F.count(F.lit(1)).alias("_without"))
+    out = triangle_count(edges, graphs, policy, oriented).join(n_hubs, GRAPH, "left").join(without, GRAPH, "left").fillna({"n_hubs": 0, "_without": 0})
     touching = F.col("triangles") - F.col("_without")
     return out.select(GRAPH, "n_hubs", "triangles", touching.alias("hub_triangles"),
                       F.when(F.col("triangles") > 0, touching / F.col("triangles")).alias("share"))
