@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.arc_to_warc import arc_records, convert_archives, read_payloads, sha1_digest
 from trisketch.llm.chat_examples import conversation_digests, prefix_examples, read_turns
-from trisketch.llm.vector_links import vector_groups
+from trisketch.llm.vector_links import LINES, calibrate, vector_groups
 from trisketch.llm.vector_search import nearest_vectors
 
 ODD = [None, [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [float("inf")] * 8, [1.0, 2.0], []]
@@ -63,6 +63,12 @@ def test_copies_of_a_vector_are_linked_without_pairing_them(spark):
     assert {tuple(r) for r in counts} == {(99_998, 0, 99_999), (0, 9, 1)}
 
 
+def test_vectors_meet_few_others_by_chance_in_any_table():
+    for count in (100, 50_000, 10**6, 10**9):
+        letters, words, _ = calibrate(64, count, 0.95, 0.99)
+        assert count / (2 * LINES) ** letters <= 64 and words <= 60
+
+
 def arc(version, records):
     """A made-up archive of one version."""
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",

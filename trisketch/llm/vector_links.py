@@ -1,16 +1,19 @@
-"""Near-duplicate vectors by counting collisions on many one-dimensional projections.
+"""Near-duplicate vectors by random words they share.
 
-Every vector is projected onto many random directions, and each projection is
-sorted. Vectors that are close land close together on every line, but so do
-others by chance; what tells them apart is how often. Around a vector, only the
-projections where it lies furthest out are searched, because few others are
-there. Pairs that meet in the window of several such projections are candidates,
-and their exact cosine decides.
+A random set of directions gives every vector a letter: the direction along which
+it lies furthest out, with its sign. Close vectors mostly get the same letter,
+others hardly ever. A word is a row of letters from different sets. Vectors that
+share one of several words are compared by a 64-bit sketch of signs first, then by
+8-bit codes that bound their cosine. Where the bounds leave it open, the exact
+cosine decides, so few pairs carry whole vectors.
+
+Words get longer as the table grows, so the number of vectors that share one by
+chance stays bounded, and the work grows with the vectors and their links.
 
 Equal vectors are merged into one before that, so copies never make pairs.
 
-How many meetings to ask for is calibrated: pairs exactly at the threshold are
-simulated, and the count is the largest that still finds the wanted share.
+How many words to take is calibrated: pairs exactly at the threshold are
+simulated, and there are enough words to find the wanted share of them.
 """
 
 from __future__ import annotations
@@ -22,86 +25,115 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from trisketch.llm.vector_search import finite_vectors
+from trisketch.llm.vector_search import finite_vectors, quantized
 from trisketch.operators.components import connected_components
 from trisketch.sources.workspace import materialize
 
 SEED = 11
-EXTREMES = 8
-LINES = 24  # times the square root of the number of vectors
+LINES = 64  # directions that a letter is chosen from
+CHANCE = 64  # vectors that may share a word by chance
+_SKETCH = 64
 _SIMULATED = 4000
 
 
-def directions(dim: int, count: int) -> np.ndarray:
-    """``count`` random directions; the same ones in every task."""
-    return np.random.default_rng([SEED, dim]).standard_normal((dim, count)).astype(np.float32)
+def directions(dim: int, letters: int) -> np.ndarray:
+    """Random directions for a sketch and for ``letters`` letters; the same ones in every task."""
+    return np.random.default_rng([SEED, dim]).standard_normal((dim, _SKETCH + letters * LINES), np.float32)
 
 
-def furthest_out(units: np.ndarray, lines: np.ndarray, extremes: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit vector, the ``extremes`` projections of largest size: signed line number from 1, and distance from the centre."""
-    on_lines = units.astype(np.float32) @ lines
-    size = np.abs(on_lines)
-    top = np.argpartition(-size, extremes - 1, axis=1)[:, :extremes]
-    return np.where(np.take_along_axis(on_lines, top, 1) < 0, -1 - top, 1 + top), np.take_along_axis(size, top, 1)
+def spell(vectors: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketch of each vector, one bit per sign, and its letters from 0 to twice ``LINES``."""
+    on_lines = vectors.astype(np.float32) @ lines
+    sketch = np.packbits(on_lines[:, :_SKETCH] > 0, axis=1).view(np.int64)[:, 0]
+    sets = on_lines[:, _SKETCH:].reshape(len(vectors), -1, LINES)
+    top = np.abs(sets).argmax(2)
+    return sketch, 2 * top + (np.take_along_axis(sets, top[:, :, None], 2)[:, :, 0] > 0)
 
 
-def calibrate(dim: int, count: int, cosine: float, extremes: int, recall: float) -> tuple[float, int]:
-    """Half-width of the window and the number of meetings that find ``recall`` of pairs at exactly ``cosine``."""
-    window = 2 * math.sqrt(2 - 2 * cosine)
+def calibrate(dim: int, count: int, cosine: float, recall: float) -> tuple[int, int, int]:
+    """Letters of a word, number of words, and differing sketch bits that find ``recall`` of pairs at exactly ``cosine`` among ``count`` vectors."""
     draw = np.random.default_rng(SEED)
-    lines, meetings = directions(dim, count), []
-    for _ in range(0, _SIMULATED, 500):
-        x, y = draw.standard_normal((2, 500, dim))
-        x /= np.linalg.norm(x, axis=1)[:, None]
-        y -= (x * y).sum(1)[:, None] * x
-        length = np.linalg.norm(y, axis=1)[:, None]
-        y = cosine * x + math.sqrt(1 - cosine ** 2) * np.divide(y, length, out=np.zeros_like(y), where=length > 0)
-        (a, u), (b, v) = furthest_out(x, lines, extremes), furthest_out(y, lines, extremes)
-        meetings.append(((a[:, :, None] == b[:, None]) & (np.abs(u[:, :, None] - v[:, None]) <= window)).sum((1, 2)))
-    return window, max(1, int(np.quantile(np.concatenate(meetings), 1 - recall, method="lower")))
-
-
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, extremes: int = EXTREMES, recall: float = 0.99) -> DataFrame:
+    x, y = draw.standard_normal((2, _SIMULATED, dim))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(1)[:, None] * x
+    length = np.linalg.norm(y, axis=1)[:, None]
+    y = cosine * x + math.sqrt(1 - cosine ** 2) * np.divide(y, length, out=np.zeros_like(y), where=length > 0)
+    lines = directions(dim, 16)
+    same = float((spell(x, lines)[1] == spell(y, lines)[1]).mean())
+    letters = max(1, math.ceil(math.log(max(count, 1) / CHANCE, 2 * LINES)))
+    # The sketch may lose a tenth of what may be missed, the words the rest.
+    missed, differ = 1 - recall, math.acos(cosine) / math.pi
+    words = math.ceil(math.log(0.9 * missed) / math.log(1 - min(same ** letters, 1 - 1e-9)))
+    chances = np.cumsum([math.comb(_SKETCH, k) * differ ** k * (1 - differ) ** (_SKETCH - k) for k in range(_SKETCH + 1)])
+    return letters, words, int(np.searchsorted(chances, 1 - 0.1 * missed))
+
+
+def _product(x: str, y: str) -> Column:
+    return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0), lambda s, p: s + p)
+
+
+def unit_blocks(batches):
+    """``(ids, vectors)`` as arrays of at most 1,024 rows of one dimension; vectors have length one."""
+    for batch in batches:
+        ids, dims, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+        for dim in np.unique(dims).tolist():
+            rows = np.flatnonzero(dims == dim)
+            for at in range(0, len(rows), 1024):
+                part = rows[at:at + 1024]
+                x = lists.take(pa.array(part)).flatten().to_numpy().reshape(-1, dim)
+                x = x / np.abs(x).max(1)[:, None]
+                yield ids[part], x / np.linalg.norm(x, axis=1)[:, None]
+
+
+def coded(batches):
+    """Vectors in 8-bit steps, with the size of a step and a bound on the length of what rounding lost."""
+    for ids, x in unit_blocks(batches):
+        codes, scale, lost = quantized(x)
+        ends = pa.array(np.arange(0, codes.size + 1, x.shape[1], dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(ends, pa.array(codes.ravel())), pa.array(scale), pa.array(lost)], ["id", "codes", "scale", "lost"])
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
     """``(a, b)`` with a < b for vectors whose cosine in double precision is at least ``cosine``.
 
-    ``vectors(id, vector)`` holds finite, non-zero vectors of doubles, each once.
-    No link is below the threshold; of those at it, about ``recall`` are found,
-    of closer ones more. The number of lines grows with the square root of the
-    number of vectors, which keeps each one's windows small.
+    ``vectors(id, vector)`` holds finite, non-zero vectors, each once. No link is
+    below the threshold; of those at it, about ``recall`` are found, of closer
+    ones more.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    usable = materialize(vectors.select("id", F.size("vector").alias("dim"), "vector", length.alias("length")))
-    sizes = usable.groupBy("dim").count().collect()  # one row per dimension in use
-    lines = {r["dim"]: max(4 * extremes, round(LINES * math.sqrt(r["count"]))) for r in sizes}
-    limits = {d: calibrate(d, n, cosine, extremes, recall) for d, n in lines.items()}
+    sized = vectors.select("id", F.size("vector").alias("dim"), F.col("vector").cast("array<double>").alias("vector"))
+    sizes = sized.groupBy("dim").count().collect()  # one row per dimension in use
+    plans = {r["dim"]: calibrate(r["dim"], r["count"], cosine, recall) for r in sizes}
 
     def run(batches):
-        known = {d: directions(d, n) for d, n in lines.items()}
-        for batch in batches:
-            ids, dims, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
-            for dim in np.unique(dims).tolist():
-                rows = np.flatnonzero(dims == dim)
-                x = lists.take(pa.array(rows)).flatten().to_numpy().reshape(-1, dim)
-                x = x / np.linalg.norm(x, axis=1)[:, None]
-                for at in range(0, len(rows), 1024):
-                    line, out = furthest_out(x[at:at + 1024], known[dim], extremes)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.repeat(ids[rows[at:at + 1024]], extremes)), pa.array(np.full(out.size, dim, np.int32)),
-                        pa.array(line.ravel().astype(np.int32)), pa.array(out.ravel().astype(np.float32))], ["id", "dim", "line", "out"])
-
-    placed = materialize(usable.select("id", "dim", "vector").mapInArrow(run, "id bigint, dim int, line int, out float"))
-
-    def by_dim(values: dict) -> Column:
-        return reduce(lambda c, d: c.when(F.col("dim") == d, F.lit(values[d])), values, F.when(F.lit(False), F.lit(None)))
-
-    other = placed.select("dim", "line", F.col("id").alias("b"), F.col("out").alias("out_b"))
-    met = placed.join(other, ["dim", "line"]).where((F.col("id") < F.col("b")) & (F.abs(F.col("out") - F.col("out_b")) <= by_dim({d: w for d, (w, _) in limits.items()})))
-    pairs = met.groupBy("dim", F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= by_dim({d: n for d, (_, n) in limits.items()}))
-    x = usable.select(F.col("id").alias("a"), F.col("vector").alias("va"), F.col("length").alias("la"))
-    y = usable.select(F.col("id").alias("b"), F.col("vector").alias("vb"), F.col("length").alias("lb"))
-    product = F.aggregate(F.zip_with("va", "vb", lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
-    return pairs.select("a", "b").join(x, "a").join(y, "b").where(product / (F.col("la") * F.col("lb")) >= cosine).select("a", "b").distinct()
+        known = {d: directions(d, letters * words) for d, (letters, words, _) in plans.items()}
+        for ids, x in unit_blocks(batches):
+            letters, words, _ = plans[x.shape[1]]
+            sketch, spelled = spell(x, known[x.shape[1]])
+            word = (spelled.reshape(-1, words, letters) @ (2 * LINES) ** np.arange(letters)) * words + np.arange(words)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(ids, words)), pa.array(np.full(word.size, x.shape[1], np.int32)),
+                pa.array(word.ravel()), pa.array(np.repeat(sketch, words))], ["id", "dim", "word", "sketch"])
+
+    placed = materialize(sized.mapInArrow(run, "id bigint, dim int, word bigint, sketch bigint"))
+    most = reduce(lambda c, d: c.when(F.col("dim") == d, F.lit(plans[d][2])), plans, F.when(F.lit(False), F.lit(None)))
+    other = placed.select("dim", "word", F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
+    met = placed.join(other, ["dim", "word"]).where((F.col("id") < F.col("b")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_b"))) <= most))
+    pairs = met.select(F.col("id").alias("a"), "b").distinct()
+
+    codes = sized.mapInArrow(coded, "id bigint, codes array<tinyint>, scale double, lost double")
+    ca, cb = (codes.select(F.col("id").alias(side), F.struct("codes", "scale", "lost").alias(f"c{side}")) for side in "ab")
+    about = _product("ca.codes", "cb.codes") * F.col("ca.scale") * F.col("cb.scale")
+    # The margin covers what rounding to codes lost on both sides.
+    margin = F.col("ca.lost") + F.col("cb.lost") + F.col("ca.lost") * F.col("cb.lost") + 1e-9
+    rated = pairs.join(ca, "a").join(cb, "b").select("a", "b", about.alias("about"), margin.alias("margin"))
+    likely = materialize(rated.where(F.col("about") + F.col("margin") >= cosine).select("a", "b", (F.col("about") - F.col("margin") >= cosine).alias("sure")))
+    x = vectors.select(F.col("id").alias("a"), F.col("vector").alias("va"))
+    y = vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb"))
+    lengths = F.sqrt(_product("va", "va")) * F.sqrt(_product("vb", "vb"))
+    checked = likely.where("not sure").join(x, "a").join(y, "b").where(_product("va", "vb") / lengths >= cosine)
+    return likely.where("sure").select("a", "b").unionAll(checked.select("a", "b"))
 
 
 def vector_groups(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -112,7 +144,10 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_i
     non-finite components) have no links and are their own component. Rows with
     one id count as one vector, the smallest if they differ.
     """
-    usable = materialize(finite_vectors(vectors, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")))
+    usable = finite_vectors(vectors, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+    if vectors.schema[vector_col].dataType.elementType == FloatType():  # half the size, nothing lost
+        usable = usable.withColumn("vector", F.col("vector").cast("array<float>"))
+    usable = materialize(usable)
     distinct = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     links = materialize(link_vectors(distinct.select("id", "vector"), cosine))
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
