@@ -5,8 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
+from trisketch.operators import components
 from trisketch.operators.components import component_report
 from trisketch.plans.line_jobs import edge_text_triangle_job
+from trisketch.sources.workspace import store_columns
 
 
 def plain_report(rows):
@@ -51,3 +55,27 @@ def test_edge_text_alone_and_in_its_folder(spark, tiny_dir, tmp_path):
     assert found == {"a b+c.csv": (4, 2, 1, 2, 1, 1), "empty.csv": (0, 0, 1, 2, 0, 0)}
     alone = edge_text_triangle_job(spark, str(tmp_path / "a b+c.csv"), params, colors=1, runs=2).collect()
     assert [tuple(r) for r in alone] == [("a b+c.csv", *found["a b+c.csv"])]
+
+
+def test_ids_that_are_hashes_of_others_stay_apart(spark):
+    hashes = [r[0] for r in spark.range(6).select(F.xxhash64("id")).collect()]
+    twice = [r[0] for r in spark.range(6).select(F.xxhash64(F.xxhash64("id"))).collect()]
+    rows = [(1, x, y) for piece in (range(6), hashes, twice) for x, y in itertools.pairwise(piece)]
+    found = component_report(spark.createDataFrame(rows, "graph_id int, src bigint, dst bigint"))
+    assert sorted(map(tuple, found.collect())) == plain_report(rows)
+
+
+def test_later_rounds_carry_few_links(spark, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(store_columns(df))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "store_columns", store)
+    rng = random.Random(2)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(1500)]
+    labels = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert labels.count() == len({v for link in links if link[0] != link[1] for v in link})
+    rows = [df.count() for df in stored if df.columns == ["a", "b"]]
+    assert sum(rows[1:]) < rows[0]
