@@ -12,6 +12,7 @@ from trisketch.functions.hashing import PRIME
 from trisketch.operators import buckets, coloring, graph, triangles
 from trisketch.operators.skew import SkewPolicy
 from trisketch.plans import graph_jobs
+from trisketch.sources.workspace import store_columns
 
 EDGE_SCHEMA = "graph_id int, src bigint, dst bigint"
 MAX = 9223372036854775807
@@ -196,3 +197,10 @@ def test_plans_stay_in_the_jvm(spark, params):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_stored_orientation_gathers_neighbours_once(spark):
+    e = edges_of(spark, list(itertools.combinations(range(6), 2)))
+    found = triangles.closures(triangles.stored_orientation(e))
+    assert neighbour_lists(found) == 0 and found.agg(F.sum(F.size("common"))).first()[0] == 20
+    assert neighbour_lists(triangles.triangle_list(e, keep=store_columns)) == 0
