@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duckdb_result
+from trisketch.operators.graph import simple_graph
 from trisketch.plans import graph_store, line_jobs as jobs
 from trisketch.plans import line_sql as sql
 
@@ -72,3 +73,9 @@ def test_shuffled_lines_keep_every_line(spark, small_dir, tmp_path):
     # The written text holds each graph's lines in position order.
     written = spark.read.option("lineSep", "\n").text(str(tmp_path / "s")).where(F.col("graph_id") == 4).collect()
     assert [r.value for r in written] == list(got[got.graph_id == 4].sort_values("position").value)
+
+
+def test_merged_lines_are_parsed_once(spark, tiny_dir):
+    parsed = simple_graph(graph_store._edges_of_lines(spark, tiny_dir))
+    assert parsed.count() > 0
+    assert "value" not in parsed._jdf.queryExecution().optimizedPlan().toString()

@@ -22,7 +22,7 @@ from trisketch.operators.triangle_updates import added_triangles
 from trisketch.operators.triangles import closures, orient, triangle_totals
 from trisketch.sources import edge_lines as lines_src
 from trisketch.sources.tables import load_table, stored_table
-from trisketch.sources.workspace import fresh_dir, materialize
+from trisketch.sources.workspace import fresh_dir, store_columns
 
 KEYS = ["graph_id", "u", "v"]
 
@@ -50,12 +50,17 @@ def merge_edges(spark: SparkSession, path: str, edges: DataFrame) -> bool:
     return True
 
 
+def _edges_of_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed edge-file lines, stored: conditions on their ends would otherwise parse each line several times."""
+    lines = load_table(spark, folder, "edge_lines").select("line_id", "graph_id", "value")
+    return store_columns(lines_src.read_edge_lines(lines).select("graph_id", "src", "dst"))
+
+
 def merge_edges_into_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store the simple graph of ``edges``, merge the parsed edge-file lines into it, return the table."""
     path = out_dir or fresh_dir(spark, "graph-table")
     merge_edges(spark, path, load_table(spark, folder, "edges").select("graph_id", "src", "dst"))
-    lines = load_table(spark, folder, "edge_lines").select("line_id", "graph_id", "value")
-    merge_edges(spark, path, lines_src.read_edge_lines(lines).select("graph_id", "src", "dst"))
+    merge_edges(spark, path, _edges_of_lines(spark, folder))
     return read_graph_table(spark, path)
 
 
@@ -71,9 +76,9 @@ def update_triangle_counts(spark: SparkSession, path: str, edges: DataFrame) ->
     """
     stored, merge = read_graph_table(spark, f"{path}/edges"), _next_merge(spark, f"{path}/edges")
     cleaned = graph.simple_graph(edges)
-    new = materialize(cleaned if stored is None else cleaned.join(stored, KEYS, "left_anti"))
+    new = store_columns(cleaned if stored is None else cleaned.join(stored, KEYS, "left_anti"))
     if not new.isEmpty():
-        added = triangle_totals(closures(orient(new)), ["graph_id"]) if stored is None else added_triangles(stored, new)
+        added = triangle_totals(closures(orient(new, keep=store_columns)), ["graph_id"]) if stored is None else added_triangles(stored, new)
         sizes = new.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_new_edges"))
         changes = sizes.join(added.withColumnRenamed("triangles", "triangles_added"), "graph_id", "left").fillna({"triangles_added": 0})
         changes.write.mode("overwrite").parquet(f"{path}/triangles/merge={merge}")
@@ -95,6 +100,5 @@ def triangle_count_update(spark: SparkSession, folder: str, out_dir: str | None
     """Store the graphs of ``edges`` with their triangle counts, merge the edge-file lines and report what these changed."""
     path = out_dir or fresh_dir(spark, "triangle-store")
     update_triangle_counts(spark, path, load_table(spark, folder, "edges").select("graph_id", "src", "dst"))
-    lines = load_table(spark, folder, "edge_lines").select("line_id", "graph_id", "value")
-    report = update_triangle_counts(spark, path, lines_src.read_edge_lines(lines).select("graph_id", "src", "dst"))
+    report = update_triangle_counts(spark, path, _edges_of_lines(spark, folder))
     return graph.per_graph(load_table(spark, folder, "graphs"), report, {c: 0 for c in report.columns[1:]})
