@@ -65,3 +65,11 @@ def test_stability_holds_the_quartiles_of_the_runs(spark, small_dir):
             assert list(r)[3:] == pytest.approx(np.quantile(runs[r["graph_id"]], [0, 0.25, 0.5, 0.75, 1]).tolist())
         else:
             assert len(set(list(r)[3:])) == 1
+
+
+def test_single_graph_report_shares_the_simple_graph(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 2), (3, 4), (5, 5), (None, 1)], "src bigint, dst bigint")
+    report = jobs.single_graph_report(edges)
+    assert [tuple(r) for r in report.collect()] == [(6, 4, 4, 3, 1)]
+    # Only the count of raw rows still reads them.
+    assert "least(src" not in report._jdf.queryExecution().optimizedPlan().toString()
