@@ -9,16 +9,18 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from trisketch.llm import segmentation
 from trisketch.llm.jobs import text_segmentations
 from trisketch.llm.packing import binary_pieces, pack_documents
 from trisketch.llm.quality_rules import fit_rules, labelled_sample
 from trisketch.llm.secret_scan import RULES, SecretRule, find_secrets, mask_secrets
-from trisketch.llm.segmentation import Segmenter, Vocabulary, decode_texts, piece_counts, segment_texts
+from trisketch.llm.segmentation import Segmenter, Vocabulary, best_segmentations, decode_texts, piece_counts, segment_texts
 from trisketch.llm.simhash import simhash_groups
 from trisketch.llm.suffix_dedup import remove_repeats
 
@@ -163,6 +165,31 @@ def test_segmentations_are_the_best_and_decode_to_the_text(spark):
     assert {(r["id"], r["rank"]) for r in rows} >= {(0, 1), (1, 1), (2, 1), (2, 2)}
 
 
+def test_distinct_words_are_searched_together(monkeypatch):
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(5)
+    words = ["".join(draw.choices(["th", "er", "ou", "ing", "st", "a", "é", ".", "\n"], k=draw.randint(1, 6))) for _ in range(3000)]
+    texts = [" ".join(words), None, "", " ", "a\0b  €𐍈 " + "long" * 40, "▁ x ▁▁"]
+    alone = []
+
+    def search(word, *rest):
+        alone.append(word)
+        return best_segmentations(word, *rest)
+
+    monkeypatch.setattr(segmentation, "best_segmentations", search)
+    monkeypatch.setattr(segmentation, "_BLOCK_CHARS", 5000)
+    found = list(Segmenter(vocabulary, 3).segment_all(pa.array(texts)))
+    assert len(alone) < len(set(words)) / 2
+    for text, got in zip(texts, found):
+        shown = "▁" + text.replace(" ", "▁") if text else ""
+        best = [best_segmentations(word, vocabulary, 2) for word in re.findall("▁+[^▁]*", shown)]
+        assert got[0][1] == b"".join(array("I", b[0][1]).tobytes() for b in best)
+        assert np.isclose(got[0][0], sum(b[0][0] for b in best))
+        if len(got) > 1:
+            assert np.isclose(got[0][0] - got[1][0], min(b[0][0] - b[1][0] for b in best if len(b) > 1))
+        assert all(vocabulary.decode(np.frombuffer(ids, "<u4").tolist()) == (text or "").replace("▁", " ") for _, ids in got)
+
+
 def test_stored_segmentations_decode_to_the_texts(spark, tmp_path):
     texts = ["the house  is\non €𐍈", "", " a b ", "x\ufffd\u00a0é"]
     table = docs(spark, texts)

@@ -6,8 +6,9 @@ extends partial segmentations from the end; the forward score is exactly what
 the missing part can still reach, so complete segmentations come out best first.
 
 No piece spans the start of a word, so the lattice of a text is a chain of word
-lattices. Each distinct word is searched once per task, and only the words whose
-second choice costs least can differ in the n best segmentations of the text.
+lattices. The best and second best score of all distinct words of many texts are
+found together, a character at a time. Only the words whose second choice costs
+least can differ in the n best segmentations of a text; those are searched by themselves.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import re
 from array import array
-from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +31,16 @@ from pyspark.sql import types as T
 from trisketch.llm.worker_memory import released
 
 SPACE = "▁"
-# Bytes that the remembered words of one Python worker may take.
-_CACHE_BYTES = 96 << 20
-# Distinct words that a task counts before it encodes them.
-_COUNTED_WORDS = 200_000
-_WORD = re.compile(" +[^ ]*")
+# Bytes of text whose words are handled together, and of pieces in one batch of results.
+_TEXT_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
+# Characters of distinct words searched together. Longer words are searched one by one, and so are words with choices closer than this.
+_BLOCK_CHARS = 1 << 19
+_LONG_WORD = 64
+_TIE = 1e-9
+# A character takes 21 bits; this one does not exist.
+_CHAR_BITS = 21
+_NO_CHAR = (1 << _CHAR_BITS) - 1
 
 
 class Vocabulary:
@@ -68,12 +74,62 @@ class Vocabulary:
         """Every beginning of a piece, with score and id where it is a piece: a search stops where none goes on."""
         return {p[:i]: None for p in self.pieces for i in range(1, len(p))} | {p: (s, (i,)) for p, (s, i) in self.pieces.items()}
 
-    def words(self, text: str) -> list[str]:
-        """The text with visible spaces, cut in front of every run of spaces."""
-        return re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", SPACE + text.replace(" ", SPACE)) if text else []
+    @cached_property
+    def tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The beginnings of pieces as nodes 1, 2, ...: sorted keys of parent node and last character; scores and ids by node.
+
+        A node where no piece ends has the score -inf, and so has node 0, the empty beginning.
+        """
+        starts = sorted({p[:i] for p in self.pieces for i in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        node = {"": 0} | {p: i for i, p in enumerate(starts, 1)}
+        found = [self.pieces.get(p, (-math.inf, 0)) for p in ["", *starts]]
+        keys = np.array([node[p[:-1]] << _CHAR_BITS | ord(p[-1]) for p in starts])
+        return keys, np.array([s for s, _ in found]), np.array([i for _, i in found], np.uint32)
+
+    @cached_property
+    def spelled(self) -> pa.Array:
+        """The bytes of every piece by its id, null for ids that stand for no text."""
+        return pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)], pa.binary())
 
     def decode(self, ids) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8").replace(SPACE, " ")[1:]
+        return self.decode_all([array("I", ids).tobytes()])[0].as_py()
+
+    def decode_all(self, codes: list[bytes | None]) -> pa.Array:
+        """The texts of many segmentations, given as little-endian 32-bit integers."""
+        ends = np.cumsum([0, *(len(c or b"") // 4 for c in codes)])
+        pieces = self.spelled.take(pa.array(np.frombuffer(b"".join(c or b"" for c in codes), "<u4")))
+        if pieces.null_count:
+            raise ValueError("an id stands for no piece of text")
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"").cast(pa.string())
+        texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), 1)
+        return pc.if_else(pa.array([c is not None for c in codes], pa.bool_()), texts, None)
+
+
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``_TEXT_BYTES`` of text, at least one row each."""
+    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(batch):
+        done = sizes[first - 1] if first else 0
+        after = max(first + 1, int(np.searchsorted(sizes, done + _TEXT_BYTES, "right")))
+        yield batch.slice(first, after - first)
+        first = after
+
+
+def cut_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words of texts with visible spaces, cut in front of every run of spaces.
+
+    The second array numbers the words of all texts in order, the first tells where each text starts there.
+    """
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    space = SPACE.encode()
+    shown = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", pc.binary_join_element_wise(space, pc.replace_substring(texts, b" ", space), b""))
+    # No text in UTF-8 holds the byte 255. What stands before the first one is empty.
+    cut = pc.split_pattern(pc.replace_substring_regex(shown, b"(?:" + space + b")+", b"\xff\\0"), b"\xff")
+    words = cut.flatten().dictionary_encode()
+    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+    numbers = np.delete(words.indices.to_numpy(), starts[:-1])
+    return words.dictionary.cast(pa.string()).to_pylist(), starts - np.arange(len(starts)), numbers
 
 
 def _model_file(model_path: str | None) -> str:
@@ -89,30 +145,25 @@ def _vocabulary(model_path: str | None, counts: bytes | None = None) -> Vocabula
 def piece_counts(docs: DataFrame, model_path: str | None = None, text_col: str = "text") -> bytes:
     """How often the model's own encoding of all texts uses each piece.
 
-    No piece spans the start of a word, so every task encodes each distinct word
-    once and multiplies. The result has one 64-bit integer per piece of the
+    No piece spans the start of a word, so each distinct word of many texts is
+    encoded once and multiplied. The result has one 64-bit integer per piece of the
     vocabulary, which bounds what reaches the driver.
     """
     def run(batches):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=_model_file(model_path))
-        counts, words, space = np.zeros(model.get_piece_size(), np.int64), Counter(), model.piece_to_id(SPACE)
-
-        def settle():
-            for word, n in words.items():
-                # The model adds a space in front; a last word may be nothing else.
-                for piece in model.encode(word[1:]) or [space]:
-                    counts[piece] += n
-            words.clear()
-
+        counts, space = np.zeros(model.get_piece_size(), np.int64), [model.piece_to_id(SPACE)]
         for batch in batches:
-            for text in batch.column(0):
-                words.update(_WORD.findall(" " + text.as_py()) if text.as_py() else ())
-                if len(words) > _COUNTED_WORDS:
-                    settle()
-        settle()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["piece", "n"])
+            for part in text_slices(batch, 0):
+                words, _, numbers = cut_words(part.column(0))
+                often = np.bincount(numbers, minlength=len(words))
+                # The model adds a space in front; a last word may be nothing else.
+                codes = [ids or space for ids in model.encode([word[1:] for word in words], num_threads=1)]
+                sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+                pieces = np.fromiter(chain.from_iterable(codes), np.int64, sizes.sum())
+                counts += np.bincount(pieces, np.repeat(often, sizes), len(counts)).astype(np.int64)
+        yield released(pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["piece", "n"]))
 
     found = docs.select(text_col).mapInArrow(run, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).orderBy("piece").collect()
     return array("q", [row["n"] for row in found]).tobytes()
@@ -149,61 +200,106 @@ def best_segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[
     return results
 
 
+def _search_block(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word: its best score, what the second choice costs, and the number of pieces; then the ids of all words."""
+    keys, scores, ids = vocabulary.tree
+    sizes = np.array([len(w) if len(w) <= _LONG_WORD else 0 for w in words])
+    ends = np.cumsum(sizes + 1) - 1
+    text = np.frombuffer("".join(w + " " if n else " " for w, n in zip(words, sizes)).encode("utf-32-le"), "<u4").astype(np.int64)
+    text[ends] = _NO_CHAR
+    # Nodes reached from every character, by the number of characters after it.
+    at, node, reached = np.arange(len(text)), 0, []
+    while len(at):
+        wanted = node << _CHAR_BITS | text[at + len(reached)]
+        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        hit = keys[place] == wanted
+        at, node = at[hit], place[hit] + 1
+        reached.append(np.zeros(len(text), np.int32))
+        reached[-1][at] = node
+    # The two best scores from every character to the end of its word, last characters first.
+    best, second, step = np.full(len(text), -math.inf), np.full(len(text), -math.inf), np.zeros(len(text), np.int64)
+    best[ends] = 0
+    longest_first = ends[np.argsort(-sizes, kind="stable")]
+    for left in range(1, sizes.max() + 1):
+        here = longest_first[:np.count_nonzero(sizes >= left)] - left
+        one, two, taken = np.full(len(here), -math.inf), np.full(len(here), -math.inf), np.zeros(len(here), np.int64)
+        for more, nodes in enumerate(reached[:left]):
+            own, rest = scores[nodes[here]], here + more + 1
+            new = own + best[rest]
+            two = np.maximum(np.maximum(two, own + second[rest]), np.minimum(one, new))
+            taken[new > one] = more
+            one = np.maximum(one, new)
+        best[here], second[here], step[here] = one, two, taken
+    starts = ends - sizes
+    total, gaps = best[starts], np.full(len(words), math.inf)
+    np.subtract(total, second[starts], out=gaps, where=second[starts] > -math.inf)
+    # Choices that are equal but for rounding, characters without a piece, and long words.
+    alone = {i: best_segmentations(words[i], vocabulary, 2) for i in np.flatnonzero((gaps < _TIE) | (total == -math.inf) | (sizes == 0)).tolist()}
+    for i, found in alone.items():
+        total[i], gaps[i] = found[0][0], found[0][0] - found[1][0] if len(found) > 1 else math.inf
+    word = np.setdiff1d(np.arange(len(words)), list(alone))
+    at, steps, lengths = starts[word], [], np.zeros(len(words), np.int64)
+    table = np.stack(reached)
+    while len(word):
+        steps.append((word, ids[table[step[at], at]]))
+        lengths[word] += 1
+        at = at + step[at] + 1
+        word, at = word[at < ends[word]], at[at < ends[word]]
+    for i, found in alone.items():
+        lengths[i] = len(found[0][1])
+    first = np.cumsum(lengths) - lengths
+    codes = np.zeros(lengths.sum(), np.uint32)
+    for nth, (word, found) in enumerate(steps):
+        codes[first[word] + nth] = found
+    for i, found in alone.items():
+        codes[first[i]:first[i] + lengths[i]] = found[0][1]
+    return total, gaps, lengths, codes
+
+
+def search_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Of every word: its best score, what the second choice costs, and the ids of the best."""
+    block = np.cumsum([min(len(w), _LONG_WORD) + 1 for w in words]) // _BLOCK_CHARS
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
+    total, gaps, lengths, codes = map(np.concatenate, zip(*(_search_block(words[a:b], vocabulary) for a, b in zip(edges, edges[1:]))))
+    return total, gaps, pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(codes))
+
+
 class Segmenter:
-    """n-best segmentations of whole texts with a cache of words."""
+    """n-best segmentations of whole texts."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
-        self._forget()
-
-    def _forget(self):
-        self.place: dict[str, int] = {}
-        self.scores, self.gaps, self.codes = array("d"), array("d"), []
-        self.size = 0
-
-    def _learn(self, words: set[str]):
-        if self.size > _CACHE_BYTES:
-            self._forget()
-        for word in words:
-            if word in self.place:
-                continue
-            found = best_segmentations(word, self.vocabulary, min(self.n, 2))
-            self.place[word] = len(self.place)
-            self.scores.append(found[0][0])
-            self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
-            self.codes.append(array("I", found[0][1]).tobytes())
-            self.size += 280 + 2 * len(word) + len(self.codes[-1])
 
     def __call__(self, text: str) -> list[tuple[float, bytes]]:
         """At most ``n`` (score, ids as little-endian 32-bit integers), best first."""
-        words = self.vocabulary.words(text)
-        if not words:
-            return [(0.0, b"")]
-        try:
-            places = list(map(self.place.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            places = list(map(self.place.__getitem__, words))
-        parts = list(map(self.codes.__getitem__, places))
-        rows = np.array(places)
-        total, gaps = float(np.frombuffer(self.scores)[rows].sum()), np.frombuffer(self.gaps)[rows]
-        open_to_change = np.argpartition(gaps, self.n - 2)[:self.n - 1] if 1 < self.n <= len(gaps) else np.arange(len(gaps) if self.n > 1 else 0)
-        changes = [(0.0, ())]
-        for at in sorted(open_to_change.tolist()):
-            if gaps[at] == math.inf:
-                continue
-            choices = best_segmentations(words[at], self.vocabulary, self.n)
-            options = [(choices[0][0] - s, ((at, ids),) if k else ()) for k, (s, ids) in enumerate(choices)]
-            changes = heapq.nsmallest(self.n, ((a + b, x + y) for a, x in changes for b, y in options))
-        results = []
-        for loss, change in changes:
-            mine = parts
-            if change:
-                mine = parts.copy()
-                for at, ids in change:
-                    mine[at] = array("I", ids).tobytes()
-            results.append((total - loss, b"".join(mine)))
-        return results
+        return next(self.segment_all(pa.array([text], pa.string())))
+
+    def segment_all(self, texts: pa.Array) -> Iterator[list[tuple[float, bytes]]]:
+        """The segmentations of every text. A null or empty one has a single segmentation without pieces."""
+        words, starts, numbers = cut_words(texts)
+        scores, gaps, codes = search_words(words, self.vocabulary)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(codes).to_numpy()[numbers])]) * 4
+        ids = memoryview(codes.take(pa.array(numbers)).flatten().to_numpy()).cast("B")
+        choices = lru_cache(maxsize=None)(lambda word: best_segmentations(words[word], self.vocabulary, self.n))
+        for first, after in zip(starts.tolist(), starts[1:].tolist()):
+            mine = numbers[first:after]
+            costs = gaps[mine]
+            open_to_change = np.argpartition(costs, self.n - 2)[:self.n - 1] if 1 < self.n <= len(costs) else np.arange(len(costs) if self.n > 1 else 0)
+            changes = [(0.0, ())]
+            for at in sorted(open_to_change.tolist()):
+                if costs[at] == math.inf:
+                    continue
+                found = choices(int(mine[at]))
+                options = [(found[0][0] - s, ((first + at, ids),) if k else ()) for k, (s, ids) in enumerate(found)]
+                changes = heapq.nsmallest(self.n, ((a + b, x + y) for a, x in changes for b, y in options))
+            total, results = float(scores[mine].sum()), []
+            for loss, change in changes:
+                parts, done = [], ends[first]
+                for at, other in change:
+                    parts += [ids[done:ends[at]], array("I", other)]
+                    done = ends[at + 1]
+                results.append((total - loss, b"".join([*parts, ids[done:ends[after]]])))
+            yield results
 
 
 def segment_texts(docs: DataFrame, model_path: str | None = None, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,15 +317,14 @@ def segment_texts(docs: DataFrame, model_path: str | None = None, n: int = 3, id
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        segment = Segmenter(_vocabulary(model_path, counts), n)
-        for batch in batches:
+        segmenter = Segmenter(_vocabulary(model_path, counts), n)
+        for part in (part for batch in batches for part in text_slices(batch, 1)):
             rows, size = [], 0
-            for i, (key, text) in enumerate(zip(batch.column(0), batch.column(1))):
-                found = segment(text.as_py() or "")
+            for i, (key, found) in enumerate(zip(part.column(0), segmenter.segment_all(part.column(1)))):
                 rows += [(key.as_py(), rank, score, ids) for rank, (score, ids) in enumerate(found, 1)]
                 size += sum(len(ids) for _, ids in found)
-                if size > _BATCH_BYTES or i == len(batch) - 1:
-                    types = [batch.schema.field(0).type, pa.int32(), pa.float64(), pa.binary()]
+                if size > _BATCH_BYTES or i == len(part) - 1:
+                    types = [part.schema.field(0).type, pa.int32(), pa.float64(), pa.binary()]
                     out = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", "rank", "score", "ids"])
                     rows, size = [], 0
                     yield released(out)
@@ -247,17 +342,16 @@ def decode_texts(rows: DataFrame, model_path: str | None = None, ids_col: str =
     schema = T.StructType([*others, T.StructField(text_col, T.StringType())])
 
     def run(batches):
-        decode = _vocabulary(model_path).decode
+        vocabulary = _vocabulary(model_path)
         for batch in batches:
-            texts, size, first = [], 0, 0
+            codes, size, first = [], 0, 0
             for after, value in enumerate(batch.column(len(others)), 1):
-                ids = value.as_py()
-                texts.append(None if ids is None else decode(memoryview(ids).cast("I")))
-                size += len(ids or b"")
+                codes.append(value.as_py())
+                size += len(codes[-1] or b"")
                 if size > _BATCH_BYTES or after == len(batch):
                     done = batch.slice(first, after - first)
-                    out = pa.RecordBatch.from_arrays([*done.columns[:-1], pa.array(texts, pa.string())], schema.names)
-                    texts, size, first = [], 0, after
+                    out = pa.RecordBatch.from_arrays([*done.columns[:-1], vocabulary.decode_all(codes)], schema.names)
+                    codes, size, first = [], 0, after
                     yield released(out)
 
     return rows.select(*[F.col(f"`{f.name}`") for f in others], F.col(f"`{ids_col}`")).mapInArrow(run, schema)
