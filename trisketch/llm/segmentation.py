@@ -32,10 +32,10 @@ from trisketch.llm.worker_memory import released
 
 SPACE = "▁"
 # Bytes of text whose words are handled together, and of pieces in one batch of results.
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 8 << 20
 _BATCH_BYTES = 4 << 20
 # Characters of distinct words searched together. Longer words are searched one by one, and so are words with choices closer than this.
-_BLOCK_CHARS = 1 << 19
+_BLOCK_CHARS = 1 << 16
 _LONG_WORD = 64
 _TIE = 1e-9
 # A character takes 21 bits; this one does not exist.
@@ -79,10 +79,12 @@ class Vocabulary:
         """The beginnings of pieces as nodes 1, 2, ...: sorted keys of parent node and last character; scores and ids by node.
 
         A node where no piece ends has the score -inf, and so has node 0, the empty beginning.
+        Characters that are a single byte count as pieces.
         """
-        starts = sorted({p[:i] for p in self.pieces for i in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        pieces = {chr(b): (self.byte_score, self.byte_ids[b]) for b in range(128)} | self.pieces
+        starts = sorted({p[:i] for p in pieces for i in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
         node = {"": 0} | {p: i for i, p in enumerate(starts, 1)}
-        found = [self.pieces.get(p, (-math.inf, 0)) for p in ["", *starts]]
+        found = [pieces.get(p, (-math.inf, 0)) for p in ["", *starts]]
         keys = np.array([node[p[:-1]] << _CHAR_BITS | ord(p[-1]) for p in starts])
         return keys, np.array([s for s, _ in found]), np.array([i for _, i in found], np.uint32)
 
@@ -116,7 +118,7 @@ def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         first = after
 
 
-def cut_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words of texts with visible spaces, cut in front of every run of spaces.
 
     The second array numbers the words of all texts in order, the first tells where each text starts there.
@@ -129,7 +131,7 @@ def cut_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words = cut.flatten().dictionary_encode()
     starts = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
     numbers = np.delete(words.indices.to_numpy(), starts[:-1])
-    return words.dictionary.cast(pa.string()).to_pylist(), starts - np.arange(len(starts)), numbers
+    return words.dictionary.cast(pa.string()), starts - np.arange(len(starts)), numbers
 
 
 def _model_file(model_path: str | None) -> str:
@@ -159,7 +161,7 @@ def piece_counts(docs: DataFrame, model_path: str | None = None, text_col: str =
                 words, _, numbers = cut_words(part.column(0))
                 often = np.bincount(numbers, minlength=len(words))
                 # The model adds a space in front; a last word may be nothing else.
-                codes = [ids or space for ids in model.encode([word[1:] for word in words], num_threads=1)]
+                codes = [ids or space for ids in model.encode([word[1:] for word in words.to_pylist()], num_threads=1)]
                 sizes = np.fromiter(map(len, codes), np.int64, len(codes))
                 pieces = np.fromiter(chain.from_iterable(codes), np.int64, sizes.sum())
                 counts += np.bincount(pieces, np.repeat(often, sizes), len(counts)).astype(np.int64)
@@ -200,50 +202,53 @@ def best_segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[
     return results
 
 
-def _search_block(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _search_block(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every word: its best score, what the second choice costs, and the number of pieces; then the ids of all words."""
     keys, scores, ids = vocabulary.tree
-    sizes = np.array([len(w) if len(w) <= _LONG_WORD else 0 for w in words])
+    sizes = pc.utf8_length(words).to_numpy()
+    short = pc.if_else(pa.array(sizes > _LONG_WORD), "", words)
+    sizes = np.where(sizes > _LONG_WORD, 0, sizes)
     ends = np.cumsum(sizes + 1) - 1
-    text = np.frombuffer("".join(w + " " if n else " " for w, n in zip(words, sizes)).encode("utf-32-le"), "<u4").astype(np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(short)], pa.int32()), short), " ")[0].as_py() + " "
+    text = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
     text[ends] = _NO_CHAR
-    # Nodes reached from every character, by the number of characters after it.
-    at, node, reached = np.arange(len(text)), 0, []
+    left = (np.repeat(ends, sizes + 1) - np.arange(len(text))).astype(np.uint8)
+    # The pieces of one, two, ... characters that start anywhere, by how many characters are left in the word.
+    at, node, pieces = np.arange(len(text)), 0, []
     while len(at):
-        wanted = node << _CHAR_BITS | text[at + len(reached)]
+        wanted = node << _CHAR_BITS | text[at + len(pieces)]
         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         hit = keys[place] == wanted
         at, node = at[hit], place[hit] + 1
-        reached.append(np.zeros(len(text), np.int32))
-        reached[-1][at] = node
+        whole = np.flatnonzero(scores[node] > -math.inf)
+        whole = whole[np.argsort(left[at[whole]], kind="stable")]
+        pieces.append((at[whole], node[whole], scores[node[whole]], np.searchsorted(left[at[whole]], np.arange(_LONG_WORD + 2)).tolist()))
     # The two best scores from every character to the end of its word, last characters first.
-    best, second, step = np.full(len(text), -math.inf), np.full(len(text), -math.inf), np.zeros(len(text), np.int64)
+    best, second = np.full(len(text), -math.inf), np.full(len(text), -math.inf)
+    step, taken = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
     best[ends] = 0
-    longest_first = ends[np.argsort(-sizes, kind="stable")]
-    for left in range(1, sizes.max() + 1):
-        here = longest_first[:np.count_nonzero(sizes >= left)] - left
-        one, two, taken = np.full(len(here), -math.inf), np.full(len(here), -math.inf), np.zeros(len(here), np.int64)
-        for more, nodes in enumerate(reached[:left]):
-            own, rest = scores[nodes[here]], here + more + 1
-            new = own + best[rest]
-            two = np.maximum(np.maximum(two, own + second[rest]), np.minimum(one, new))
-            taken[new > one] = more
-            one = np.maximum(one, new)
-        best[here], second[here], step[here] = one, two, taken
+    for now in range(1, sizes.max() + 1):
+        for length, (starts, nodes, own, bounds) in enumerate(pieces[:now], 1):
+            part = slice(bounds[now], bounds[now + 1])
+            here, old = starts[part], best[starts[part]]
+            new = own[part] + best[here + length]
+            second[here] = np.maximum(np.maximum(second[here], own[part] + second[here + length]), np.minimum(old, new))
+            best[here] = np.maximum(old, new)
+            better = new > old
+            step[here[better]], taken[here[better]] = length, nodes[part][better]
     starts = ends - sizes
     total, gaps = best[starts], np.full(len(words), math.inf)
     np.subtract(total, second[starts], out=gaps, where=second[starts] > -math.inf)
-    # Choices that are equal but for rounding, characters without a piece, and long words.
-    alone = {i: best_segmentations(words[i], vocabulary, 2) for i in np.flatnonzero((gaps < _TIE) | (total == -math.inf) | (sizes == 0)).tolist()}
+    # Choices that are equal but for rounding, characters that become several bytes, and long words.
+    alone = {i: best_segmentations(words[i].as_py(), vocabulary, 2) for i in np.flatnonzero((gaps < _TIE) | (total == -math.inf) | (sizes == 0)).tolist()}
     for i, found in alone.items():
         total[i], gaps[i] = found[0][0], found[0][0] - found[1][0] if len(found) > 1 else math.inf
-    word = np.setdiff1d(np.arange(len(words)), list(alone))
-    at, steps, lengths = starts[word], [], np.zeros(len(words), np.int64)
-    table = np.stack(reached)
+    word, steps, lengths = np.setdiff1d(np.arange(len(words)), list(alone)), [], np.zeros(len(words), np.int64)
+    at = starts[word]
     while len(word):
-        steps.append((word, ids[table[step[at], at]]))
+        steps.append((word, ids[taken[at]]))
         lengths[word] += 1
-        at = at + step[at] + 1
+        at = at + step[at]
         word, at = word[at < ends[word]], at[at < ends[word]]
     for i, found in alone.items():
         lengths[i] = len(found[0][1])
@@ -256,9 +261,9 @@ def _search_block(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return total, gaps, lengths, codes
 
 
-def search_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def search_words(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Of every word: its best score, what the second choice costs, and the ids of the best."""
-    block = np.cumsum([min(len(w), _LONG_WORD) + 1 for w in words]) // _BLOCK_CHARS
+    block = np.cumsum(np.minimum(pc.utf8_length(words).to_numpy(), _LONG_WORD) + 1) // _BLOCK_CHARS
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
     total, gaps, lengths, codes = map(np.concatenate, zip(*(_search_block(words[a:b], vocabulary) for a, b in zip(edges, edges[1:]))))
     return total, gaps, pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(codes))
@@ -280,7 +285,7 @@ class Segmenter:
         scores, gaps, codes = search_words(words, self.vocabulary)
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(codes).to_numpy()[numbers])]) * 4
         ids = memoryview(codes.take(pa.array(numbers)).flatten().to_numpy()).cast("B")
-        choices = lru_cache(maxsize=None)(lambda word: best_segmentations(words[word], self.vocabulary, self.n))
+        choices = lru_cache(maxsize=None)(lambda word: best_segmentations(words[word].as_py(), self.vocabulary, self.n))
         for first, after in zip(starts.tolist(), starts[1:].tolist()):
             mine = numbers[first:after]
             costs = gaps[mine]
