@@ -32,7 +32,7 @@ from trisketch.llm.worker_memory import released
 
 SPACE = "▁"
 # Bytes of text whose words are handled together, and of pieces in one batch of results.
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
 # Characters of distinct words searched together. Longer words are searched one by one, and so are words with choices closer than this.
 _BLOCK_CHARS = 1 << 16
@@ -126,8 +126,9 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     texts = texts.cast(pa.binary()).fill_null(b"")
     space = SPACE.encode()
     shown = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", pc.binary_join_element_wise(space, pc.replace_substring(texts, b" ", space), b""))
-    # No text in UTF-8 holds the byte 255. What stands before the first one is empty.
-    cut = pc.split_pattern(pc.replace_substring_regex(shown, b"(?:" + space + b")+", b"\xff\\0"), b"\xff")
+    # No text in UTF-8 holds the byte 255, so it can mark the cuts. What stands before the first one is empty.
+    marked = pc.replace_substring(pc.replace_substring(shown, space, b"\xff" + space), space + b"\xff", space)
+    cut = pc.split_pattern(marked, b"\xff")
     words = cut.flatten().dictionary_encode()
     starts = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
     numbers = np.delete(words.indices.to_numpy(), starts[:-1])
